@@ -59,6 +59,24 @@ def changes_from_messages(messages: DataFrame) -> DataFrame:
     return flatten_changes(parse_changes(decode_messages(messages)))
 
 
+def changes_from_payloads(payloads: DataFrame, text_col: str = "raw_json", keep=("line_id",)) -> DataFrame:
+    """Change records from bare payload texts without a message envelope.
+
+    The event time is the payload's ``meta.dt`` (an ISO-8601 instant; null when
+    missing or unreadable) and ``id`` is the payload id.  ``keep`` columns (such
+    as the feed's ``line_id``) are carried in front.
+    """
+    parsed = payloads.select(*keep, parse_payload(text_col).alias("data"), F.col(text_col).alias("raw_json"))
+    d = F.col("data")
+    return parsed.select(
+        *keep,
+        d["id"].alias("event_id"), d["type"].alias("type"), d["title"].alias("title"), d["user"].alias("user"),
+        d["wiki"].alias("wiki"), d["bot"].alias("bot"), d["length"].alias("length"),
+        d["revision"].alias("revision"), d["log_type"].alias("log_type"), d["log_action"].alias("log_action"),
+        iso_instant(d["meta"]["dt"]).alias("event_time"), d["id"].alias("id"), "raw_json",
+    )
+
+
 def base_events(changes: DataFrame) -> DataFrame:
     """Common columns of every change, whatever its type, broken rows included."""
     return changes.select(*BASE_COLUMNS)
@@ -148,7 +166,7 @@ def payload_time_changes(messages: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CHANGE_COLUMNS", "ROUTES", "base_events", "changes_from_messages", "decode_messages", "edit_events",
+    "BASE_COLUMNS", "CHANGE_COLUMNS", "ROUTES", "base_events", "changes_from_messages", "changes_from_payloads", "decode_messages", "edit_events",
     "flatten_changes", "log_events", "malformed_messages", "new_page_events", "parse_changes",
     "payload_time_changes", "raw_events", "route_counts",
 ]

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.operators import activity, changes, clustering, edits, keys, reporting, windows
+from wikipulse.plans import backfill, batch, refresh
+from wikipulse.plans.routing import write_event_tables
 from wikipulse.schemas import EDIT_KEY
+from wikipulse.sources import feed, publish
 from wikipulse.session import new_work_dir
 from wikipulse.sources.messages import read_message_log
 from wikipulse.sources.messages import read_messages as _read_messages
@@ -251,3 +254,107 @@ def trending_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship slice: raw messages -> decoded -> parsed -> base rows -> trending pages."""
     base = changes.base_events(changes.changes_from_messages(_messages(spark, folder)))
     return windows.trending_pages(base)
+
+
+# -- captured feeds and publishing --------------------------------------------------------------
+
+
+def _feed(spark, folder):
+    return table(spark, folder, "feed_lines")
+
+
+def sse_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.sse_payloads(_feed(spark, folder))
+
+
+def sse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.sse_rejects(_feed(spark, folder))
+
+
+def capture_feed_to_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer job: publish each valid payload once, unkeyed, in line order; quarantine rejects.
+
+    Returns the written message log read back: ``line_id, value`` (text), ``key``.
+    """
+    work = new_work_dir(spark, "capture")
+    split = feed.split_feed(_feed(spark, folder)).persist()
+    try:
+        payloads = split.where("valid").select("line_id", F.col("payload").alias("raw_json"))
+        publish.publish(publish.as_messages(payloads, keep=("line_id",)), f"{work}/log", order_by=["line_id"])
+        rejects = split.where(~F.col("valid")).select("line_id", F.col("payload").alias("raw_text"))
+        rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
+    finally:
+        split.unpersist()
+    log = spark.read.parquet(f"{work}/log")
+    return log.select("line_id", F.col("value").cast("string").alias("value"), "key")
+
+
+def ingest_feed_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest a captured feed: payload time and id, five tables written, rejects quarantined.
+
+    Returns the base rows with the source ``line_id``.
+    """
+    work = new_work_dir(spark, "feed-ingest")
+    split = feed.split_feed(_feed(spark, folder)).persist()
+    try:
+        split.where(~F.col("valid")).select("line_id", F.col("payload").alias("raw_text")).write.parquet(
+            f"{work}/rejects"
+        )
+        kept = changes.changes_from_payloads(split.where("valid").select("line_id", F.col("payload").alias("raw_json")))
+        write_event_tables(kept, TableStore(f"{work}/tables"), mode="overwrite")
+    finally:
+        split.unpersist()
+    return kept.select("line_id", *changes.BASE_COLUMNS)
+
+
+def publish_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw archive of the message log to a new folder; returns it read back as ``value, key``."""
+    work = new_work_dir(spark, "publish")
+    raw = changes.raw_events(changes.changes_from_messages(_messages(spark, folder)))
+    publish.publish(publish.as_messages(raw), f"{work}/topic")
+    return spark.read.parquet(f"{work}/topic").select(F.col("value").cast("string").alias("value"), "key")
+
+
+def rebuild_tables_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the message log as raw rows, then rebuild the typed tables from that archive.
+
+    Returns the rebuilt base table read back.
+    """
+    store = TableStore(new_work_dir(spark, "backfill"))
+    archive = changes.raw_events(changes.changes_from_messages(_messages(spark, folder)))
+    store.write(archive, "raw_events", mode="overwrite")
+    backfill.rebuild_tables_from_raw(store.read(spark, "raw_events"), store)
+    return store.read(spark, "events_base").select(*changes.BASE_COLUMNS)
+
+
+# -- whole batch jobs ---------------------------------------------------------------------------
+
+
+def batch_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute and save the eight analyses over the stored tables; ``table_name, row_count``."""
+    store = TableStore(new_work_dir(spark, "analytics"))
+    return batch.run_analytics(spark, _base(spark, folder), _edits(spark, folder), store)
+
+
+def daily_analytics(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
+    """The eight analyses over one UTC day (by default the day of the earliest stored event)."""
+    base = _base(spark, folder)
+    if since is None and until is None:
+        since, until = batch.first_day(base)
+    store = TableStore(new_work_dir(spark, "daily"))
+    return batch.run_analytics(spark, base, _edits(spark, folder), store, since=since, until=until)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
+    """Everything the dashboard shows, saved for it: three KPIs and four bounded panels.
+
+    KPIs come from whole result tables; each panel is fetched as its ``n`` top
+    rows in a fixed order.  Returns ``item, value``: the KPI values and the
+    number of rows each panel holds.
+    """
+    return refresh.dashboard_refresh(spark, _base(spark, folder), _edits(spark, folder), TableStore(new_work_dir(spark, "dashboard")), n)
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the message log into the event tables, then run the eight analyses on them."""
+    return refresh.end_to_end_refresh(spark, f"{folder.rstrip('/')}/messages.parquet", new_work_dir(spark, "refresh"))

@@ -74,3 +74,15 @@ LOG_TABLE = "events_log"
 NEW_PAGE_TABLE = "events_new"
 RAW_TABLE = "raw_events"
 EVENT_TABLES = (BASE_TABLE, EDIT_TABLE, LOG_TABLE, NEW_PAGE_TABLE, RAW_TABLE)
+
+# DDL of each stored event table, for reading a table that may still be empty.
+TABLE_DDL = {
+    BASE_TABLE: "event_time timestamp, id bigint, type string, title string, user string, wiki string, bot boolean",
+    EDIT_TABLE: (
+        "title string, event_time timestamp, user string, wiki string, old_length int, new_length int, "
+        "revision_old bigint, revision_new bigint"
+    ),
+    LOG_TABLE: "title string, event_time timestamp, user string, wiki string, log_type string, log_action string",
+    NEW_PAGE_TABLE: "title string, event_time timestamp, user string, wiki string, length int",
+    RAW_TABLE: "event_time timestamp, id bigint, raw_json string",
+}

@@ -38,9 +38,26 @@ def read_message_stream(
         reader = reader.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if path:
+            path = streamable_path(spark, path)
     return reader.load(path) if path else reader.load()
 
 
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts.
+
+    The file stream source watches folders; a single file is turned into a glob
+    that matches only that file, so it can be streamed as well.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        stripped = path.rstrip("/")
+        return f"{stripped[:-1]}[{stripped[-1]}]"
+    return path
+
+
 def read_messages(messages: DataFrame, starting: str = "earliest") -> DataFrame:
     """One row per distinct message with its envelope: (partition, offset, timestamp, value).
 

@@ -34,10 +34,10 @@ class TableStore:
         path = self.path(name)
         return reader.load(path) if path else reader.load()
 
-    def write(self, df: DataFrame, name: str, mode: str = "append", partition_by=None) -> None:
+    def write(self, df: DataFrame, name: str, mode: str = "append", partition_by=None, options=None) -> None:
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}")
-        writer = df.write.format(self.fmt).options(**self._opts(name)).mode(mode)
+        writer = df.write.format(self.fmt).options(**self._opts(name)).options(**(options or {})).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name)
@@ -58,3 +58,10 @@ def read_table(
 def write_table(df: DataFrame, store: TableStore, name: str, mode: str = "append") -> None:
     """Save a batch result, honouring ``mode``: overwrite replaces, append adds."""
     store.write(df, name, mode=mode)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's file system layer."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
