@@ -66,8 +66,9 @@ def previous_edit_size(
 ) -> DataFrame:
     """Every edit plus ``size_diff`` and ``prev_diff``, the size change of the page's preceding edit.
 
-    Edits of a page are ordered by event time, then revision, wiki and user;
-    there is no time limit on the predecessor.
+    Edits of a page are ordered by event time, then revision, wiki and user,
+    and edits equal in all of those by their remaining columns; there is no
+    time limit on the predecessor.
     """
     sized = edit_sizes(edits)
     return with_previous(
@@ -122,9 +123,13 @@ FROM events_edit, s
 WHERE ({_SIZE} - s.m) / (CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END) > 3
 """
 EDIT_SIZES_SQL = f"SELECT *, {_SIZE} AS size_diff FROM events_edit"
-_BY_TITLE = "PARTITION BY title ORDER BY event_time NULLS FIRST, revision_new NULLS FIRST, wiki NULLS FIRST, \"user\" NULLS FIRST"
+_TIES = "old_length NULLS FIRST, new_length NULLS FIRST, revision_old NULLS FIRST"
+_BY_TITLE = (
+    "PARTITION BY title ORDER BY event_time NULLS FIRST, revision_new NULLS FIRST, wiki NULLS FIRST, "
+    f"\"user\" NULLS FIRST, {_TIES}"
+)
 _BY_WIKI_TITLE = (
-    "PARTITION BY wiki, title ORDER BY event_time NULLS FIRST, revision_new NULLS FIRST, \"user\" NULLS FIRST"
+    f"PARTITION BY wiki, title ORDER BY event_time NULLS FIRST, revision_new NULLS FIRST, \"user\" NULLS FIRST, {_TIES}"
 )
 PREVIOUS_EDIT_SIZE_SQL = f"""
 SELECT *, lag(size_diff) OVER ({_BY_TITLE}) AS prev_diff

@@ -13,9 +13,9 @@ execution cannot split.  Here each group is cut into time chunks:
    1, so only the summaries are shuffled for the join.
 
 The result equals a single ``lag`` over the whole group.  Rows equal in every
-ordering column are ordered by a hash of the whole row, identically in steps 1
-and 2, so the chain of predecessors stays consistent; rows equal in all columns
-are interchangeable.
+ordering column are ordered by their remaining columns, identically in steps 1
+and 2, so the order is total and the chain of predecessors is consistent; rows
+equal in all columns are interchangeable.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ def with_previous(
     time_col: str,
     chunk_seconds: int = 3600,
     prefix: str = "prev_",
+    tiebreak: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` for each value column: its value on the preceding row of the group.
 
@@ -64,13 +65,11 @@ def with_previous(
         F.expr(f"unix_micros(CAST(`{time_col}` AS TIMESTAMP)) div {int(chunk_seconds) * 1_000_000}"),
         F.lit(_NO_TIME_CHUNK).cast("bigint"),
     )
-    keyed = df.select(
-        "*",
-        *keys,
-        chunk.alias("_chunk"),
-        F.xxhash64(*[F.col(c) for c in original]).alias("_tb"),
-    )
-    order = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col("_tb")]
+    if tiebreak is None:
+        tiebreak = [c for c in original if c not in order_cols and c not in group_cols]
+    full_order = list(order_cols) + list(tiebreak)
+    keyed = df.select("*", *keys, chunk.alias("_chunk"))
+    order = [F.col(c).asc_nulls_first() for c in full_order]
 
     # 1. predecessor inside the chunk
     in_chunk = Window.partitionBy(*key_names, "_chunk").orderBy(*order)
@@ -81,7 +80,7 @@ def with_previous(
     )
 
     # 2. last row of each chunk, as a partial aggregate
-    order_key = F.struct(*[F.col(c) for c in order_cols], F.col("_tb"))
+    order_key = F.struct(*[F.col(c) for c in full_order])
     last = keyed.groupBy(*key_names, "_chunk").agg(
         F.max_by(F.struct(*[F.col(v) for v in value_cols]), order_key).alias("_last")
     )
