@@ -32,13 +32,12 @@ def parse_payload(text) -> Column:
     A mistyped or overflowing field, or a NaN where a number is expected, is null
     on its own while its siblings survive; a repeated key keeps its last value;
     text after a complete object is ignored.  A broken, empty or non-object text
-    gives null in every field.
+    gives null in every field (an empty or blank text gives a null struct, whose
+    fields read as null too).  The expression is a bare ``from_json`` so that Catalyst can prune the parse
+    to the fields a query actually reads.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(text, PAYLOAD_SCHEMA)
-    # An empty or blank text parses to a null struct; normalise it to a struct of
-    # nulls so that field access behaves the same for every broken input.
-    return F.coalesce(parsed, F.from_json(F.lit("{}"), PAYLOAD_SCHEMA))
+    return F.from_json(text, PAYLOAD_SCHEMA)
 
 
 def is_json_object(text) -> Column:
