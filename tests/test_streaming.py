@@ -91,3 +91,17 @@ def test_live_suspicious_and_reverts_equal_batch(spark, landed, scratch):
     store = TableStore(f"{scratch}/rev")
     start_live_reverts(stream(spark, root), store, f"{scratch}/rev-ckpt", buckets=4, trigger=DRAIN).awaitTermination()
     assert bag(read_live_reverts(spark, store).collect()) == bag(edits.reverts(edit_rows).collect())
+
+
+def test_range_reads_prune_days(spark, landed, scratch):
+    root, log = landed
+    store = TableStore(f"{scratch}/tables")
+    start_ingest(stream(spark, root), store, f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
+    since, until = "2026-03-03 06:00:00", "2026-03-03 12:00:00"
+    ranged = read_event_table(spark, store, "base", since, until)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    base = changes.base_events(changes.changes_from_messages(log))
+    want = base.where((F.col("event_time") >= F.lit(since).cast("timestamp")) & (F.col("event_time") < F.lit(until).cast("timestamp")))
+    assert bag(ranged.collect()) == bag(want.collect())
+    assert want.count() > 0
