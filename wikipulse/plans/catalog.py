@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.operators import activity, changes, clustering, edits, keys, reporting, windows
+from wikipulse.operators import activity, changes, clustering, edits, keys, quality, reporting, windows
 from wikipulse.plans import backfill, batch, refresh
 from wikipulse.plans.routing import write_event_tables
 from wikipulse.schemas import EDIT_KEY
@@ -358,3 +358,14 @@ def dashboard_refresh(spark: SparkSession, folder: str, n: int = 200) -> DataFra
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the message log into the event tables, then run the eight analyses on them."""
     return refresh.end_to_end_refresh(spark, f"{folder.rstrip('/')}/messages.parquet", new_work_dir(spark, "refresh"))
+
+
+# -- data quality of the log --------------------------------------------------------------------
+
+
+def replayed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.replayed_payloads(_messages(spark, folder))
+
+
+def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.event_lateness(_messages(spark, folder))
