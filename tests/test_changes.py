@@ -101,3 +101,10 @@ def test_payload_time(spark):
     assert out[0].event_time == dt.datetime(2026, 3, 3, 3, 20, 23, 536000)
     assert out[0].event_id == 7 and out[0].log_time == T0
     assert out[1].event_time is None and out[2].event_time is None
+
+
+def test_payload_time_source(spark):
+    values = ['{"meta":{"dt":"2026-03-03T03:20:23.536Z"},"type":"edit"}', '{"type":"edit"}']
+    out = changes.changes_from_messages(messages(spark, values), time_source="payload").orderBy("id").collect()
+    assert out[0].event_time == dt.datetime(2026, 3, 3, 3, 20, 23, 536000)
+    assert out[1].event_time is None

@@ -105,3 +105,11 @@ def test_range_reads_prune_days(spark, landed, scratch):
     want = base.where((F.col("event_time") >= F.lit(since).cast("timestamp")) & (F.col("event_time") < F.lit(until).cast("timestamp")))
     assert bag(ranged.collect()) == bag(want.collect())
     assert want.count() > 0
+
+
+def test_write_stream_to_named_table(spark, landed, scratch):
+    root, log = landed
+    store = TableStore(f"{scratch}/store")
+    raw = changes.raw_events(changes.changes_from_messages(stream(spark, root)))
+    live.write_stream(raw, store, "raw_events", f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
+    assert bag(store.read(spark, "raw_events").collect()) == bag(changes.raw_events(changes.changes_from_messages(log)).collect())

@@ -54,9 +54,21 @@ def flatten_changes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def changes_from_messages(messages: DataFrame) -> DataFrame:
-    """decode -> parse -> flatten in one call."""
-    return flatten_changes(parse_changes(decode_messages(messages)))
+def changes_from_messages(messages: DataFrame, time_source: str = "log") -> DataFrame:
+    """decode -> parse -> flatten in one call.
+
+    ``time_source="log"`` (the default) takes the event time from the message
+    envelope; ``"payload"`` takes it from the payload's ``meta.dt`` instead
+    (null when missing or unreadable), for logs whose append time is not the
+    change time.
+    """
+    flat = flatten_changes(parse_changes(decode_messages(messages)))
+    if time_source == "log":
+        return flat
+    if time_source != "payload":
+        raise ValueError("time_source must be 'log' or 'payload'")
+    change_time = iso_instant(parse_payload("raw_json")["meta"]["dt"])
+    return flat.withColumn("event_time", change_time)
 
 
 def changes_from_payloads(payloads: DataFrame, text_col: str = "raw_json", keep=("line_id",)) -> DataFrame:

@@ -104,6 +104,22 @@ def read_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequen
     return latest_by_key(log, keys, UPSERT_BATCH).drop(UPSERT_BATCH)
 
 
+def write_stream(
+    stream: DataFrame, store: TableStore, name: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append a stream to a named table of a store under its own checkpoint.
+
+    File stores use Spark's file sink (exactly-once through its own log);
+    connector stores (``root=None``) get the table name as the ``table`` option.
+    """
+    writer = stream.writeStream.format(store.fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    path = store.path(name)
+    writer = writer.option("path", path) if path else writer.options(**store.options, table=name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def start_append(
     stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, fmt: str = "parquet"
 ) -> StreamingQuery:
