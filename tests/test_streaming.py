@@ -89,7 +89,7 @@ def test_live_suspicious_and_reverts_equal_batch(spark, landed, scratch):
     assert bag(spark.read.parquet(f"{scratch}/sus").collect()) == bag(edits.suspicious_edits(edit_rows).collect())
 
     store = TableStore(f"{scratch}/rev")
-    start_live_reverts(stream(spark, root), store, f"{scratch}/rev-ckpt", buckets=4, trigger=DRAIN).awaitTermination()
+    start_live_reverts(stream(spark, root), store, f"{scratch}/rev-ckpt", trigger=DRAIN).awaitTermination()
     assert bag(read_live_reverts(spark, store).collect()) == bag(edits.reverts(edit_rows).collect())
 
 
@@ -113,3 +113,26 @@ def test_write_stream_to_named_table(spark, landed, scratch):
     raw = changes.raw_events(changes.changes_from_messages(stream(spark, root)))
     live.write_stream(raw, store, "raw_events", f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
     assert bag(store.read(spark, "raw_events").collect()) == bag(changes.raw_events(changes.changes_from_messages(log)).collect())
+
+
+def test_live_reverts_with_out_of_order_batches(spark, data_root, scratch):
+    log = read_message_log(spark, f"{data_root}/sf0.01/messages.parquet")
+    # Interleaved portions: every later batch holds edits older than ones already stored.
+    portion = F.pmod(F.xxhash64("partition", "offset"), F.lit(4))
+    for i in range(4):
+        log.where(portion == i).coalesce(1).write.parquet(f"{scratch}/landing/p{i}")
+    store = TableStore(f"{scratch}/rev")
+    ckpt = f"{scratch}/ckpt"
+    q = start_live_reverts(stream(spark, f"{scratch}/landing"), store, ckpt, chunk_seconds=60, trigger=DRAIN)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 4
+    edit_rows = changes.edit_events(changes.changes_from_messages(log))
+    want = bag(edits.reverts(edit_rows).collect())
+    assert bag(read_live_reverts(spark, store).collect()) == want
+    # Replaying the last batch leaves the result unchanged.
+    last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    start_live_reverts(stream(spark, f"{scratch}/landing"), store, ckpt, chunk_seconds=60, trigger=DRAIN).awaitTermination()
+    assert bag(read_live_reverts(spark, store).collect()) == want

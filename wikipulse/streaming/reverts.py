@@ -2,74 +2,147 @@
 
 A late edit can land between two stored edits of its page and change which edit
 precedes which, so a revert decision is only final against the page's whole
-ordered history.  The state is therefore the page history itself, kept as a
-table beside the checkpoint and laid out by page bucket (a hash of the title).
-Each micro-batch
-
-1. appends its edits to the history under ``(page_bucket, edit_batch)``;
-2. recomputes the revert analysis for the buckets it touched only, reading them
-   by partition pruning, with the skew-safe chunked ``lag`` of the batch job;
-3. writes those buckets' results as a new version ``(page_bucket, result_batch)``
-   with a marker row, so a bucket whose reverts all vanished is also replaced.
-
-Both writes overwrite only their own partitions, so a replayed batch changes
-nothing.  Readers take, per bucket, the newest version.
+ordered history.  The state is that history plus a small summary, kept as
+tables beside the checkpoint, at the granularity of the batch operator:
+pages cut into time chunks (one hour by default).
+
+* ``live_edit_history``: every routed edit, laid out by ``(event_date, edit_batch)``;
+* ``live_chunk_summary``: per (page, chunk) the size change of its last edit,
+  as an upsert log by ``summary_batch``;
+* ``live_reverts``: the revert rows of each (page, chunk), as versions by
+  ``result_batch``, each version with a marker row so that a chunk whose reverts
+  all vanished is replaced too.
+
+A micro-batch touches some (page, chunk) pairs.  Only those chunks, and for each
+the page's next non-empty chunk (whose first edit may have a new predecessor),
+are recomputed: their rows are read from the history by day (partition pruning)
+and a semi-join, their predecessors inside a chunk come from ``lag``, and a
+chunk's first edit takes the last edit of the previous chunk from the summary.
+The work per batch therefore follows the batch, not the history, even for a
+page that receives a large share of all edits.  Every write overwrites only
+the batch's own partitions, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wikipulse.operators import changes, edits
+from wikipulse.operators.keys import latest_by_key
+from wikipulse.operators.ordering import apply_carry, chunk_keys, chunk_last, full_order, lag_in_chunks
 from wikipulse.schemas import EDIT_COLUMNS, TABLE_DDL
 from wikipulse.sources.tables import TableStore, path_exists
+from wikipulse.streaming.ingest import utc_date
 
 HISTORY = "live_edit_history"
+SUMMARY = "live_chunk_summary"
 RESULTS = "live_reverts"
+PAGE = ("title",)
+ORDER = ("event_time", "revision_new", "wiki", "user")
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+_KEYS = ["_k0", "_n0", "_chunk"]
 _REVERT_DDL = f"{TABLE_DDL['events_edit']}, size_diff bigint, prev_diff bigint"
+_HISTORY_DDL = f"{TABLE_DDL['events_edit']}, event_date date, edit_batch bigint"
+_SUMMARY_DDL = "_k0 string, _n0 boolean, _chunk bigint, _last struct<size_diff: bigint>, summary_batch bigint"
+_RESULT_DDL = f"{_REVERT_DDL}, _k0 string, _n0 boolean, _chunk bigint, is_marker boolean, result_batch bigint"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("title")), F.lit(buckets)).cast("int")
+def _read(spark: SparkSession, store: TableStore, name: str, ddl: str) -> DataFrame:
+    path = store.path(name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.format(store.fmt).schema(ddl).load(path)
+
+
+def _on_days(df: DataFrame, days: list) -> DataFrame:
+    cond = F.col("event_date").isin([d for d in days if d is not None])
+    if any(d is None for d in days):
+        cond = cond | F.col("event_date").isNull()
+    return df.where(cond)
 
 
-def update_reverts(batch: DataFrame, batch_id: int, spark: SparkSession, store: TableStore, buckets: int, tolerance: int) -> None:
-    """Fold one micro-batch of message rows into the history and refresh the touched buckets."""
-    new_edits = changes.edit_events(changes.changes_from_messages(batch)).select(
-        *EDIT_COLUMNS, _bucket(buckets).alias("page_bucket"), F.lit(batch_id).cast("bigint").alias("edit_batch")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+def _chunk_day(chunk_seconds: int):
+    day = F.when(F.col("_chunk") >= 0, F.floor(F.col("_chunk") * F.lit(chunk_seconds) / 86400).cast("int"))
+    return F.date_from_unix_date(day)
+
+
+def update_reverts(
+    batch: DataFrame, batch_id: int, spark: SparkSession, store: TableStore, chunk_seconds: int, tolerance: int
+) -> None:
+    """Fold one micro-batch of message rows into the state and refresh the affected chunks."""
+    sized = edits.edit_sizes(changes.edit_events(changes.changes_from_messages(batch)))
+    order = full_order(sized.columns, PAGE, ORDER)
+    keyed, key_names = chunk_keys(sized, PAGE, "event_time", chunk_seconds)
+    new = keyed.withColumn("event_date", utc_date(F.col("event_time"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write(new_edits, HISTORY, mode="overwrite", partition_by=["page_bucket", "edit_batch"], options=_DYNAMIC)
-        # At most `buckets` distinct values reach the driver.
-        touched = [r[0] for r in new_edits.select("page_bucket").distinct().collect()]
+        store.write(
+            new.select(*EDIT_COLUMNS, "event_date", F.lit(batch_id).cast("bigint").alias("edit_batch")),
+            HISTORY, mode="overwrite", partition_by=["event_date", "edit_batch"], options=_DYNAMIC,
+        )
+        touched = new.select(*_KEYS, "event_date").distinct()
+        # The days one batch spans: a handful of values.
+        days = [r[0] for r in touched.select("event_date").distinct().collect()]
+        if not days:
+            return
+        history = edits.edit_sizes(_read(spark, store, HISTORY, _HISTORY_DDL))
+
+        def chunks_of(frame_days, wanted):
+            rows, _ = chunk_keys(_on_days(history, frame_days).drop("edit_batch"), PAGE, "event_time", chunk_seconds)
+            return rows.join(wanted, on=_KEYS, how="left_semi")
+
+        touched_keys = touched.select(*_KEYS)
+        summary_rows = chunk_last(chunks_of(days, touched_keys), key_names, order, ["size_diff"])
+        store.write(
+            summary_rows.withColumn("summary_batch", F.lit(batch_id).cast("bigint")),
+            SUMMARY, mode="overwrite", partition_by=["summary_batch"], options=_DYNAMIC,
+        )
+        pages = touched.select("_k0", "_n0").distinct()
+        summary = latest_by_key(
+            _read(spark, store, SUMMARY, _SUMMARY_DDL).join(pages, on=["_k0", "_n0"], how="left_semi"),
+            _KEYS, "summary_batch",
+        )
+        by_page = Window.partitionBy("_k0", "_n0").orderBy("_chunk")
+        neighbours = summary.select(
+            *_KEYS, F.lag("_last").over(by_page).alias("_carry"), F.lead("_chunk").over(by_page).alias("_next")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            following = (
+                neighbours.join(touched_keys, on=_KEYS, how="left_semi")
+                .where(F.col("_next").isNotNull())
+                .select("_k0", "_n0", F.col("_next").alias("_chunk"))
+            )
+            affected = touched_keys.unionByName(following).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                affected_days = [r[0] for r in affected.select(_chunk_day(chunk_seconds).alias("d")).distinct().collect()]
+                rows = chunks_of(affected_days, affected)
+                lagged = lag_in_chunks(rows, key_names, order, ["size_diff"])
+                carried = neighbours.select(*_KEYS, "_carry").join(affected, on=_KEYS, how="left_semi")
+                with_prev = apply_carry(
+                    lagged, carried, key_names, ["size_diff"], "prev_", [*EDIT_COLUMNS, "size_diff", *_KEYS]
+                )
+                found = with_prev.where(
+                    F.col("size_diff").isNotNull()
+                    & F.col("prev_size_diff").isNotNull()
+                    & (F.abs(F.col("size_diff") - F.col("prev_size_diff")) < tolerance)
+                ).select(*EDIT_COLUMNS, "size_diff", F.col("prev_size_diff").alias("prev_diff"), *_KEYS,
+                         F.lit(False).alias("is_marker"))
+                markers = affected.select(
+                    *[F.lit(None).cast(t).alias(c) for c, t in _columns(_REVERT_DDL)], *_KEYS,
+                    F.lit(True).alias("is_marker"),
+                )
+                store.write(
+                    found.unionByName(markers).withColumn("result_batch", F.lit(batch_id).cast("bigint")),
+                    RESULTS, mode="overwrite", partition_by=["result_batch"], options=_DYNAMIC,
+                )
+            finally:
+                affected.unpersist()
+        finally:
+            neighbours.unpersist()
     finally:
-        new_edits.unpersist()
-    if not touched:
-        return
-    history = (
-        spark.read.format(store.fmt)
-        .schema(f"{TABLE_DDL['events_edit']}, page_bucket int, edit_batch bigint")
-        .load(store.path(HISTORY))
-        .where(F.col("page_bucket").isin(touched))
-        .select(*EDIT_COLUMNS)
-    )
-    found = edits.reverts(history, tolerance=tolerance).select(
-        "*", _bucket(buckets).alias("page_bucket"), F.lit(False).alias("is_marker")
-    )
-    markers = spark.createDataFrame([(b,) for b in touched], "page_bucket int").select(
-        *[F.lit(None).cast(t).alias(c) for c, t in _columns(_REVERT_DDL)], "page_bucket", F.lit(True).alias("is_marker")
-    )
-    store.write(
-        found.unionByName(markers).withColumn("result_batch", F.lit(batch_id).cast("bigint")),
-        RESULTS,
-        mode="overwrite",
-        partition_by=["page_bucket", "result_batch"],
-        options=_DYNAMIC,
-    )
+        new.unpersist()
 
 
 def _columns(ddl: str):
@@ -80,14 +153,19 @@ def start_live_reverts(
     messages: DataFrame,
     store: TableStore,
     checkpoint: str,
-    buckets: int = 64,
+    chunk_seconds: int = 3600,
     tolerance: int = 50,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start live revert detection over a streaming message frame."""
+    """Start live revert detection over a streaming message frame.
+
+    ``chunk_seconds`` must divide a day, so that a chunk never spans two days.
+    """
+    if 86400 % chunk_seconds:
+        raise ValueError("chunk_seconds must divide 86400")
     spark = messages.sparkSession
     writer = messages.writeStream.foreachBatch(
-        lambda df, bid: update_reverts(df, bid, spark, store, buckets, tolerance)
+        lambda df, bid: update_reverts(df, bid, spark, store, chunk_seconds, tolerance)
     ).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -95,17 +173,11 @@ def start_live_reverts(
 
 
 def read_live_reverts(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Current reverts: per bucket, the rows of its newest version."""
-    path = store.path(RESULTS)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _REVERT_DDL)
-    log = spark.read.format(store.fmt).schema(
-        f"{_REVERT_DDL}, is_marker boolean, page_bucket int, result_batch bigint"
-    ).load(path)
-    # One row per bucket: a bounded, broadcastable side.
-    newest = log.groupBy("page_bucket").agg(F.max("result_batch").alias("result_batch"))
+    """Current reverts: for each (page, chunk), the rows of its newest version."""
+    log = _read(spark, store, RESULTS, _RESULT_DDL)
+    newest = log.groupBy(*_KEYS).agg(F.max("result_batch").alias("result_batch"))
     return (
-        log.join(F.broadcast(newest), ["page_bucket", "result_batch"])
+        log.join(newest, [*_KEYS, "result_batch"])
         .where(~F.col("is_marker"))
         .select(*[c for c, _ in _columns(_REVERT_DDL)])
     )
