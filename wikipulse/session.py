@@ -29,6 +29,20 @@ def build_session(app_name: str = "wikipulse", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict:
+    """Sizing for a large cluster: about three shuffle partitions per core, files
+    split and shuffle partitions coalesced to ``partition_bytes`` so that each
+    task's share fits executor memory, and adaptive execution splitting skewed
+    partitions at run time.  Pass the result as ``conf`` to :func:`build_session`.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 3 * int(total_cores))),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
