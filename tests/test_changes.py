@@ -108,3 +108,13 @@ def test_payload_time_source(spark):
     out = changes.changes_from_messages(messages(spark, values), time_source="payload").orderBy("id").collect()
     assert out[0].event_time == dt.datetime(2026, 3, 3, 3, 20, 23, 536000)
     assert out[1].event_time is None
+
+
+def test_utf8_repair_matches_python_on_whole_logs(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        log = read_message_log(spark, f"{data_root}/{scale}/messages.parquet")
+        rows = changes.decode_messages(log).select("raw_json").collect()
+        values = log.select("value").collect()
+        got = sorted((r.raw_json or "") for r in rows)
+        want = sorted((bytes(v.value).decode("utf-8", "replace") if v.value is not None else "") for v in values)
+        assert got == want, scale
