@@ -36,7 +36,9 @@ def _edits(spark, folder):
 
 
 def _messages(spark, folder):
-    return read_message_log(spark, f"{folder.rstrip('/')}/messages.parquet")
+    return read_message_log(
+        spark, f"{folder.rstrip('/')}/messages.parquet", min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 # -- activity and windows over the stored base table -------------------------------------------

@@ -17,12 +17,27 @@ def kafka_options(bootstrap_servers: str, topic: str, starting: str = "latest",
     return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": starting, **extra}
 
 
-def read_message_log(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Batch read of every delivered message row, repeats included."""
+def read_message_log(
+    spark: SparkSession,
+    path: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Batch read of every delivered message row, repeats included.
+
+    Parsing JSON dominates the cost of reading a log, and it runs one task per
+    input split.  Like the Kafka source's ``minPartitions``, ``min_partitions``
+    spreads the rows round-robin when the source yields fewer splits (a log
+    exported as a few large files); a log already split finer is left as it is.
+    """
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt != "kafka":
         reader = reader.schema(MESSAGE_SCHEMA)
-    return reader.load(path) if path else reader.load()
+    log = reader.load(path) if path else reader.load()
+    if min_partitions and log.rdd.getNumPartitions() < min_partitions:
+        log = log.repartition(min_partitions)
+    return log
 
 
 def read_message_stream(
