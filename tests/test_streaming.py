@@ -136,3 +136,12 @@ def test_live_reverts_with_out_of_order_batches(spark, data_root, scratch):
             os.remove(f"{ckpt}/commits/{name}")
     start_live_reverts(stream(spark, f"{scratch}/landing"), store, ckpt, chunk_seconds=60, trigger=DRAIN).awaitTermination()
     assert bag(read_live_reverts(spark, store).collect()) == want
+
+
+def test_preview_prints_every_batch(spark, landed):
+    from wikipulse.streaming.preview import start_preview
+
+    root, log = landed
+    q = start_preview(stream(spark, root), num_rows=2, trigger=DRAIN)
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == log.count()

@@ -15,7 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Batch and scheduled runs need no web UI; pass conf={"spark.ui.enabled": "true"} to get one.
     "spark.ui.enabled": "false",
 }
