@@ -58,3 +58,34 @@ def test_event_lateness_small(spark):
     assert [(r.wiki, r.hour, r.changes, r.median_lag_seconds, r.p99_lag_seconds, r.max_lag_seconds) for r in out] == [
         ("w", t0, 3, 10.0, 3600.0, 3600.0)
     ]
+
+
+def test_hourly_edit_volume(spark):
+    from wikipulse.operators import changes
+
+    t0 = dt.datetime(2026, 3, 3, 10, 15, 0)
+    # Made-up edits: +100 and -40 by a human, +5 by a bot, one edit with a missing length, one log row.
+    payloads = [
+        {"type": "edit", "wiki": "w", "bot": False, "length": {"old": 10, "new": 110}},
+        {"type": "edit", "wiki": "w", "bot": False, "length": {"old": 50, "new": 10}},
+        {"type": "edit", "wiki": "w", "bot": True, "length": {"old": 1, "new": 6}},
+        {"type": "edit", "wiki": "w", "bot": False, "length": {"new": 6}},
+        {"type": "log", "wiki": "w", "bot": False},
+    ]
+    rows = [(i, 0, t0, 0, "t", None, json.dumps(p).encode()) for i, p in enumerate(payloads)]
+    ch = changes.changes_from_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    out = {r.bot: tuple(r)[3:] for r in quality.hourly_edit_volume(ch).collect()}
+    assert out == {False: (3, 100, 40, 60), True: (1, 5, 0, 5)}
+
+
+def test_title_form_collisions(spark, data_root):
+    import unicodedata
+
+    base = spark.read.parquet(f"{data_root}/sf0.01/events_base.parquet")
+    got = {r.normalized_title: (tuple(r.variants), r.rows) for r in quality.title_form_collisions(base).collect()}
+    counts = defaultdict(lambda: defaultdict(int))
+    for r in base.select("title").collect():
+        if r.title is not None:
+            counts[unicodedata.normalize("NFC", r.title)][r.title] += 1
+    want = {k: (tuple(sorted(v)), sum(v.values())) for k, v in counts.items() if len(v) > 1}
+    assert got == want

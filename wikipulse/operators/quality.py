@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.functions.json import parse_payload, utf8_text
+from wikipulse.functions.text import nfc
 from wikipulse.functions.time import iso_instant
 from wikipulse.sources.messages import read_messages
 
@@ -61,3 +62,41 @@ def event_lateness(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("lag", 0.99, accuracy).cast("double").alias("p99_lag_seconds"),
         F.max("lag").cast("double").alias("max_lag_seconds"),
     )
+
+
+def hourly_edit_volume(changes: DataFrame) -> DataFrame:
+    """Edits and bytes changed per wiki, UTC hour of the event time and bot flag.
+
+    Returns ``wiki, hour, bot, edits, bytes_added, bytes_removed, net_bytes``:
+    ``edits`` counts rows of type exactly ``edit``; the byte sums cover edits
+    whose two lengths are known (additions and removals apart).  One partial
+    aggregate, so a busy wiki or bot is reduced before the shuffle.
+    """
+    edit_rows = changes.where(F.col("type") == "edit").select(
+        "wiki",
+        F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("hour"),
+        "bot",
+        (F.col("length.new").cast("bigint") - F.col("length.old").cast("bigint")).alias("change"),
+    )
+    return edit_rows.groupBy("wiki", "hour", "bot").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.coalesce(F.sum(F.when(F.col("change") > 0, F.col("change"))), F.lit(0)).cast("bigint").alias("bytes_added"),
+        F.coalesce(F.sum(F.when(F.col("change") < 0, -F.col("change"))), F.lit(0)).cast("bigint").alias("bytes_removed"),
+        F.coalesce(F.sum("change"), F.lit(0)).cast("bigint").alias("net_bytes"),
+    )
+
+
+def title_form_collisions(base: DataFrame) -> DataFrame:
+    """Titles that differ only in Unicode normal form, which exact-title analyses keep apart.
+
+    Returns ``normalized_title, variants, rows``: the NFC form, its distinct raw
+    spellings (sorted) and the rows they cover, for forms with two or more
+    spellings.  Rows are first reduced to one per raw title (a partial
+    aggregate), so the normalisation runs once per distinct title, not per row.
+    """
+    per_title = base.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
+    forms = per_title.select("title", "rows", nfc(F.col("title")).alias("normalized_title"))
+    grouped = forms.groupBy("normalized_title").agg(
+        F.sort_array(F.collect_list("title")).alias("variants"), F.sum("rows").cast("bigint").alias("rows")
+    )
+    return grouped.where(F.size("variants") > 1)

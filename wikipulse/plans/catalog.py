@@ -371,3 +371,11 @@ def replayed_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.event_lateness(_messages(spark, folder))
+
+
+def hourly_edit_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hourly_edit_volume(changes.changes_from_messages(_messages(spark, folder)))
+
+
+def title_form_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.title_form_collisions(_base(spark, folder))
