@@ -81,7 +81,10 @@ def test_hourly_edit_volume(spark):
 def test_title_form_collisions(spark, data_root):
     import unicodedata
 
-    base = spark.read.parquet(f"{data_root}/sf0.01/events_base.parquet")
+    from wikipulse.operators import changes
+
+    log = read_message_log(spark, f"{data_root}/sf0.1/messages.parquet")
+    base = changes.base_events(changes.changes_from_messages(log))
     got = {r.normalized_title: (tuple(r.variants), r.rows) for r in quality.title_form_collisions(base).collect()}
     counts = defaultdict(lambda: defaultdict(int))
     for r in base.select("title").collect():
@@ -89,3 +92,4 @@ def test_title_form_collisions(spark, data_root):
             counts[unicodedata.normalize("NFC", r.title)][r.title] += 1
     want = {k: (tuple(sorted(v)), sum(v.values())) for k, v in counts.items() if len(v) > 1}
     assert got == want
+    assert got

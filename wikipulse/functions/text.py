@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import functools
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 
-def _to_nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 @functools.cache
 def _nfc_udf():
-    # Built on first use: defining a UDF needs an active session.
-    return pandas_udf(_to_nfc, "string")
+    # Built on first use, since defining a UDF needs an active session.  The
+    # function is nested so that it is shipped to the workers by value and they
+    # need no copy of this package.
+    def to_nfc(values):
+        import unicodedata
+
+        return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+    return pandas_udf(to_nfc, "string")
 
 
 def nfc(col) -> Column:

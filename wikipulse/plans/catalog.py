@@ -378,4 +378,5 @@ def hourly_edit_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_form_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.title_form_collisions(_base(spark, folder))
+    """Unicode-form collisions among the titles of the message log, as it arrives."""
+    return quality.title_form_collisions(changes.base_events(changes.changes_from_messages(_messages(spark, folder))))
