@@ -131,3 +131,10 @@ def test_capture_round_trip(spark, data_root):
     published = catalog.publish_events(spark, folder)
     raw = catalog.raw_events(spark, folder).where("raw_json IS NOT NULL AND length(raw_json) > 0")
     assert bag(published.select("value").collect()) == bag(raw.select("raw_json").collect())
+
+
+def test_first_day_is_a_utc_day(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 23, 30),), (dt.datetime(2026, 3, 3, 1, 0),)], "event_time timestamp")
+    since, until = batch.first_day(df)
+    assert (since, until) == (dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3))
+    assert batch.first_day(df.limit(0)) == (None, None)

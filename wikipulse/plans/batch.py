@@ -74,8 +74,8 @@ def run_analytics(
 
 def first_day(df: DataFrame, time_col: str = "event_time") -> tuple[datetime | None, datetime | None]:
     """The UTC day holding the earliest event, as ``(since, until)``; a one-row aggregate."""
-    row = df.agg(F.date_trunc("day", F.min(time_col)).alias("d")).first()
-    if row is None or row["d"] is None:
+    day = F.floor(F.unix_seconds(F.min(time_col)) / 86400) * 86400
+    row = df.agg(F.timestamp_seconds(day).alias("since"), F.timestamp_seconds(day + 86400).alias("until")).first()
+    if row is None or row["since"] is None:
         return None, None
-    start = row["d"]
-    return start, start + (datetime(2000, 1, 2) - datetime(2000, 1, 1))
+    return row["since"], row["until"]
