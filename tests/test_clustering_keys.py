@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
@@ -27,10 +28,11 @@ def test_clusters_small_examples(spark):
     assert {r.cluster for r in same.collect()} == {0}
 
 
-def test_clusters_are_optimal_and_stable(spark, data_root):
-    edits = spark.read.parquet(f"{data_root}/sf0.01/events_edit.parquet")
+@pytest.mark.parametrize("method,scale", [("auto", "sf0.01"), ("mllib", "sf0.01"), ("auto", "odd"), ("auto", "sf0.1")])
+def test_clusters_are_optimal_and_stable(spark, data_root, method, scale):
+    edits = spark.read.parquet(f"{data_root}/{scale}/events_edit.parquet")
     feats = {r.user: r.avg_diff for r in clustering.user_features(edits).collect()}
-    labels = {r.user: r.cluster for r in clustering.user_clusters(edits).collect()}
+    labels = {r.user: r.cluster for r in clustering.user_clusters(edits, method=method).collect()}
     assert set(labels) == set(feats)
     centres = {}
     for c in (0, 1):
@@ -40,23 +42,26 @@ def test_clusters_are_optimal_and_stable(spark, data_root):
     for u, x in feats.items():
         nearer = 0 if abs(x - centres[0]) <= abs(x - centres[1]) else 1
         assert labels[u] == nearer
-    # Brute force over every threshold split of the sorted values.
+    # Brute force over every threshold split of the sorted values, with prefix sums.
     values = sorted(feats.values())
+    n = len(values)
+    pre, pre2 = [0.0], [0.0]
+    for v in values:
+        pre.append(pre[-1] + v)
+        pre2.append(pre2[-1] + v * v)
 
     def cost(split):
-        total = 0.0
-        for part in (values[:split], values[split:]):
-            m = sum(part) / len(part)
-            total += sum((v - m) ** 2 for v in part)
-        return total
+        left = pre2[split] - pre[split] ** 2 / split
+        right = (pre2[n] - pre2[split]) - (pre[n] - pre[split]) ** 2 / (n - split)
+        return left + right
 
-    best = min(cost(s) for s in range(1, len(values)))
+    best = min(cost(s) for s in range(1, n))
     got = sum((x - centres[labels[u]]) ** 2 for u, x in feats.items())
     assert got <= best * (1 + 1e-9) + 1e-6
     # Labels do not depend on partitioning.
-    again = {r.user: r.cluster for r in clustering.user_clusters(edits.repartition(7)).collect()}
+    again = {r.user: r.cluster for r in clustering.user_clusters(edits.repartition(7), method=method).collect()}
     assert again == labels
-    cc = clustering.cluster_centres(edits).orderBy("cluster").collect()
+    cc = clustering.cluster_centres(edits, method=method).orderBy("cluster").collect()
     assert sum(r.users for r in cc) == len(feats)
     assert [round(r.centre, 6) for r in cc] == [round(centres[0], 6), round(centres[1], 6)]
 

@@ -75,3 +75,25 @@ def test_reverts_match_brute_force(spark, rows, parts, chunk):
             prev = size
     got = edits.reverts(df, chunk_seconds=chunk).collect()
     assert bag(got) == bag(want)
+
+
+@SETTINGS
+@given(st.lists(st.integers(-50, 50), min_size=2, max_size=40), st.integers(1, 4))
+def test_two_means_is_optimal(spark, values, parts):
+    from wikipulse.operators import clustering
+
+    features = spark.createDataFrame([(f"u{i}", float(v)) for i, v in enumerate(values)], "user string, avg_diff double")
+    centres = clustering.fit_centres(features.repartition(parts), k=2)
+    labels = {r.user: r.cluster for r in clustering.assign_clusters(features, centres).collect()}
+    xs = sorted(set(values))
+    if len(xs) < 2:
+        assert set(labels.values()) == {0}
+        return
+
+    def sse(groups):
+        return sum(sum((v - sum(g) / len(g)) ** 2 for v in g) for g in groups if g)
+
+    best = min(sse([[v for v in values if v <= t], [v for v in values if v > t]]) for t in xs[:-1])
+    got = sse([[v for i, v in enumerate(values) if labels[f"u{i}"] == c] for c in (0, 1)])
+    assert got <= best + 1e-6
+    assert centres == sorted(centres)
