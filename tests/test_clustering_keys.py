@@ -143,3 +143,18 @@ def test_first_day_is_a_utc_day(spark):
     since, until = batch.first_day(df)
     assert (since, until) == (dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3))
     assert batch.first_day(df.limit(0)) == (None, None)
+
+
+def test_dashboard_refresh(spark, data_root, scratch):
+    from wikipulse.plans import refresh
+
+    folder = f"{data_root}/sf0.01"
+    base, edit_rows = catalog._base(spark, folder), catalog._edits(spark, folder)
+    items = {r.item: r.value for r in refresh.dashboard_refresh(spark, base, edit_rows, TableStore(scratch), n=5).collect()}
+    kpi = catalog.overview_metrics(spark, folder).first()
+    assert (items["total_events"], items["active_users"], items["wikis"]) == tuple(kpi)
+    for panel in ("wiki_events", "trending_titles", "edit_war_titles", "anomalies"):
+        assert items[f"panel_{panel}"] == 5
+    top = TableStore(scratch).read(spark, "dashboard_trending_titles").orderBy(F.col("edit_count").desc()).collect()
+    full = catalog.panel_trending_titles(spark, folder).orderBy(F.col("edit_count").desc()).collect()
+    assert top[0].edit_count == full[0].edit_count

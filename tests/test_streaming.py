@@ -145,3 +145,20 @@ def test_preview_prints_every_batch(spark, landed):
     q = start_preview(stream(spark, root), num_rows=2, trigger=DRAIN)
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) == log.count()
+
+
+def test_watermarked_trending_emits_closed_windows(spark, landed, scratch):
+    root, log = landed
+    out = live.live_trending_watermarked(changes.changes_from_messages(stream(spark, root)), delay="15 minutes")
+    live.start_append(out, f"{scratch}/tw", f"{scratch}/tw-ckpt", trigger=DRAIN).awaitTermination()
+    got = bag(spark.read.parquet(f"{scratch}/tw").collect())
+    # Portions arrive in log-time order, so nothing is late; a window is emitted once
+    # the watermark (newest time seen minus the delay) has passed its end.
+    newest = log.agg(F.max("timestamp")).first()[0]
+    import datetime as dt
+
+    closed = newest - dt.timedelta(minutes=15)
+    batch = windows.trending_pages(changes.base_events(changes.changes_from_messages(log))).collect()
+    want = bag(r for r in batch if r.window_start + dt.timedelta(minutes=10) <= closed)
+    assert got == want
+    assert got
