@@ -35,9 +35,14 @@ def read_message_log(
     if fmt != "kafka":
         reader = reader.schema(MESSAGE_SCHEMA)
     log = reader.load(path) if path else reader.load()
-    if min_partitions and log.rdd.getNumPartitions() < min_partitions:
-        log = log.repartition(min_partitions)
-    return log
+    return spread(log, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when it has fewer splits; else unchanged."""
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
 
 
 def read_message_stream(
