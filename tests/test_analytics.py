@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
-from wikipulse.operators import activity, edits, reporting, windows
+from wikipulse.operators import activity, clustering, edits, keys, reporting, windows
 from wikipulse.plans import catalog
 
 BASE = "event_time timestamp, id bigint, type string, title string, user string, wiki string, bot boolean"
@@ -145,6 +145,13 @@ SQL_CASES = {
     "reverts_opposite_sign": edits.REVERTS_OPPOSITE_SIGN_SQL,
     "overview_metrics": reporting.OVERVIEW_METRICS_SQL,
     "top_active_users": reporting.TOP_ACTIVE_USERS_SQL,
+    "top_trending_windows": reporting.TOP_TRENDING_WINDOWS_SQL,
+    "panel_wiki_events": reporting.PANEL_WIKI_EVENTS_SQL,
+    "panel_trending_titles": reporting.PANEL_TRENDING_TITLES_SQL,
+    "panel_edit_war_titles": reporting.PANEL_EDIT_WAR_TITLES_SQL,
+    "panel_anomalies": reporting.PANEL_ANOMALIES_SQL,
+    "user_features": clustering.USER_FEATURES_SQL,
+    "events_in_range": keys.EVENTS_IN_RANGE_SQL,
 }
 
 

@@ -84,3 +84,27 @@ TOP_ACTIVE_USERS_SQL = """
 SELECT "user", COUNT(*) AS activity_count FROM events_base WHERE bot = FALSE GROUP BY "user"
 ORDER BY activity_count DESC, "user" ASC NULLS LAST LIMIT 200
 """
+_TRENDING = """
+SELECT title, to_timestamp((epoch_us(event_time) // 600000000) * 600) AS window_start, COUNT(*) AS edit_count
+FROM events_base WHERE event_time IS NOT NULL
+GROUP BY title, epoch_us(event_time) // 600000000 HAVING COUNT(*) > 5
+"""
+_EDIT_WARS = """
+SELECT title, COUNT(DISTINCT "user") AS unique_users, COUNT(*) AS total_edits
+FROM events_base WHERE event_time IS NOT NULL
+GROUP BY title, epoch_us(event_time) // 300000000
+HAVING COUNT(DISTINCT "user") > 3 AND COUNT(*) > 8
+"""
+_SIZE = "abs(CAST(new_length AS BIGINT) - CAST(old_length AS BIGINT))"
+PANEL_WIKI_EVENTS_SQL = "SELECT wiki, COUNT(*) AS event_count FROM events_base GROUP BY wiki"
+PANEL_TRENDING_TITLES_SQL = f"SELECT title, CAST(SUM(edit_count) AS BIGINT) AS edit_count FROM ({_TRENDING}) GROUP BY title"
+PANEL_EDIT_WAR_TITLES_SQL = _EDIT_WARS
+PANEL_ANOMALIES_SQL = f"""
+WITH s AS (SELECT avg({_SIZE}) AS m, stddev_samp({_SIZE}) AS sd FROM events_edit)
+SELECT wiki, title, "user", ({_SIZE} - s.m) / (CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END) AS z_score
+FROM events_edit, s
+WHERE ({_SIZE} - s.m) / (CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END) > 3
+"""
+TOP_TRENDING_WINDOWS_SQL = f"""
+SELECT * FROM ({_TRENDING}) ORDER BY edit_count DESC, title ASC NULLS LAST, window_start ASC LIMIT 200
+"""
