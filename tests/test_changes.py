@@ -89,9 +89,18 @@ def test_malformed_matches_python_on_whole_logs(spark, data_root):
 
 
 def test_read_messages_one_row_per_message(spark, data_root):
-    log = read_message_log(spark, f"{data_root}/sf0.01/messages.parquet")
+    import duckdb
+
+    from wikipulse.sources.messages import READ_MESSAGES_SQL
+
+    path = f"{data_root}/odd/messages.parquet"
+    log = read_message_log(spark, path)
     distinct = read_messages(log)
     assert distinct.count() == log.select("partition", "offset").distinct().count()
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{path}')")
+    assert bag(distinct.collect()) == bag(con.execute(READ_MESSAGES_SQL).fetchall())
     assert read_messages(log, starting="latest").count() == 0
 
 

@@ -94,3 +94,7 @@ def read_messages(messages: DataFrame, starting: str = "earliest") -> DataFrame:
     # Copies of one (partition, offset) are whole-row repeats, so keeping any one
     # is exact; the aggregate is partial on the map side, so hot keys stay cheap.
     return cols.dropDuplicates(["partition", "offset"])
+
+
+# One row per distinct message of the log: copies of a (partition, offset) are whole-row repeats.
+READ_MESSAGES_SQL = 'SELECT DISTINCT "partition", "offset", "timestamp", value FROM messages'
