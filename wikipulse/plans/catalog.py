@@ -45,34 +45,42 @@ def _messages(spark, folder):
 
 
 def wiki_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per wiki, all types and bots included."""
     return activity.wiki_counts(_base(spark, folder))
 
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per human user (bot flag false) across all wikis."""
     return activity.user_activity(_base(spark, folder))
 
 
 def active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct human users per wiki and overall."""
     return activity.active_users_approx(_base(spark, folder))
 
 
 def trending_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles with more than five events in a ten-minute window."""
     return windows.trending_pages(_base(spark, folder))
 
 
 def trending_pages_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending pages keyed by wiki and title."""
     return windows.trending_pages(_base(spark, folder), page_key=("wiki", "title"))
 
 
 def edit_wars(spark: SparkSession, folder: str) -> DataFrame:
+    """Title windows of five minutes with more than three users and eight events."""
     return windows.edit_wars(_base(spark, folder))
 
 
 def edit_wars_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit wars keyed by wiki and title."""
     return windows.edit_wars(_base(spark, folder), page_key=("wiki", "title"))
 
 
 def edit_wars_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit wars with an estimated distinct-user count (one shuffle fewer)."""
     return windows.edit_wars(_base(spark, folder), approx_rsd=0.02)
 
 
@@ -80,34 +88,42 @@ def edit_wars_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edit_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored edit with its absolute size change."""
     return edits.edit_sizes(_edits(spark, folder))
 
 
 def suspicious_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits adding or removing more than 5000 bytes."""
     return edits.suspicious_edits(_edits(spark, folder))
 
 
 def edit_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and sample standard deviation of edit size changes."""
     return edits.edit_size_stats(_edits(spark, folder))
 
 
 def size_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits more than three standard deviations above the mean size change."""
     return edits.size_anomalies(_edits(spark, folder))
 
 
 def previous_edit_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Every edit with the size change of its page's preceding edit."""
     return edits.previous_edit_size(_edits(spark, folder))
 
 
 def reverts(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits within 50 bytes of the preceding edit's size change on the same title."""
     return edits.reverts(_edits(spark, folder))
 
 
 def reverts_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely reverts with pages keyed by wiki and title."""
     return edits.reverts(_edits(spark, folder), page_key=("wiki", "title"))
 
 
 def reverts_opposite_sign(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely reverts whose change undoes the preceding one in the opposite direction."""
     return edits.reverts(_edits(spark, folder), opposite_sign=True)
 
 
@@ -115,10 +131,12 @@ def reverts_opposite_sign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean size change per user, the clustering feature."""
     return clustering.user_features(_edits(spark, folder))
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """User features packed into a vector (as an array of doubles)."""
     return clustering.feature_vectors(clustering.user_features(_edits(spark, folder)), as_array=True)
 
 
@@ -130,6 +148,7 @@ def user_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre and size of each editor cluster."""
     return clustering.cluster_centres(_edits(spark, folder))
 
 
@@ -137,31 +156,38 @@ def cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overview_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard KPIs over the whole result tables."""
     base = _base(spark, folder)
     return reporting.overview_metrics(activity.wiki_counts(base), activity.user_activity(base))
 
 
 def top_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most active human users."""
     return reporting.top_active_users(activity.user_activity(_base(spark, folder)))
 
 
 def top_trending_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 busiest trending page windows."""
     return reporting.top_trending_windows(windows.trending_pages(_base(spark, folder)))
 
 
 def panel_wiki_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Data of the events-per-wiki chart."""
     return reporting.panel_wiki_events(activity.wiki_counts(_base(spark, folder)))
 
 
 def panel_trending_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Data of the trending chart: trending windows summed per title."""
     return reporting.panel_trending_titles(windows.trending_pages(_base(spark, folder)))
 
 
 def panel_edit_war_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Data of the edit-war chart."""
     return reporting.panel_edit_war_titles(windows.edit_wars(_base(spark, folder)))
 
 
 def panel_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Data of the anomaly table."""
     return reporting.panel_anomalies(edits.size_anomalies(_edits(spark, folder)))
 
 
@@ -169,10 +195,12 @@ def panel_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_in_range(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
+    """Stored events with since <= event_time < until (whole table by default)."""
     return keys.events_in_range(_base(spark, folder), since, until)
 
 
 def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One stored edit per (wiki, revision_new), the latest winning."""
     return keys.latest_by_key(_edits(spark, folder), EDIT_KEY, "event_time")
 
 
@@ -206,14 +234,17 @@ def save_results_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log from its earliest position, one row per distinct message."""
     return _read_messages(_messages(spark, folder), starting="earliest")
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Message values as UTF-8 text with log time, offset and partition."""
     return changes.decode_messages(_messages(spark, folder))
 
 
 def flatten_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The thirteen change columns of every message."""
     return changes.changes_from_messages(_messages(spark, folder))
 
 
@@ -225,30 +256,37 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Common columns of every message, broken ones included."""
     return changes.base_events(changes.changes_from_messages(_messages(spark, folder)))
 
 
 def edit_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit messages routed to the edit table's columns."""
     return changes.edit_events(changes.changes_from_messages(_messages(spark, folder)))
 
 
 def log_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Log messages routed to the log table's columns."""
     return changes.log_events(changes.changes_from_messages(_messages(spark, folder)))
 
 
 def new_page_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Page creations routed to the new-page table's columns."""
     return changes.new_page_events(changes.changes_from_messages(_messages(spark, folder)))
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message archived as text with its log time and offset."""
     return changes.raw_events(changes.changes_from_messages(_messages(spark, folder)))
 
 
 def payload_time_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change records timed by the payload's change time."""
     return changes.payload_time_changes(_messages(spark, folder))
 
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each route receives in one ingest of the log."""
     return changes.route_counts(changes.changes_from_messages(_messages(spark, folder)))
 
 
@@ -266,10 +304,12 @@ def _feed(spark, folder):
 
 
 def sse_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid JSON payloads of a captured feed's data lines."""
     return feed.sse_payloads(_feed(spark, folder))
 
 
 def sse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of a captured feed whose payload is not valid JSON."""
     return feed.sse_rejects(_feed(spark, folder))
 
 
@@ -366,14 +406,17 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replayed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload ids delivered in more than one message."""
     return quality.replayed_payloads(_messages(spark, folder))
 
 
 def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag of log time behind change time per wiki and hour."""
     return quality.event_lateness(_messages(spark, folder))
 
 
 def hourly_edit_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits and bytes changed per wiki, hour and bot flag, from the log."""
     return quality.hourly_edit_volume(changes.changes_from_messages(_messages(spark, folder)))
 
 
