@@ -158,3 +158,38 @@ def test_dashboard_refresh(spark, data_root, scratch):
     top = TableStore(scratch).read(spark, "dashboard_trending_titles").orderBy(F.col("edit_count").desc()).collect()
     full = catalog.panel_trending_titles(spark, folder).orderBy(F.col("edit_count").desc()).collect()
     assert top[0].edit_count == full[0].edit_count
+
+
+def _latest_rows(rows, key):
+    best = {}
+    for r in rows:
+        k = key(r)
+        if k not in best or r.event_time > best[k][0].event_time:
+            best[k] = [r]
+        elif r.event_time == best[k][0].event_time:
+            best[k].append(r)
+    return {k: {tuple(x) for x in v} for k, v in best.items()}
+
+
+def test_latest_and_merge_on_odd_tables(spark, data_root):
+    folder = f"{data_root}/odd"
+    stored = catalog._edits(spark, folder).collect()
+    def key(r):
+        return (r.wiki, r.revision_new)
+
+    expect = _latest_rows(stored, key)
+    got = catalog.latest_by_key(spark, folder).collect()
+    assert len(got) == len(expect)
+    for r in got:
+        assert tuple(r) in expect[key(r)]
+
+    incoming = catalog.edit_events(spark, folder).collect()
+    def kept(rows):
+        return [r for r in rows if r.wiki is not None and r.revision_new is not None]
+
+    old, new = _latest_rows(kept(stored), key), _latest_rows(kept(incoming), key)
+    merged = catalog.merge_edits_into_store(spark, folder).collect()
+    assert {key(r) for r in merged} == set(old) | set(new)
+    assert len(merged) == len(set(old) | set(new))
+    for r in merged:
+        assert tuple(r) in (new.get(key(r)) or old[key(r)])
