@@ -76,10 +76,18 @@ def update_reverts(
     sized = edits.edit_sizes(changes.edit_events(changes.changes_from_messages(batch)))
     order = full_order(sized.columns, PAGE, ORDER)
     keyed, key_names = chunk_keys(sized, PAGE, "event_time", chunk_seconds)
-    new = keyed.withColumn("event_date", utc_date(F.col("event_time"))).persist(StorageLevel.MEMORY_AND_DISK)
+    stamp = F.lit(batch_id).cast("bigint")
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return cached[-1]
+
     try:
+        # 1. Append the batch's edits to the history.
+        new = keep(keyed.withColumn("event_date", utc_date(F.col("event_time"))))
         store.write(
-            new.select(*EDIT_COLUMNS, "event_date", F.lit(batch_id).cast("bigint").alias("edit_batch")),
+            new.select(*EDIT_COLUMNS, "event_date", stamp.alias("edit_batch")),
             HISTORY, mode="overwrite", partition_by=["event_date", "edit_batch"], options=_DYNAMIC,
         )
         touched = new.select(*_KEYS, "event_date").distinct()
@@ -89,60 +97,58 @@ def update_reverts(
             return
         history = edits.edit_sizes(_read(spark, store, HISTORY, _HISTORY_DDL))
 
-        def chunks_of(frame_days, wanted):
-            rows, _ = chunk_keys(_on_days(history, frame_days).drop("edit_batch"), PAGE, "event_time", chunk_seconds)
+        def chunk_rows(on_days, wanted):
+            rows, _ = chunk_keys(_on_days(history, on_days).drop("edit_batch"), PAGE, "event_time", chunk_seconds)
             return rows.join(wanted, on=_KEYS, how="left_semi")
 
+        # 2. Refresh the last-edit summary of every touched chunk.
         touched_keys = touched.select(*_KEYS)
-        summary_rows = chunk_last(chunks_of(days, touched_keys), key_names, order, ["size_diff"])
         store.write(
-            summary_rows.withColumn("summary_batch", F.lit(batch_id).cast("bigint")),
+            chunk_last(chunk_rows(days, touched_keys), key_names, order, ["size_diff"]).withColumn("summary_batch", stamp),
             SUMMARY, mode="overwrite", partition_by=["summary_batch"], options=_DYNAMIC,
         )
+
+        # 3. For the touched pages' chunks: the previous chunk's last edit and the next chunk.
         pages = touched.select("_k0", "_n0").distinct()
         summary = latest_by_key(
             _read(spark, store, SUMMARY, _SUMMARY_DDL).join(pages, on=["_k0", "_n0"], how="left_semi"),
             _KEYS, "summary_batch",
         )
         by_page = Window.partitionBy("_k0", "_n0").orderBy("_chunk")
-        neighbours = summary.select(
+        neighbours = keep(summary.select(
             *_KEYS, F.lag("_last").over(by_page).alias("_carry"), F.lead("_chunk").over(by_page).alias("_next")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            following = (
-                neighbours.join(touched_keys, on=_KEYS, how="left_semi")
-                .where(F.col("_next").isNotNull())
-                .select("_k0", "_n0", F.col("_next").alias("_chunk"))
-            )
-            affected = touched_keys.unionByName(following).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                affected_days = [r[0] for r in affected.select(_chunk_day(chunk_seconds).alias("d")).distinct().collect()]
-                rows = chunks_of(affected_days, affected)
-                lagged = lag_in_chunks(rows, key_names, order, ["size_diff"])
-                carried = neighbours.select(*_KEYS, "_carry").join(affected, on=_KEYS, how="left_semi")
-                with_prev = apply_carry(
-                    lagged, carried, key_names, ["size_diff"], "prev_", [*EDIT_COLUMNS, "size_diff", *_KEYS]
-                )
-                found = with_prev.where(
-                    F.col("size_diff").isNotNull()
-                    & F.col("prev_size_diff").isNotNull()
-                    & (F.abs(F.col("size_diff") - F.col("prev_size_diff")) < tolerance)
-                ).select(*EDIT_COLUMNS, "size_diff", F.col("prev_size_diff").alias("prev_diff"), *_KEYS,
-                         F.lit(False).alias("is_marker"))
-                markers = affected.select(
-                    *[F.lit(None).cast(t).alias(c) for c, t in _columns(_REVERT_DDL)], *_KEYS,
-                    F.lit(True).alias("is_marker"),
-                )
-                store.write(
-                    found.unionByName(markers).withColumn("result_batch", F.lit(batch_id).cast("bigint")),
-                    RESULTS, mode="overwrite", partition_by=["result_batch"], options=_DYNAMIC,
-                )
-            finally:
-                affected.unpersist()
-        finally:
-            neighbours.unpersist()
+        ))
+
+        # 4. Affected chunks: the touched ones and the chunk after each.
+        following = (
+            neighbours.join(touched_keys, on=_KEYS, how="left_semi")
+            .where(F.col("_next").isNotNull())
+            .select("_k0", "_n0", F.col("_next").alias("_chunk"))
+        )
+        affected = keep(touched_keys.unionByName(following).distinct())
+        affected_days = [r[0] for r in affected.select(_chunk_day(chunk_seconds).alias("d")).distinct().collect()]
+
+        # 5. Recompute their reverts and write them as a new version, with a marker per chunk.
+        lagged = lag_in_chunks(chunk_rows(affected_days, affected), key_names, order, ["size_diff"])
+        carried = neighbours.select(*_KEYS, "_carry").join(affected, on=_KEYS, how="left_semi")
+        with_prev = apply_carry(lagged, carried, key_names, ["size_diff"], "prev_", [*EDIT_COLUMNS, "size_diff", *_KEYS])
+        found = with_prev.where(
+            F.col("size_diff").isNotNull()
+            & F.col("prev_size_diff").isNotNull()
+            & (F.abs(F.col("size_diff") - F.col("prev_size_diff")) < tolerance)
+        ).select(
+            *EDIT_COLUMNS, "size_diff", F.col("prev_size_diff").alias("prev_diff"), *_KEYS, F.lit(False).alias("is_marker")
+        )
+        markers = affected.select(
+            *[F.lit(None).cast(t).alias(c) for c, t in _columns(_REVERT_DDL)], *_KEYS, F.lit(True).alias("is_marker")
+        )
+        store.write(
+            found.unionByName(markers).withColumn("result_batch", stamp),
+            RESULTS, mode="overwrite", partition_by=["result_batch"], options=_DYNAMIC,
+        )
     finally:
-        new.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def _columns(ddl: str):
