@@ -34,13 +34,20 @@ def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict:
     """Sizing for a large cluster: about three shuffle partitions per core, files
     split and shuffle partitions coalesced to ``partition_bytes`` so that each
     task's share fits executor memory, and adaptive execution splitting skewed
-    partitions at run time.  Pass the result as ``conf`` to :func:`build_session`.
+    partitions at run time.  Streaming state (live counts keep one entry per
+    key for as long as the stream runs) goes to RocksDB off the JVM heap, with
+    changelog checkpoints so each micro-batch uploads only what changed.  Pass
+    the result as ``conf`` to :func:`build_session`.
     """
     return {
         "spark.sql.shuffle.partitions": str(max(8, 3 * int(total_cores))),
         "spark.sql.files.maxPartitionBytes": partition_bytes,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
