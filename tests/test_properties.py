@@ -97,3 +97,37 @@ def test_two_means_is_optimal(spark, values, parts):
     got = sse([[v for i, v in enumerate(values) if labels[f"u{i}"] == c] for c in (0, 1)])
     assert got <= best + 1e-6
     assert centres == sorted(centres)
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**20, 10**20) | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(max_size=5),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    max_leaves=8,
+)
+whitespace = st.sampled_from(["", " ", "\t", "\n ", "\r\n"])
+junk = st.sampled_from(["", "", "", "x", "}", "]", ",", " 1", "{", "[]", "NaN", " null", "\"", "//"])
+
+
+@st.composite
+def json_texts(draw):
+    import json as pyjson
+
+    text = pyjson.dumps(draw(json_values), ensure_ascii=draw(st.booleans()))
+    if draw(st.integers(0, 4)) == 0 and len(text) > 1:
+        text = text[: draw(st.integers(0, len(text) - 1))]
+    if draw(st.integers(0, 6)) == 0:
+        text = text.replace("null", draw(st.sampled_from(["NaN", "Infinity", "-Infinity"])), 1)
+    return draw(whitespace) + text + draw(whitespace) + draw(junk)
+
+
+@SETTINGS
+@given(st.lists(json_texts(), min_size=1, max_size=80))
+def test_json_value_test_matches_python(spark, texts):
+    from tests.helpers import python_json_object_prefix, python_json_value
+    from wikipulse.functions.json import is_json_object, is_json_value
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.v, r.o) for r in df.select("i", is_json_value("t").alias("v"), is_json_object("t").alias("o")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (python_json_value(t), python_json_object_prefix(t)), repr(t)
