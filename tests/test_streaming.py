@@ -162,3 +162,23 @@ def test_watermarked_trending_emits_closed_windows(spark, landed, scratch):
     want = bag(r for r in batch if r.window_start + dt.timedelta(minutes=10) <= closed)
     assert got == want
     assert got
+
+
+def test_compacted_upserts_read_the_same(spark, landed, scratch):
+    root, log = landed
+    store = TableStore(f"{scratch}/wiki")
+    ddl = "wiki string, event_count bigint"
+    ckpt = f"{scratch}/ckpt"
+    first = live.live_wiki_counts(changes.changes_from_messages(read_message_stream(spark, f"{root}/p0")))
+    live.start_upserts(first, store, "t", ckpt, trigger=DRAIN).awaitTermination()
+    covered = live.compact_upserts(spark, store, "t", ["wiki"], ddl)
+    assert covered is not None
+    assert live.compact_upserts(spark, store, "t", ["wiki"], ddl) == covered
+    # The stream goes on over the whole landing folder; reads combine snapshot and newer batches.
+    rest = live.live_wiki_counts(changes.changes_from_messages(stream(spark, root)))
+    live.start_upserts(rest, store, "t", ckpt, trigger=DRAIN).awaitTermination()
+    base = changes.base_events(changes.changes_from_messages(log))
+    assert bag(live.read_upserts(spark, store, "t", ["wiki"], ddl).collect()) == bag(activity.wiki_counts(base).collect())
+    later = live.compact_upserts(spark, store, "t", ["wiki"], ddl)
+    assert later > covered
+    assert bag(live.read_upserts(spark, store, "t", ["wiki"], ddl).collect()) == bag(activity.wiki_counts(base).collect())

@@ -95,13 +95,67 @@ def start_upserts(
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _versioned(ddl: str) -> str:
+    return f"{ddl}, {UPSERT_BATCH} bigint"
+
+
+def latest_snapshot(spark: SparkSession, store: TableStore, name: str) -> int | None:
+    """The last batch covered by a compacted snapshot of an upsert log, if any (a folder listing)."""
+    path = store.path(name + SNAPSHOTS)
+    if path is None or not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    covered = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(folder)
+        if st.isDirectory() and st.getPath().getName().startswith("upto=")
+    ]
+    return max(covered) if covered else None
+
+
+def _upsert_rows(spark: SparkSession, store: TableStore, name: str, ddl: str) -> DataFrame:
+    """Every row still needed to answer the log: the newest snapshot plus the batches after it."""
+    log = spark.read.format(store.fmt).schema(_versioned(ddl)).load(store.path(name))
+    covered = latest_snapshot(spark, store, name)
+    if covered is None:
+        return log
+    snapshot = spark.read.format(store.fmt).schema(_versioned(ddl)).load(f"{store.path(name + SNAPSHOTS)}/upto={covered}")
+    # A partition filter: batches the snapshot covers are not even listed.
+    return log.where(F.col(UPSERT_BATCH) > covered).unionByName(snapshot)
+
+
 def read_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequence[str], ddl: str) -> DataFrame:
     """Current value per key of an upsert log: the row of the latest batch."""
     path = store.path(name)
     if path is not None and not path_exists(spark, path):
         return spark.createDataFrame([], ddl)
-    log = spark.read.format(store.fmt).schema(f"{ddl}, {UPSERT_BATCH} bigint").load(path)
-    return latest_by_key(log, keys, UPSERT_BATCH).drop(UPSERT_BATCH)
+    return latest_by_key(_upsert_rows(spark, store, name, ddl), keys, UPSERT_BATCH).drop(UPSERT_BATCH)
+
+
+def compact_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequence[str], ddl: str) -> int | None:
+    """Snapshot the current value of every key, so reads skip the batches it covers.
+
+    The snapshot is written as a new version ``upto=<last batch>`` beside the
+    log and nothing is removed; it can run while the stream keeps appending,
+    because it covers only batches already committed when it starts.  A version
+    that already exists is left as it is (it holds the same rows).  Returns the
+    last batch covered, or None for an empty log.
+    """
+    path = store.path(name)
+    if path is None or not path_exists(spark, path):
+        return None
+    rows = _upsert_rows(spark, store, name, ddl)
+    last = rows.agg(F.max(UPSERT_BATCH)).first()[0]
+    if last is None:
+        return None
+    current = latest_by_key(rows.where(F.col(UPSERT_BATCH) <= last), keys, UPSERT_BATCH)
+    current.write.format(store.fmt).mode("ignore").save(f"{store.path(name + SNAPSHOTS)}/upto={last}")
+    return int(last)
 
 
 def write_stream(
