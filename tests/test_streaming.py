@@ -182,3 +182,25 @@ def test_compacted_upserts_read_the_same(spark, landed, scratch):
     later = live.compact_upserts(spark, store, "t", ["wiki"], ddl)
     assert later > covered
     assert bag(live.read_upserts(spark, store, "t", ["wiki"], ddl).collect()) == bag(activity.wiki_counts(base).collect())
+
+
+def test_live_reverts_compaction(spark, data_root, scratch):
+    from wikipulse.streaming.reverts import compact_live_reverts
+
+    log = read_message_log(spark, f"{data_root}/sf0.001/messages.parquet")
+    portion = F.pmod(F.xxhash64("partition", "offset"), F.lit(4))
+    store = TableStore(f"{scratch}/rev")
+    ckpt = f"{scratch}/ckpt"
+    for i in range(2):
+        log.where(portion == i).coalesce(1).write.parquet(f"{scratch}/landing/p{i}")
+    start_live_reverts(stream(spark, f"{scratch}/landing"), store, ckpt, chunk_seconds=600, trigger=DRAIN).awaitTermination()
+    covered = compact_live_reverts(spark, store)
+    assert covered[0] is not None and covered[1] is not None
+    # Later (and out-of-order) portions arrive after the compaction.
+    for i in range(2, 4):
+        log.where(portion == i).coalesce(1).write.parquet(f"{scratch}/landing/p{i}")
+    start_live_reverts(stream(spark, f"{scratch}/landing"), store, ckpt, chunk_seconds=600, trigger=DRAIN).awaitTermination()
+    want = bag(edits.reverts(changes.edit_events(changes.changes_from_messages(log))).collect())
+    assert bag(read_live_reverts(spark, store).collect()) == want
+    compact_live_reverts(spark, store)
+    assert bag(read_live_reverts(spark, store).collect()) == want

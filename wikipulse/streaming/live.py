@@ -98,12 +98,8 @@ def start_upserts(
 SNAPSHOTS = "_snapshots"
 
 
-def _versioned(ddl: str) -> str:
-    return f"{ddl}, {UPSERT_BATCH} bigint"
-
-
 def latest_snapshot(spark: SparkSession, store: TableStore, name: str) -> int | None:
-    """The last batch covered by a compacted snapshot of an upsert log, if any (a folder listing)."""
+    """The last batch covered by a compacted snapshot of a versioned log, if any (a folder listing)."""
     path = store.path(name + SNAPSHOTS)
     if path is None or not path_exists(spark, path):
         return None
@@ -118,46 +114,55 @@ def latest_snapshot(spark: SparkSession, store: TableStore, name: str) -> int |
     return max(covered) if covered else None
 
 
-def _upsert_rows(spark: SparkSession, store: TableStore, name: str, ddl: str) -> DataFrame:
-    """Every row still needed to answer the log: the newest snapshot plus the batches after it."""
-    log = spark.read.format(store.fmt).schema(_versioned(ddl)).load(store.path(name))
+def read_versions(spark: SparkSession, store: TableStore, name: str, ddl: str, version: str) -> DataFrame:
+    """Rows of a log partitioned by ``version`` still needed to answer it: the newest snapshot
+    plus the versions after it (a partition filter, so covered versions are not even listed)."""
+    log = spark.read.format(store.fmt).schema(f"{ddl}, {version} bigint").load(store.path(name))
     covered = latest_snapshot(spark, store, name)
     if covered is None:
         return log
-    snapshot = spark.read.format(store.fmt).schema(_versioned(ddl)).load(f"{store.path(name + SNAPSHOTS)}/upto={covered}")
-    # A partition filter: batches the snapshot covers are not even listed.
-    return log.where(F.col(UPSERT_BATCH) > covered).unionByName(snapshot)
-
-
-def read_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequence[str], ddl: str) -> DataFrame:
-    """Current value per key of an upsert log: the row of the latest batch."""
-    path = store.path(name)
-    if path is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], ddl)
-    return latest_by_key(_upsert_rows(spark, store, name, ddl), keys, UPSERT_BATCH).drop(UPSERT_BATCH)
+    snapshot = spark.read.format(store.fmt).schema(f"{ddl}, {version} bigint").load(
+        f"{store.path(name + SNAPSHOTS)}/upto={covered}"
+    )
+    return log.where(F.col(version) > covered).unionByName(snapshot)
 
 
-def compact_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequence[str], ddl: str) -> int | None:
-    """Snapshot the current value of every key, so reads skip the batches it covers.
+def snapshot_versions(spark: SparkSession, store: TableStore, name: str, ddl: str, version: str, current) -> int | None:
+    """Write ``current(rows)`` of a versioned log as snapshot ``upto=<last version>``; returns that version.
 
-    The snapshot is written as a new version ``upto=<last batch>`` beside the
-    log and nothing is removed; it can run while the stream keeps appending,
-    because it covers only batches already committed when it starts.  A version
-    that already exists is left as it is (it holds the same rows).  Returns the
-    last batch covered, or None for an empty log.
+    Nothing is removed; the snapshot covers only versions already committed, so
+    it can run beside a live stream.  An existing snapshot version is left as it
+    is (it holds the same rows).  Returns None for an empty or missing log.
     """
     path = store.path(name)
     if path is None or not path_exists(spark, path):
         return None
-    rows = _upsert_rows(spark, store, name, ddl)
-    last = rows.agg(F.max(UPSERT_BATCH)).first()[0]
+    rows = read_versions(spark, store, name, ddl, version)
+    last = rows.agg(F.max(version)).first()[0]
     if last is None:
         return None
-    current = latest_by_key(rows.where(F.col(UPSERT_BATCH) <= last), keys, UPSERT_BATCH)
-    current.write.format(store.fmt).mode("ignore").save(f"{store.path(name + SNAPSHOTS)}/upto={last}")
+    current(rows.where(F.col(version) <= last)).write.format(store.fmt).mode("ignore").save(
+        f"{store.path(name + SNAPSHOTS)}/upto={last}"
+    )
     return int(last)
 
 
+def read_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequence[str], ddl: str) -> DataFrame:
+    """Current value per key of an upsert log: the row of the latest batch."""
+    path = store.path(name)
+    if path is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    rows = read_versions(spark, store, name, ddl, UPSERT_BATCH)
+    return latest_by_key(rows, keys, UPSERT_BATCH).drop(UPSERT_BATCH)
+
+
+def compact_upserts(spark: SparkSession, store: TableStore, name: str, keys: Sequence[str], ddl: str) -> int | None:
+    """Snapshot the current value of every key of an upsert log, so reads skip the batches it covers."""
+    return snapshot_versions(
+        spark, store, name, ddl, UPSERT_BATCH, lambda rows: latest_by_key(rows, keys, UPSERT_BATCH)
+    )
+
+
 def write_stream(
     stream: DataFrame, store: TableStore, name: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -36,6 +36,7 @@ from wikipulse.operators.ordering import apply_carry, chunk_keys, chunk_last, fu
 from wikipulse.schemas import EDIT_COLUMNS, TABLE_DDL
 from wikipulse.sources.tables import TableStore, path_exists
 from wikipulse.streaming.ingest import utc_date
+from wikipulse.streaming.live import read_versions, snapshot_versions
 
 HISTORY = "live_edit_history"
 SUMMARY = "live_chunk_summary"
@@ -46,8 +47,8 @@ _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _KEYS = ["_k0", "_n0", "_chunk"]
 _REVERT_DDL = f"{TABLE_DDL['events_edit']}, size_diff bigint, prev_diff bigint"
 _HISTORY_DDL = f"{TABLE_DDL['events_edit']}, event_date date, edit_batch bigint"
-_SUMMARY_DDL = "_k0 string, _n0 boolean, _chunk bigint, _last struct<size_diff: bigint>, summary_batch bigint"
-_RESULT_DDL = f"{_REVERT_DDL}, _k0 string, _n0 boolean, _chunk bigint, is_marker boolean, result_batch bigint"
+_SUMMARY_DDL = "_k0 string, _n0 boolean, _chunk bigint, _last struct<size_diff: bigint>"
+_RESULT_DDL = f"{_REVERT_DDL}, _k0 string, _n0 boolean, _chunk bigint, is_marker boolean"
 
 
 def _read(spark: SparkSession, store: TableStore, name: str, ddl: str) -> DataFrame:
@@ -111,9 +112,11 @@ def update_reverts(
         # 3. For the touched pages' chunks: the previous chunk's last edit and the next chunk.
         pages = touched.select("_k0", "_n0").distinct()
         summary = latest_by_key(
-            _read(spark, store, SUMMARY, _SUMMARY_DDL).join(pages, on=["_k0", "_n0"], how="left_semi"),
+            read_versions(spark, store, SUMMARY, _SUMMARY_DDL, "summary_batch").join(
+                pages, on=["_k0", "_n0"], how="left_semi"
+            ),
             _KEYS, "summary_batch",
-        )
+        ).drop("summary_batch")
         by_page = Window.partitionBy("_k0", "_n0").orderBy("_chunk")
         neighbours = keep(summary.select(
             *_KEYS, F.lag("_last").over(by_page).alias("_carry"), F.lead("_chunk").over(by_page).alias("_next")
@@ -178,12 +181,27 @@ def start_live_reverts(
     return writer.start()
 
 
+def _newest_versions(log: DataFrame) -> DataFrame:
+    """For each (page, chunk), the rows of its newest result version (markers included)."""
+    newest = log.groupBy(*_KEYS).agg(F.max("result_batch").alias("result_batch"))
+    return log.join(newest, [*_KEYS, "result_batch"])
+
+
 def read_live_reverts(spark: SparkSession, store: TableStore) -> DataFrame:
     """Current reverts: for each (page, chunk), the rows of its newest version."""
-    log = _read(spark, store, RESULTS, _RESULT_DDL)
-    newest = log.groupBy(*_KEYS).agg(F.max("result_batch").alias("result_batch"))
-    return (
-        log.join(newest, [*_KEYS, "result_batch"])
-        .where(~F.col("is_marker"))
-        .select(*[c for c, _ in _columns(_REVERT_DDL)])
+    if not path_exists(spark, store.path(RESULTS)):
+        return spark.createDataFrame([], _REVERT_DDL)
+    log = read_versions(spark, store, RESULTS, _RESULT_DDL, "result_batch")
+    return _newest_versions(log).where(~F.col("is_marker")).select(*[c for c, _ in _columns(_REVERT_DDL)])
+
+
+def compact_live_reverts(spark: SparkSession, store: TableStore) -> tuple[int | None, int | None]:
+    """Snapshot the current chunk summaries and revert results, so later reads skip what they cover.
+
+    Returns the last batch covered in the summary and in the result log.
+    """
+    summaries = snapshot_versions(
+        spark, store, SUMMARY, _SUMMARY_DDL, "summary_batch", lambda rows: latest_by_key(rows, _KEYS, "summary_batch")
     )
+    results = snapshot_versions(spark, store, RESULTS, _RESULT_DDL, "result_batch", _newest_versions)
+    return summaries, results
