@@ -193,3 +193,12 @@ def test_latest_and_merge_on_odd_tables(spark, data_root):
     assert len(merged) == len(set(old) | set(new))
     for r in merged:
         assert tuple(r) in (new.get(key(r)) or old[key(r)])
+
+
+def test_two_means_large_magnitudes(spark):
+    # Values far from zero with a small spread: raw squared sums would lose the split.
+    base = 1e12
+    values = [base + v for v in (1, 2, 3, 10, 11, 12)]
+    feats = spark.createDataFrame([(f"u{i}", v) for i, v in enumerate(values)], "user string, avg_diff double")
+    centres = clustering.fit_centres(feats, k=2)
+    assert [round(c - base, 3) for c in centres] == [2.0, 11.0]
