@@ -11,4 +11,4 @@ own expressions, so Catalyst can prune, push down and plan it; I/O lives in
 :mod:`wikipulse.streaming`.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
