@@ -152,6 +152,7 @@ SQL_CASES = {
     "panel_anomalies": reporting.PANEL_ANOMALIES_SQL,
     "user_features": clustering.USER_FEATURES_SQL,
     "events_in_range": keys.EVENTS_IN_RANGE_SQL,
+    "editing_sessions": activity.EDITING_SESSIONS_SQL,
 }
 
 

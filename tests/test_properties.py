@@ -131,3 +131,34 @@ def test_json_value_test_matches_python(spark, texts):
     got = {r.i: (r.v, r.o) for r in df.select("i", is_json_value("t").alias("v"), is_json_object("t").alias("o")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == (python_json_value(t), python_json_object_prefix(t)), repr(t)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 6 * 3600), st.sampled_from(["bot", "a", "b", None])), max_size=80),
+    st.sampled_from([300, 600, 3600]),
+    st.integers(1, 4),
+)
+def test_sessions_match_brute_force(spark, rows, chunk, parts):
+    from wikipulse.operators import activity
+
+    data = [(T + dt.timedelta(seconds=s), i, "edit", "P", u, "w", False) for i, (s, u) in enumerate(rows)]
+    base = spark.createDataFrame(data, BASE).repartition(parts)
+    by_user = defaultdict(list)
+    for r in data:
+        if r[4] is not None:
+            by_user[r[4]].append(r[0])
+    want = []
+    for user, times in by_user.items():
+        times.sort()
+        start = prev = times[0]
+        count = 0
+        for t in times:
+            if (t - prev).total_seconds() > 1800:
+                want.append((user, start, prev, count))
+                start, count = t, 0
+            count += 1
+            prev = t
+        want.append((user, start, prev, count))
+    got = activity.editing_sessions(base, gap_seconds=1800, chunk_seconds=chunk).collect()
+    assert bag(got) == bag(want)

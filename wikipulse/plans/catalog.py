@@ -423,3 +423,8 @@ def hourly_edit_volume(spark: SparkSession, folder: str) -> DataFrame:
 def title_form_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Unicode-form collisions among the titles of the message log, as it arrives."""
     return quality.title_form_collisions(changes.base_events(changes.changes_from_messages(_messages(spark, folder))))
+
+
+def editing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Editing sessions per user, split by idle gaps of more than 30 minutes."""
+    return activity.editing_sessions(_base(spark, folder))
