@@ -204,3 +204,16 @@ def test_live_reverts_compaction(spark, data_root, scratch):
     assert bag(read_live_reverts(spark, store).collect()) == want
     compact_live_reverts(spark, store)
     assert bag(read_live_reverts(spark, store).collect()) == want
+
+
+def test_live_windows_with_watermark_keep_in_order_rows(spark, landed, scratch):
+    root, log = landed
+    base = changes.base_events(changes.changes_from_messages(log))
+    store = TableStore(f"{scratch}/wm")
+    agg = live.live_edit_wars(changes.changes_from_messages(stream(spark, root)), watermark="2 hours")
+    live.start_upserts(agg, store, "t", f"{scratch}/wm-ckpt", trigger=DRAIN).awaitTermination()
+    ddl = "title string, window_start timestamp, unique_users bigint, total_edits bigint"
+    # Portions arrive in log-time order, so a two-hour watermark drops nothing.
+    assert bag(live.read_upserts(spark, store, "t", ["title", "window_start"], ddl).collect()) == bag(
+        windows.edit_wars(base).collect()
+    )

@@ -35,21 +35,37 @@ def live_user_activity(changes_stream: DataFrame) -> DataFrame:
     return activity.user_activity(changes.base_events(changes_stream))
 
 
-def live_trending_pages(changes_stream: DataFrame, window: str = "10 minutes", threshold: int = 5) -> DataFrame:
-    """Running trending page windows; a count only grows, so a window once over the threshold stays."""
-    return windows.trending_pages(changes.base_events(changes_stream), window=window, threshold=threshold)
+def _base(changes_stream: DataFrame, watermark: str | None) -> DataFrame:
+    base = changes.base_events(changes_stream)
+    return base.withWatermark("event_time", watermark) if watermark else base
+
+
+def live_trending_pages(
+    changes_stream: DataFrame, window: str = "10 minutes", threshold: int = 5, watermark: str | None = None
+) -> DataFrame:
+    """Running trending page windows; a count only grows, so a window once over the threshold stays.
+
+    Without ``watermark`` no row is ever dropped and every window's count is kept;
+    with one (for example ``"2 hours"``) windows older than the watermark are
+    evicted from state and rows arriving later than that are dropped.
+    """
+    return windows.trending_pages(_base(changes_stream, watermark), window=window, threshold=threshold)
 
 
 def live_edit_wars(
-    changes_stream: DataFrame, window: str = "5 minutes", user_threshold: int = 3, edit_threshold: int = 8
+    changes_stream: DataFrame,
+    window: str = "5 minutes",
+    user_threshold: int = 3,
+    edit_threshold: int = 8,
+    watermark: str | None = None,
 ) -> DataFrame:
     """Running edit-war windows with an exact distinct-user count.
 
     Streaming aggregation rejects exact distinct counts, so the state keeps the
     set of users seen per page window, bounded by the users active on one page
-    within one window.
+    within one window.  ``watermark`` bounds the state as in :func:`live_trending_pages`.
     """
-    base = changes.base_events(changes_stream)
+    base = _base(changes_stream, watermark)
     agg = base.groupBy("title", F.window("event_time", window).alias("w")).agg(
         F.size(F.collect_set("user")).cast("bigint").alias("unique_users"), F.count(F.lit(1)).alias("total_edits")
     )
