@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -46,26 +47,36 @@ def run_analytics(
     store: TableStore,
     since: datetime | str | None = None,
     until: datetime | str | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Recompute the eight analyses, overwrite their tables and return ``table_name, row_count``.
 
     Both inputs are restricted to ``since <= event_time < until`` first (pushed
-    into the scans), narrowed to the columns the analyses read and persisted,
-    so each stored table is read once however many analyses use it.  Every
-    result is a full recomputation, so it overwrites its table and a rerun
-    leaves the same rows.  Clusters are numbered by ascending centre.
+    into the scans), narrowed to the columns the analyses read, persisted and
+    materialised, so each stored table is read once however many analyses use
+    it.  The eight saves are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs, which keeps executors busy through each job's small
+    tail stages.  Every result is a full recomputation, so it overwrites its
+    table and a rerun leaves the same rows.  Clusters are numbered by ascending
+    centre.
     """
     base_in = keys.events_in_range(base, since, until).select("event_time", "title", "user", "wiki", "bot")
     edits_in = keys.events_in_range(edit_rows, since, until)
     base_in = base_in.persist(StorageLevel.MEMORY_AND_DISK)
     edits_in = edits_in.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
     try:
-        results = analyses(base_in, edits_in)
-        results["analytics_user_clusters"] = clustering.user_clusters(edits_in)
-        for name in RESULT_TABLES:
-            store.write(results[name], name, mode="overwrite")
-            counts.append((name, store.read(spark, name).count()))
+        # Fill both caches before the concurrent jobs, so no two of them scan the same input.
+        base_in.count()
+        edits_in.count()
+        lazy = analyses(base_in, edits_in)
+
+        def save(name: str) -> tuple[str, int]:
+            frame = clustering.user_clusters(edits_in) if name == "analytics_user_clusters" else lazy[name]
+            store.write(frame, name, mode="overwrite")
+            return name, store.read(spark, name).count()
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            counts = list(pool.map(save, RESULT_TABLES))
     finally:
         base_in.unpersist()
         edits_in.unpersist()
