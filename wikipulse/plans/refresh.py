@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,22 +37,35 @@ def dashboard_refresh(spark: SparkSession, base: DataFrame, edit_rows: DataFrame
     Panels are fetched in a fixed order (largest measure first, then the other
     columns) so the bounded fetch is reproducible.  Returns ``item, value``.
     """
-    counts = activity.wiki_counts(base)
-    users = activity.user_activity(base)
-    trending = windows.trending_pages(base)
-    wars = windows.edit_wars(base)
-    anomalies = edits.size_anomalies(edit_rows)
-    kpis = reporting.overview_metrics(counts, users)
-    store.write(kpis, "dashboard_kpis", mode="overwrite")
-    panels = reporting.dashboard_panels(counts, trending, wars, anomalies)
-    order = {
-        "wiki_events": [F.col("event_count").desc(), F.col("wiki").asc_nulls_last()],
-        "trending_titles": [F.col("edit_count").desc(), F.col("title").asc_nulls_last()],
-        "edit_war_titles": [F.col("total_edits").desc(), F.col("unique_users").desc(), F.col("title").asc_nulls_last()],
-        "anomalies": [F.col("z_score").desc(), F.col("wiki").asc_nulls_last(), F.col("title").asc_nulls_last(), F.col("user").asc_nulls_last()],
-    }
-    for name, panel in panels.items():
-        store.write(reporting.top_rows(panel, order[name], n), f"dashboard_{name}", mode="overwrite")
+    base = base.select("event_time", "title", "user", "wiki", "bot").persist(StorageLevel.MEMORY_AND_DISK)
+    edit_rows = edit_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Read each input once, then save the KPIs and panels as concurrent jobs.
+        base.count()
+        edit_rows.count()
+        counts = activity.wiki_counts(base)
+        users = activity.user_activity(base)
+        panels = reporting.dashboard_panels(
+            counts, windows.trending_pages(base), windows.edit_wars(base), edits.size_anomalies(edit_rows)
+        )
+        order = {
+            "wiki_events": [F.col("event_count").desc(), F.col("wiki").asc_nulls_last()],
+            "trending_titles": [F.col("edit_count").desc(), F.col("title").asc_nulls_last()],
+            "edit_war_titles": [
+                F.col("total_edits").desc(), F.col("unique_users").desc(), F.col("title").asc_nulls_last()
+            ],
+            "anomalies": [
+                F.col("z_score").desc(), F.col("wiki").asc_nulls_last(), F.col("title").asc_nulls_last(),
+                F.col("user").asc_nulls_last(),
+            ],
+        }
+        outputs = {"dashboard_kpis": reporting.overview_metrics(counts, users)}
+        outputs.update({f"dashboard_{name}": reporting.top_rows(panel, order[name], n) for name, panel in panels.items()})
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            list(pool.map(lambda item: store.write(item[1], item[0], mode="overwrite"), outputs.items()))
+    finally:
+        base.unpersist()
+        edit_rows.unpersist()
     saved_kpis = store.read(spark, "dashboard_kpis")
     items = saved_kpis.select(
         F.explode(
