@@ -214,8 +214,9 @@ def merge_edits_into_store(spark: SparkSession, folder: str) -> DataFrame:
     store.write(_edits(spark, folder), "events_edit", mode="overwrite")
     incoming = changes.edit_events(changes.changes_from_messages(_messages(spark, folder)))
     merged = keys.merge_by_key(store.read(spark, "events_edit"), incoming, EDIT_KEY, "event_time")
-    # The merged result is written beside the old version and then becomes the
-    # current table, so a failure never leaves a half-written store behind.
+    # Spark cannot overwrite a table it is reading, so the merged result is first
+    # written in full beside the old table, then replaces it; if the replacement
+    # fails, the complete result is still in events_edit_next.
     store.write(merged, "events_edit_next", mode="overwrite")
     store.write(store.read(spark, "events_edit_next"), "events_edit", mode="overwrite")
     return store.read(spark, "events_edit")
