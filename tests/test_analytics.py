@@ -121,6 +121,11 @@ def test_approximations_within_bounds(spark, data_root):
     for r in approx:
         truth = exact[(r.title, r.window_start)]
         assert abs(r.unique_users - truth) <= max(1, 0.05 * truth)
+        assert r.total_edits > 8
+    returned = {(r.title, r.window_start) for r in approx}
+    for key, truth in exact.items():
+        if truth - 3 > max(1, 0.05 * truth):
+            assert key in returned
     base = catalog._base(spark, folder)
     truth = {r.wiki: r.n for r in activity.human_events(base).groupBy("wiki").agg(F.count_distinct("user").alias("n")).collect()}
     for r in activity.active_users_approx(base).collect():
