@@ -217,3 +217,15 @@ def test_live_windows_with_watermark_keep_in_order_rows(spark, landed, scratch):
     assert bag(live.read_upserts(spark, store, "t", ["title", "window_start"], ddl).collect()) == bag(
         windows.edit_wars(base).collect()
     )
+
+
+def test_ingest_equals_batch_on_odd_log(spark, data_root, scratch):
+    log = read_message_log(spark, f"{data_root}/odd/messages.parquet")
+    portion = F.pmod(F.xxhash64("partition", "offset"), F.lit(3))
+    for i in range(3):
+        log.where(portion == i).coalesce(1).write.parquet(f"{scratch}/landing/p{i}")
+    store = TableStore(f"{scratch}/tables")
+    start_ingest(stream(spark, f"{scratch}/landing"), store, f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
+    ch = changes.changes_from_messages(log)
+    for route, fn in changes.ROUTES.items():
+        assert bag(read_event_table(spark, store, route).collect()) == bag(fn(ch).collect()), route
