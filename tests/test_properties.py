@@ -162,3 +162,45 @@ def test_sessions_match_brute_force(spark, rows, chunk, parts):
         want.append((user, start, prev, count))
     got = activity.editing_sessions(base, gap_seconds=1800, chunk_seconds=chunk).collect()
     assert bag(got) == bag(want)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from([1, 2, None]), st.integers(0, 3), st.integers(0, 9)), max_size=40),
+    st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from([1, 2, 3, None]), st.integers(0, 3), st.integers(0, 9)), max_size=20),
+    st.integers(1, 4),
+)
+def test_latest_and_merge_match_brute_force(spark, stored, incoming, parts):
+    from wikipulse.operators import keys
+
+    schema = "wiki string, revision_new bigint, event_time timestamp, payload int"
+
+    def frame(rows):
+        return spark.createDataFrame([(w, r, T + dt.timedelta(seconds=t), p) for w, r, t, p in rows], schema).repartition(parts)
+
+    def latest(rows, drop_null_keys):
+        best = {}
+        for w, r, t, p in rows:
+            if drop_null_keys and (w is None or r is None):
+                continue
+            k = (w, r)
+            if k not in best or t > best[k][0]:
+                best[k] = (t, {p})
+            elif t == best[k][0]:
+                best[k][1].add(p)
+        return best
+
+    got = keys.latest_by_key(frame(stored), ["wiki", "revision_new"]).collect()
+    want = latest(stored, False)
+    assert {(r.wiki, r.revision_new) for r in got} == set(want)
+    for r in got:
+        t, payloads = want[(r.wiki, r.revision_new)]
+        assert r.event_time == T + dt.timedelta(seconds=t) and r.payload in payloads
+
+    merged = keys.merge_by_key(frame(stored), frame(incoming), ["wiki", "revision_new"]).collect()
+    old, new = latest(stored, True), latest(incoming, True)
+    assert {(r.wiki, r.revision_new) for r in merged} == set(old) | set(new)
+    assert len(merged) == len(set(old) | set(new))
+    for r in merged:
+        t, payloads = new.get((r.wiki, r.revision_new)) or old[(r.wiki, r.revision_new)]
+        assert r.event_time == T + dt.timedelta(seconds=t) and r.payload in payloads
