@@ -93,3 +93,22 @@ def test_title_form_collisions(spark, data_root):
     want = {k: (tuple(sorted(v)), sum(v.values())) for k, v in counts.items() if len(v) > 1}
     assert got == want
     assert got
+
+
+def test_trending_normalized_matches_python(spark, data_root):
+    import unicodedata
+
+    from wikipulse.operators import changes, windows
+
+    log = read_message_log(spark, f"{data_root}/sf0.1/messages.parquet")
+    base = changes.base_events(changes.changes_from_messages(log))
+    counts = defaultdict(int)
+    for r in base.select("title", "event_time").collect():
+        t = None if r.title is None else unicodedata.normalize("NFC", r.title)
+        start = dt.datetime.fromtimestamp(r.event_time.replace(tzinfo=UTC).timestamp() // 600 * 600, UTC).replace(tzinfo=None)
+        counts[(t, start)] += 1
+    want = {(t, w, n) for (t, w), n in counts.items() if n > 5}
+    got = {tuple(r) for r in windows.trending_pages_normalized(base).collect()}
+    assert got == want
+    raw = {tuple(r) for r in windows.trending_pages(base).collect()}
+    assert got != raw

@@ -82,3 +82,28 @@ FROM events_base WHERE event_time IS NOT NULL
 GROUP BY wiki, title, epoch_us(event_time) // 300000000
 HAVING COUNT(DISTINCT "user") > 3 AND COUNT(*) > 8
 """
+
+
+def normalized_titles(base: DataFrame) -> DataFrame:
+    """``base`` with each title replaced by its NFC form, so one page spelt in two
+    Unicode forms becomes one page.
+
+    The normalisation runs once per distinct title (a small vectorised UDF over
+    an aggregate), and the mapping is joined back on the raw title; Spark picks
+    a broadcast or a shuffle join from the mapping's size.  Null titles stay null.
+    """
+    from wikipulse.functions.text import nfc
+
+    mapping = (
+        base.where(F.col("title").isNotNull())
+        .select("title")
+        .distinct()
+        .select("title", nfc(F.col("title")).alias("_nfc"))
+    )
+    joined = base.join(mapping, on="title", how="left")
+    return joined.withColumn("title", F.col("_nfc")).drop("_nfc").select(*base.columns)
+
+
+def trending_pages_normalized(base: DataFrame, window: str = "10 minutes", threshold: int = 5) -> DataFrame:
+    """Trending pages with titles compared in NFC form: ``title, window_start, edit_count``."""
+    return trending_pages(normalized_titles(base), window=window, threshold=threshold)
