@@ -84,26 +84,25 @@ HAVING COUNT(DISTINCT "user") > 3 AND COUNT(*) > 8
 """
 
 
-def normalized_titles(base: DataFrame) -> DataFrame:
-    """``base`` with each title replaced by its NFC form, so one page spelt in two
-    Unicode forms becomes one page.
-
-    The normalisation runs once per distinct title (a small vectorised UDF over
-    an aggregate), and the mapping is joined back on the raw title; Spark picks
-    a broadcast or a shuffle join from the mapping's size.  Null titles stay null.
-    """
+def _title_forms(base: DataFrame) -> DataFrame:
+    """``title, _nfc``: each distinct non-null title and its NFC form (one UDF call per title)."""
     from wikipulse.functions.text import nfc
 
-    mapping = (
-        base.where(F.col("title").isNotNull())
-        .select("title")
-        .distinct()
-        .select("title", nfc(F.col("title")).alias("_nfc"))
-    )
-    joined = base.join(mapping, on="title", how="left")
-    return joined.withColumn("title", F.col("_nfc")).drop("_nfc").select(*base.columns)
+    titles = base.where(F.col("title").isNotNull()).select("title").distinct()
+    return titles.select("title", nfc(F.col("title")).alias("_nfc"))
 
 
 def trending_pages_normalized(base: DataFrame, window: str = "10 minutes", threshold: int = 5) -> DataFrame:
-    """Trending pages with titles compared in NFC form: ``title, window_start, edit_count``."""
-    return trending_pages(normalized_titles(base), window=window, threshold=threshold)
+    """Trending pages with titles compared in NFC form: ``title, window_start, edit_count``.
+
+    Events are first counted per raw title and window (a map-side combined
+    aggregate), and only those counts meet the title mapping, so a hot title
+    reaches the join as one row per window.  Counts of spellings of one page are
+    then added up before the threshold applies.
+    """
+    raw = _windowed(base, ("title",), window).agg(F.count(F.lit(1)).alias("n"))
+    mapped = raw.join(_title_forms(base), on="title", how="left")
+    merged = mapped.groupBy(F.col("_nfc").alias("title"), "w").agg(F.sum("n").cast("bigint").alias("edit_count"))
+    return merged.where(F.col("edit_count") > threshold).select(
+        "title", F.col("w.start").alias("window_start"), "edit_count"
+    )
