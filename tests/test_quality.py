@@ -112,3 +112,23 @@ def test_trending_normalized_matches_python(spark, data_root):
     assert got == want
     raw = {tuple(r) for r in windows.trending_pages(base).collect()}
     assert got != raw
+
+
+def test_edit_wars_normalized_matches_python(spark, data_root):
+    import unicodedata
+
+    from wikipulse.operators import changes, windows
+
+    log = read_message_log(spark, f"{data_root}/sf0.1/messages.parquet")
+    base = changes.base_events(changes.changes_from_messages(log))
+    groups = defaultdict(lambda: [0, set()])
+    for r in base.select("title", "user", "event_time").collect():
+        t = None if r.title is None else unicodedata.normalize("NFC", r.title)
+        start = dt.datetime.fromtimestamp(r.event_time.replace(tzinfo=UTC).timestamp() // 300 * 300, UTC).replace(tzinfo=None)
+        g = groups[(t, start)]
+        g[0] += 1
+        if r.user is not None:
+            g[1].add(r.user)
+    want = {(t, w, len(us), n) for (t, w), (n, us) in groups.items() if len(us) > 3 and n > 8}
+    got = {tuple(r) for r in windows.edit_wars_normalized(base).collect()}
+    assert got == want and got

@@ -106,3 +106,26 @@ def trending_pages_normalized(base: DataFrame, window: str = "10 minutes", thres
     return merged.where(F.col("edit_count") > threshold).select(
         "title", F.col("w.start").alias("window_start"), "edit_count"
     )
+
+
+def edit_wars_normalized(
+    base: DataFrame, window: str = "5 minutes", user_threshold: int = 3, edit_threshold: int = 8
+) -> DataFrame:
+    """Edit wars with titles compared in NFC form: ``title, window_start, unique_users, total_edits``.
+
+    Events are first reduced to one row per (raw title, window, user) with its
+    count, then mapped to the NFC title and reduced per (NFC title, window, user),
+    so a user editing both spellings of a page counts once.  The distinct count
+    stays exact; a null user counts as an event but not as a user.
+    """
+    per_user = base.groupBy("title", F.window("event_time", window).alias("w"), "user").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    mapped = per_user.join(_title_forms(base), on="title", how="left")
+    merged = mapped.groupBy(F.col("_nfc").alias("title"), "w", "user").agg(F.sum("n").alias("n"))
+    wars = merged.groupBy("title", "w").agg(
+        F.count("user").alias("unique_users"), F.sum("n").cast("bigint").alias("total_edits")
+    )
+    return wars.where((F.col("unique_users") > user_threshold) & (F.col("total_edits") > edit_threshold)).select(
+        "title", F.col("w.start").alias("window_start"), "unique_users", "total_edits"
+    )

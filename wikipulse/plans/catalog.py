@@ -434,3 +434,8 @@ def editing_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def trending_pages_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Trending pages of the message log with titles compared in NFC form."""
     return windows.trending_pages_normalized(changes.base_events(changes.changes_from_messages(_messages(spark, folder))))
+
+
+def edit_wars_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit wars of the message log with titles compared in NFC form."""
+    return windows.edit_wars_normalized(changes.base_events(changes.changes_from_messages(_messages(spark, folder))))
