@@ -132,3 +132,23 @@ def test_edit_wars_normalized_matches_python(spark, data_root):
     want = {(t, w, len(us), n) for (t, w), (n, us) in groups.items() if len(us) > 3 and n > 8}
     got = {tuple(r) for r in windows.edit_wars_normalized(base).collect()}
     assert got == want and got
+
+
+def test_bot_share_by_wiki_matches_python(spark, data_root):
+    from wikipulse.operators import changes
+
+    log = read_message_log(spark, f"{data_root}/odd/messages.parquet")
+    ch = changes.changes_from_messages(log)
+    acc = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in ch.select("wiki", "event_time", "bot", "type", "length").collect():
+        hour = dt.datetime.fromtimestamp(r.event_time.replace(tzinfo=UTC).timestamp() // 3600 * 3600, UTC).replace(tzinfo=None)
+        a = acc[(r.wiki, hour)]
+        a[0] += 1
+        a[1] += r.bot is not None
+        a[2] += r.bot is True
+        if r.type == "edit" and r.length is not None and r.length.old is not None and r.length.new is not None:
+            size = abs(r.length.new - r.length.old)
+            a[3] += size
+            a[4] += size if r.bot is True else 0
+    want = bag((w, h, e, f, b, (b / f if f else None), s, bs) for (w, h), (e, f, b, s, bs) in acc.items())
+    assert bag(quality.bot_share_by_wiki(ch).collect()) == want

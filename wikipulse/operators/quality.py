@@ -100,3 +100,37 @@ def title_form_collisions(base: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("title")).alias("variants"), F.sum("rows").cast("bigint").alias("rows")
     )
     return grouped.where(F.size("variants") > 1)
+
+
+def bot_share_by_wiki(changes: DataFrame) -> DataFrame:
+    """Per wiki and UTC hour of the event time, how much of the activity comes from bots.
+
+    Returns ``wiki, hour, events, flagged_events, bot_events, bot_share,
+    bytes_changed, bot_bytes_changed``: ``events`` counts every change,
+    ``flagged_events`` those with a known bot flag, ``bot_share`` is
+    ``bot_events / flagged_events`` (null when no flag is known), and the byte
+    columns sum the absolute size changes of edits with both lengths known.
+    One aggregate that combines map-side.
+    """
+    is_bot = F.col("bot") == F.lit(True)
+    size = F.when(
+        F.col("type") == "edit", F.abs(F.col("length.new").cast("bigint") - F.col("length.old").cast("bigint"))
+    )
+    rows = changes.where(F.col("event_time").isNotNull()).select(
+        "wiki",
+        F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("hour"),
+        "bot",
+        size.alias("size"),
+    )
+    agg = rows.groupBy("wiki", "hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("bot").alias("flagged_events"),
+        F.count(F.when(is_bot, 1)).alias("bot_events"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes_changed"),
+        F.coalesce(F.sum(F.when(is_bot, F.col("size"))), F.lit(0)).cast("bigint").alias("bot_bytes_changed"),
+    )
+    return agg.select(
+        "wiki", "hour", "events", "flagged_events", "bot_events",
+        F.when(F.col("flagged_events") > 0, F.col("bot_events") / F.col("flagged_events")).alias("bot_share"),
+        "bytes_changed", "bot_bytes_changed",
+    )

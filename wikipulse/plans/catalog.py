@@ -439,3 +439,8 @@ def trending_pages_normalized(spark: SparkSession, folder: str) -> DataFrame:
 def edit_wars_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Edit wars of the message log with titles compared in NFC form."""
     return windows.edit_wars_normalized(changes.base_events(changes.changes_from_messages(_messages(spark, folder))))
+
+
+def bot_share_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of events and bytes changed that come from bots, per wiki and hour, from the log."""
+    return quality.bot_share_by_wiki(changes.changes_from_messages(_messages(spark, folder)))
