@@ -158,6 +158,7 @@ SQL_CASES = {
     "user_features": clustering.USER_FEATURES_SQL,
     "events_in_range": keys.EVENTS_IN_RANGE_SQL,
     "editing_sessions": activity.EDITING_SESSIONS_SQL,
+    "editing_sessions_by_wiki": activity.EDITING_SESSIONS_BY_WIKI_SQL,
 }
 
 

@@ -46,11 +46,14 @@ USER_ACTIVITY_SQL = (
 )
 
 
-def editing_sessions(base: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+def editing_sessions(
+    base: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600, by: tuple[str, ...] = ("user",)
+) -> DataFrame:
     """Editing sessions per user: a session ends when the user is idle for more than ``gap_seconds``.
 
     Returns ``user, session_start, session_end, events`` for every non-null user
-    (rows without a time are left out).  Sessions are found without sorting any
+    (rows without a time are left out); ``by=("user", "wiki")`` splits sessions
+    per wiki as well and adds ``wiki`` after ``user`` (a null wiki is its own value).  Sessions are found without sorting any
     user's whole history in one task, so a bot with a large share of all events
     is spread over its time chunks:
 
@@ -65,17 +68,18 @@ def editing_sessions(base: DataFrame, gap_seconds: int = 1800, chunk_seconds: in
 
     from wikipulse.operators.ordering import chunk_keys, with_previous
 
-    rows = base.where(F.col("user").isNotNull() & F.col("event_time").isNotNull()).select("user", "event_time")
-    with_prev = with_previous(rows, ["user"], ["event_time"], ["event_time"], "event_time", chunk_seconds, "prev_")
+    group = list(by)
+    rows = base.where(F.col("user").isNotNull() & F.col("event_time").isNotNull()).select(*group, "event_time")
+    with_prev = with_previous(rows, group, ["event_time"], ["event_time"], "event_time", chunk_seconds, "prev_")
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     starts = with_prev.select(
-        "user",
+        *group,
         "event_time",
         F.when(F.col("prev_event_time").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col("event_time")).alias(
             "_start"
         ),
     )
-    keyed, key_names = chunk_keys(starts, ["user"], "event_time", chunk_seconds)
+    keyed, key_names = chunk_keys(starts, group, "event_time", chunk_seconds)
     upto = Window.partitionBy(*key_names, "_chunk").orderBy("event_time").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -87,9 +91,9 @@ def editing_sessions(base: DataFrame, gap_seconds: int = 1800, chunk_seconds: in
         .select(*key_names, "_chunk", F.max("_chunk_start").over(earlier).alias("_carry"))
     )
     filled = in_chunk.join(carried, on=[*key_names, "_chunk"], how="left").select(
-        "user", "event_time", F.coalesce("_in_chunk", "_carry").alias("session_start")
+        *group, "event_time", F.coalesce("_in_chunk", "_carry").alias("session_start")
     )
-    return filled.groupBy("user", "session_start").agg(
+    return filled.groupBy(*group, "session_start").agg(
         F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events")
     )
 
@@ -104,3 +108,14 @@ g AS (SELECT *, sum(st) OVER (PARTITION BY "user" ORDER BY event_time, st DESC R
 SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end, COUNT(*) AS events
 FROM g GROUP BY "user", sid
 """
+
+EDITING_SESSIONS_BY_WIKI_SQL = """
+WITH r AS (SELECT "user", wiki, event_time FROM events_base WHERE "user" IS NOT NULL AND event_time IS NOT NULL),
+p AS (SELECT *, lag(event_time) OVER (PARTITION BY "user", wiki ORDER BY event_time) AS prev FROM r),
+s AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END AS st
+      FROM p),
+g AS (SELECT *, sum(st) OVER (PARTITION BY "user", wiki ORDER BY event_time, st DESC ROWS UNBOUNDED PRECEDING) AS sid
+      FROM s)
+SELECT "user", wiki, min(event_time) AS session_start, max(event_time) AS session_end, COUNT(*) AS events
+FROM g GROUP BY "user", wiki, sid
+"""

@@ -431,6 +431,11 @@ def editing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.editing_sessions(_base(spark, folder))
 
 
+def editing_sessions_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Editing sessions per user and wiki, split by idle gaps of more than 30 minutes."""
+    return activity.editing_sessions(_base(spark, folder), by=("user", "wiki"))
+
+
 def trending_pages_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Trending pages of the message log with titles compared in NFC form."""
     return windows.trending_pages_normalized(changes.base_events(changes.changes_from_messages(_messages(spark, folder))))
