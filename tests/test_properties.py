@@ -204,3 +204,33 @@ def test_latest_and_merge_match_brute_force(spark, stored, incoming, parts):
     for r in merged:
         t, payloads = new.get((r.wiki, r.revision_new)) or old[(r.wiki, r.revision_new)]
         assert r.event_time == T + dt.timedelta(seconds=t) and r.payload in payloads
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(seconds, titles, users, wikis, st.one_of(st.none(), st.integers(0, 300)),
+                  st.one_of(st.none(), st.integers(0, 300)), st.one_of(st.none(), st.integers(0, 3))),
+        max_size=60,
+    ),
+    st.integers(1, 4),
+)
+def test_reverts_by_wiki_match_brute_force(spark, rows, parts):
+    data = [(t, T + dt.timedelta(seconds=s // 120 * 120), u, w, old, new, None, rev)
+            for (s, t, u, w, old, new, rev) in rows]
+    df = spark.createDataFrame(data, EDITS).repartition(parts)
+    pages = defaultdict(list)
+    for r in data:
+        pages[(r[3], r[0])].append(r)
+    want = []
+    for page_rows in pages.values():
+        # time, revision_new, user, then the remaining columns; nulls first
+        page_rows.sort(key=lambda r: (_key(r[1]), _key(r[7]), _key(r[2]), _key(r[4]), _key(r[5]), _key(r[6])))
+        prev = None
+        for i, r in enumerate(page_rows):
+            size = None if r[4] is None or r[5] is None else abs(r[5] - r[4])
+            if i > 0 and size is not None and prev is not None and abs(size - prev) < 50:
+                want.append((*r, size, prev))
+            prev = size
+    got = edits.reverts(df, page_key=("wiki", "title"), chunk_seconds=600).collect()
+    assert bag(got) == bag(want)
