@@ -1,6 +1,6 @@
 """Words of whole text columns, found and hashed with numpy straight from their UTF-8 bytes.
 
-A word is a run of bytes other than ASCII white space.  Hashes are 64-bit and depend on the
+A word is a run of bytes other than ASCII white space (or than any byte of a table given).  Hashes are 64-bit and depend on the
 bytes alone, so they agree between tasks, executors and runs.
 """
 
@@ -16,8 +16,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words: ASCII white space, or everything in ASCII but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = _CODES.copy()
 _LOWER[65:91] = _CODES[97:123]
@@ -85,10 +87,10 @@ class Words:
         return np.searchsorted(self.row, np.arange(self.rows + 1))
 
 
-def _spans(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spans(data: np.ndarray, cuts: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of words; ``cuts`` are row borders, which end a word too."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
@@ -97,16 +99,16 @@ def _spans(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _blocks(data: np.ndarray, start: int, stop: int, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+def _blocks(data: np.ndarray, start: int, stop: int, bounds: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut [start, stop) into blocks that split no word, each about BLOCK_BYTES long."""
     while start < stop:
         end = min(start + BLOCK_BYTES, stop)
         reach = BLOCK_BYTES
         while end < stop:
             border = bounds[np.searchsorted(bounds, end, "right") - 1]
-            gaps = np.flatnonzero(_SPACE[data[max(start, end - 4096) : end]])
-            if border > start or len(gaps):
-                end = max(int(border), max(start, end - 4096) + int(gaps[-1]) + 1 if len(gaps) else 0)
+            near = np.flatnonzero(gaps[data[max(start, end - 4096) : end]])
+            if border > start or len(near):
+                end = max(int(border), max(start, end - 4096) + int(near[-1]) + 1 if len(near) else 0)
                 break
             reach *= 2  # a word longer than the block
             end = min(start + reach, stop)
@@ -114,7 +116,7 @@ def _blocks(data: np.ndarray, start: int, stop: int, bounds: np.ndarray) -> Iter
         start = end
 
 
-def words(column, lower: bool = False) -> Iterator[Words]:
+def words(column, lower: bool = False, gaps: np.ndarray = SPACE) -> Iterator[Words]:
     """The words of every row, a few megabytes of rows at a time (one row at least)."""
     data, bounds = utf8(column)
     i, n = 0, len(bounds) - 1
@@ -123,9 +125,9 @@ def words(column, lower: bool = False) -> Iterator[Words]:
         j = min(j, n)
         own = bounds[i : j + 1]
         parts = []
-        for a, b in _blocks(data, int(own[0]), int(own[-1]), own):
+        for a, b in _blocks(data, int(own[0]), int(own[-1]), own, gaps):
             cuts = own[np.searchsorted(own, a) : np.searchsorted(own, b, "right")] - a
-            s, e = _spans(data[a:b], cuts)
+            s, e = _spans(data[a:b], cuts, gaps)
             parts.append((s + a, e + a, span_hash(prefix_sums(data[a:b], lower), s, e)))
         start, end, code = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
         yield Words(i, j - i, data, own, np.searchsorted(own, start, "right") - 1, start, end, code)
