@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wikipulse.llm import language_id, ngram_jaccard, quality_rules, token_counts, toxicity
 
-from wikipulse.llm import ngram_jaccard
+TOXICITY_TRAIN_ROWS = 40_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +19,31 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fifth of all documents."""
+    documents = _table(spark, folder, "documents")
+    known = _table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    weights = toxicity.train(toxicity.labelled_sample(documents, known, "toxic", TOXICITY_TRAIN_ROWS))
+    scored = toxicity.toxicity(documents.select("doc_id", "text"), weights)
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def token_count_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document under a public byte-level vocabulary."""
+    vocabulary = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_counts.token_counts(_table(spark, folder, "documents"), vocabulary)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether rules and repeated lines leave enough of it."""
+    return quality_rules.quality(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from labelled documents outside the held-out third."""
+    documents = _table(spark, folder, "documents")
+    models = language_id.train(documents.where(~language_id.held_out(F.col("doc_id"))))
+    found = language_id.identify(documents.select("doc_id", "text"), models)
+    return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
