@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.llm import language_id, ngram_jaccard, quality_rules, token_counts, toxicity
+from wikipulse.llm import language_id, line_dedup, mixing, ngram_jaccard, packing, quality_rules, secrets, token_counts, toxicity
 
 TOXICITY_TRAIN_ROWS = 40_000
 
@@ -47,3 +47,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = language_id.train(documents.where(~language_id.held_out(F.col("doc_id"))))
     found = language_id.identify(documents.select("doc_id", "text"), models)
     return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def source_levels() -> dict:
+    """The tree that documents are mixed by: a source's family (its name without the number), language, source."""
+    return {"domain": F.regexp_extract("source", "^[^0-9]*", 0), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents chosen so that sources come close to their target weights, with the epoch of each copy."""
+    chosen = mixing.mix(_table(spark, folder, "documents"), source_levels())
+    return chosen.select("doc_id", "lang", "source", mixing.word_count(F.col("text")).alias("n_words"), "epoch")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    parts = packing.pieces(_table(spark, folder, "documents"), ranks)
+    return packing.pack(parts.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each fixed kind, a digest of their places, and all spans."""
+    documents = _table(spark, folder, "documents")
+    found = secrets.find_secrets(documents.select("doc_id", "text"), secrets.train(secrets.samples(documents)))
+    kinds = {f"n_{name}": F.expr(f"cast(size(filter(base, s -> s.kind = {k})) as long)") for k, name in enumerate(secrets.PATTERNS)}
+    every = F.array_sort(F.concat("base", "added"))
+    return found.select(
+        "doc_id", *(c.alias(name) for name, c in kinds.items()),
+        F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"), secrets.listed(every).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without lines that repeat an earlier line of any document within two edits."""
+    return line_dedup.deduplicate_lines(_table(spark, folder, "documents"))

@@ -20,12 +20,11 @@ from wikipulse.llm.storage import saved
 def shared_keys(buckets: DataFrame) -> DataFrame:
     """Rows of ``buckets(key, id, size, stored)`` whose key also has a stored row of another id.
 
-    Adds ``first``: the key's smallest stored (size, id).  Keys are reduced to their two extremes
-    before the join, so a key with a large share of all rows is never gathered in one place.
+    Adds ``first``: the key's smallest stored id.  Keys are reduced to their two extremes before
+    the join, so a key with a large share of all rows is never gathered in one place.
     """
-    item = F.struct("size", "id")
-    ends = buckets.where("stored").groupBy("key").agg(F.min(item).alias("first"), F.max(item).alias("last"))
-    return buckets.join(ends, "key").where("first.id <> id or last.id <> id").drop("last")
+    ends = buckets.where("stored").groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return buckets.join(ends, "key").where("first <> id or last <> id").drop("last")
 
 
 def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str) -> DataFrame:
@@ -33,20 +32,20 @@ def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
 
     ``buckets(key, id, size, stored)`` has a row for each key of an item; two items are compared if
     they share a key that is stored for the smaller one.  ``close`` is an SQL condition on the sizes
-    ``s`` and ``t`` (s <= t) that linked items always meet.  ``linked`` takes pairs (a, b) and returns
-    those that are similar.
+    ``s`` and ``t`` (s <= t) that linked items always meet.  ``linked`` takes distinct pairs (a, b)
+    and returns those that are similar.
     """
     shared = saved(shared_keys(buckets), "shared-keys")
-    near = shared.where("first.id <> id").selectExpr("first.id a", "id b", "first.size s", "size t")
-    stars = saved(linked(near.where(f"s <= t and {close}").select("a", "b").distinct()), "star-links")
-    groups = saved(components(stars), "star-groups")
+    met = shared.where("first <> id").groupBy(F.col("id").alias("b"), F.col("first").alias("a")).count()
+    tried = saved(met.groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).selectExpr("best.a a", "b"), "first-pairs")
+    stars = saved(linked(tried), "first-links")
+    groups = saved(components(stars), "first-groups")
 
     placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     spread = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-    placed = saved(placed.join(spread.select("key"), "key"), "split-keys")
+    placed = saved(placed.join(spread.select("key"), "key").drop("first"), "split-keys")
     left = placed.where("stored").selectExpr("key", "id a", "size s", "component c")
     right = placed.selectExpr("key", "id b", "size t", "component d")
     rest = left.join(right, "key").where(f"c <> d and (s < t or s = t and a < b) and {close}").select("a", "b").distinct()
-    tried = near.select("a", "b").distinct()
-    others = linked(rest.join(tried, ["a", "b"], "left_anti"))
-    return components(stars.union(others))
+    both = tried.union(tried.select("b", "a"))
+    return components(stars.union(linked(saved(rest.join(both, ["a", "b"], "left_anti"), "other-pairs"))))

@@ -2,13 +2,13 @@
 
 If two sets overlap enough, their prefixes share a token under any order of all tokens.  The
 first order is rarest first, so that passages which many documents quote stay out of the
-prefixes; documents whose prefixes meet are candidates.  A candidate pair must then also
-meet under two orders of the hash values before the whole sets are compared.
+prefixes; documents whose prefixes share enough tokens are candidates.  A candidate pair must then
+also meet under two orders of the hash values before the whole sets are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.llm.linking import similar_groups
-from wikipulse.llm.storage import saved
+from wikipulse.llm.storage import may_hold, row_filter, saved
 from wikipulse.llm.words import grams, mix, words
 
 COMMON_TOKENS = 1 << 19
@@ -62,7 +62,7 @@ def common_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.nda
 
 
 def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``documents`` without its text, plus n_shingles, set_id, text_id, and the rarest-first prefix.
+    """``documents`` without its text, plus row_id, n_shingles, set_id, and the rarest-first prefix.
 
     ``set_id`` is equal for equal shingle sets and null for an empty one.  ``stored`` tells how many
     tokens of ``prefix`` are enough for the smaller document of a pair.
@@ -91,9 +91,9 @@ def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 [*batch.schema.names[:-1], "n_shingles", "set_id", "stored", "prefix"],
             )
 
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text")
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(sign, f"doc_id {kind}, text_id long, n_shingles long, set_id long, stored int, prefix array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, row_id long, n_shingles long, set_id long, stored int, prefix array<long>")
 
 
 def meet(a: np.ndarray, b: np.ndarray) -> int:
@@ -102,7 +102,19 @@ def meet(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def overlap_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+def prefixes_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two rarest-first prefixes share as many tokens as similar sets must share there.
+
+    Each array starts with the size of its set.  All shared tokens up to the end of the prefix that ends
+    first lie in both, and at most the tokens behind that prefix can be shared later.
+    """
+    sizes = int(a[0]), int(b[0])
+    needed = -(-percent * sum(sizes) // (100 + percent))
+    behind = max(sizes[0] - len(a) + 1, sizes[1] - len(b) + 1)
+    return meet(a[1:], b[1:]) >= max(1, needed - behind)
+
+
+def sets_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted shingle sets have at least ``percent`` % of their union in common.
 
     Prefixes under descending order, and under the order that starts at the middle of the hash
@@ -119,6 +131,40 @@ def overlap_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def compared(pairs: DataFrame, tokens: DataFrame, enough: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The pairs (a, b, r, q) whose rows r and q of ``tokens(row_id, tokens)`` pass a test."""
+
+    def keep(batches):
+        for batch in batches:
+            x, y = ([np.frombuffer(v, np.uint64) for v in batch.column(k).to_pylist()] for k in (4, 5))
+            passed = pa.array([enough(a, b) for a, b in zip(x, y)], pa.bool_())
+            yield batch.select(["a", "b", "r", "q"]).filter(passed)
+
+    full = pairs.join(tokens.selectExpr("row_id q", "tokens y"), "q").join(tokens.selectExpr("row_id r", "tokens x"), "r")
+    return full.select("a", "b", "r", "q", "x", "y").mapInArrow(keep, "a long, b long, r long, q long").distinct()
+
+
+def wanted_rows(rows: DataFrame, pairs: DataFrame, tokens: Callable[[pa.RecordBatch], list[np.ndarray]]) -> DataFrame:
+    """(row_id, tokens) of the rows that ``pairs`` name, each once a task, and of few others.
+
+    ``tokens`` gives the arrays for a batch of ``rows``, whose first column is row_id.
+    """
+    bitmap = rows.sparkSession.sparkContext.broadcast(row_filter(pairs.select("r").union(pairs.select("q"))))
+
+    def pick(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            keep = may_hold(bitmap.value, ids)
+            for k in np.flatnonzero(keep):
+                keep[k] = ids[k] not in seen
+                seen.add(ids[k])
+            batch = batch.filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in tokens(batch)], pa.binary())], ["row_id", "tokens"])
+
+    return rows.mapInArrow(pick, "row_id long, tokens binary")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id it reaches by links.
 
@@ -134,26 +180,25 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     buckets = sets.select(
         F.col("set_id").alias("id"), F.col("n_shingles").alias("size"), "stored", F.posexplode("prefix").alias("at", "key")
     ).selectExpr("key", "id", "size", "at < stored stored")
-    texts = documents.select(F.xxhash64("text").alias("text_id"), "text")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), "text")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "pairs")
-        wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        chosen = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
-        shingles = saved(texts.join(chosen, "text_id").dropDuplicates(["set_id"]).select("set_id", "text").mapInArrow(as_sets, "id long, tokens binary"), "sets")
-        full = pairs.join(shingles.selectExpr("id b", "tokens y"), "b").join(shingles.selectExpr("id a", "tokens x"), "a")
-        return full.select("a", "b", "x", "y").mapInArrow(keep_similar, "a long, b long")
-
-    def as_sets(batches):
-        for batch in batches:
-            found = [x.tobytes() for x in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "tokens"])
+    first_rows = sets.groupBy("set_id").agg(F.min("row_id").alias("row_id"))
 
-    def keep_similar(batches):
-        for batch in batches:
-            x, y = ([np.frombuffer(v, np.uint64) for v in batch.column(k).to_pylist()] for k in (2, 3))
-            keep = pa.array([overlap_enough(a, b, percent) for a, b in zip(x, y)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+    def whole(batch):
+        return list(shingle_sets(batch.column(1), size))
+
+    def prefix(batch):
+        sizes, lists = batch.column(1).to_numpy().astype(np.uint64), batch.column(2)
+        edges = lists.offsets.to_numpy()
+        tokens = lists.values.to_numpy().view(np.uint64)
+        return [np.append(n, tokens[i:j]) for n, i, j in zip(sizes, edges[:-1], edges[1:])]
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        named = pairs.join(first_rows.selectExpr("set_id a", "row_id r"), "a").join(first_rows.selectExpr("set_id b", "row_id q"), "b")
+        named = saved(named.select("a", "b", "r", "q"), "pairs")
+        prefixes = wanted_rows(sets.select("row_id", "n_shingles", "prefix"), named, prefix)
+        near = saved(compared(named, prefixes, lambda a, b: prefixes_enough(a, b, percent)), "near-pairs")
+        return compared(near, wanted_rows(texts, near, whole), lambda a, b: sets_enough(a, b, percent)).select("a", "b")
 
     groups = similar_groups(buckets, linked, f"100 * s >= {percent} * t")
     placed = sets.select("doc_id", "set_id").join(groups, F.col("set_id") == F.col("id"), "left")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wikipulse.session import new_work_dir
 
@@ -12,3 +14,25 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+FILTER_WORDS = 1 << 20
+
+
+def row_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size (8 MB) over the 64-bit hashes in the only column of ``ids``.
+
+    :func:`may_hold` is true for every one of them, and for few others while the ids are fewer than
+    the 2**26 bits; with more of them it only lets more rows pass.
+    """
+    slot = F.pmod(F.col(ids.columns[0]), F.lit(FILTER_WORDS * 64))
+    bits = ids.select((slot / 64).cast("int").alias("word"), F.expr("1L").alias("one"), (slot % 64).cast("int").alias("bit"))
+    rows = bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
+    out = np.zeros(FILTER_WORDS, np.int64)
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def may_hold(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    slot = np.mod(ids, FILTER_WORDS * 64)
+    return (bitmap[slot // 64] >> (slot % 64).astype(np.uint64)) & np.uint64(1) == 1

@@ -99,7 +99,7 @@ def _spans(data: np.ndarray, cuts: np.ndarray, gaps: np.ndarray) -> tuple[np.nda
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _blocks(data: np.ndarray, start: int, stop: int, bounds: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[int, int]]:
+def blocks(data: np.ndarray, start: int, stop: int, bounds: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut [start, stop) into blocks that split no word, each about BLOCK_BYTES long."""
     while start < stop:
         end = min(start + BLOCK_BYTES, stop)
@@ -125,7 +125,7 @@ def words(column, lower: bool = False, gaps: np.ndarray = SPACE) -> Iterator[Wor
         j = min(j, n)
         own = bounds[i : j + 1]
         parts = []
-        for a, b in _blocks(data, int(own[0]), int(own[-1]), own, gaps):
+        for a, b in blocks(data, int(own[0]), int(own[-1]), own, gaps):
             cuts = own[np.searchsorted(own, a) : np.searchsorted(own, b, "right")] - a
             s, e = _spans(data[a:b], cuts, gaps)
             parts.append((s + a, e + a, span_hash(prefix_sums(data[a:b], lower), s, e)))
