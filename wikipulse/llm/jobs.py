@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.llm import language_id, line_dedup, mixing, ngram_jaccard, packing, quality_rules, secrets, token_counts, toxicity
+from wikipulse.llm import embedding_dedup, language_id, line_dedup, mixing, ngram_jaccard, packing, quality_rules, secrets, token_counts, toxicity
 
 TOXICITY_TRAIN_ROWS = 40_000
 
@@ -82,3 +82,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that repeat an earlier line of any document within two edits."""
     return line_dedup.deduplicate_lines(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
