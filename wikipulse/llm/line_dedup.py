@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wikipulse.llm.linking import similar_groups
 from wikipulse.llm.storage import may_hold, row_filter, saved
@@ -169,12 +170,16 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     return long.join(removed, "row_id", "left").select("row_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), F.expr("n - greatest(size(removed), 0)").alias("own"))
 
 
-def without_repeats(text: Column, removed: Column, least: int = 40) -> Column:
+def without_repeats(text: str | None, removed: list[int], least: int) -> str | None:
     """A text without the long lines of the given numbers."""
-    split = F.split(text, "\n")
-    long = F.filter(F.sequence(F.lit(0), F.size(split) - 1), lambda i: F.length(split[i]) >= least)
-    gone = F.transform(removed, lambda k: long[k])
-    return F.when(F.size(removed) > 0, F.array_join(F.filter(split, lambda _, i: ~F.array_contains(gone, i)), "\n")).otherwise(text)
+    if not removed:
+        return text
+    gone, kept, long = set(removed), [], 0
+    for line in text.split("\n"):
+        if len(line) < least or long not in gone:
+            kept.append(line)
+        long += len(line) >= least
+    return "\n".join(kept)
 
 
 def deduplicate_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
@@ -183,6 +188,15 @@ def deduplicate_lines(documents: DataFrame, edits: int = 2, least: int = 40) ->
     See :func:`repeated_lines` for which lines go.  A document that had long lines and keeps none of them holds
     nothing of its own and goes as a whole; one that never had any stays as it is, also if it is empty or null.
     """
-    found = repeated_lines(documents, edits, least).withColumnRenamed("row_id", "_row")
-    joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row")).where("own > 0 or size(removed) = 0")
-    return joined.select(*(without_repeats(F.col("text"), F.col("removed"), least).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns), F.size("removed").alias("n_removed"))
+    found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"), F.col("own").alias("_own"))
+    joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row")).where("_own > 0 or size(_removed) = 0")
+    names, at = documents.columns, documents.columns.index("text")
+
+    def clean(batches):
+        for batch in batches:
+            columns, removed = list(batch.columns), batch.column(len(names)).to_pylist()
+            columns[at] = pa.array([without_repeats(x, r, least) for x, r in zip(columns[at].to_pylist(), removed)], pa.string())
+            yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(list(map(len, removed)), pa.int32())], [*names, "n_removed"])
+
+    schema = StructType([*documents.schema, StructField("n_removed", IntegerType())])
+    return joined.select(*(documents[c] for c in names), "_removed").mapInArrow(clean, schema)
