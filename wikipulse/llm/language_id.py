@@ -229,8 +229,10 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
 
     lang_pred is the language whose model needs the fewest bits a letter.  It is ``und``, with score 0 and
     not accepted, for a null text or one without a letter.  ``accepted`` is false as well where even the best
-    model needs more bits than its calibrated limit.  Other columns, nulls and repeated rows stay as they are.
+    model needs more bits than its calibrated limit.  Other columns, nulls and repeated rows
+    stay as they are; columns that already have one of the new names are replaced.
     """
+    documents = documents.drop(*ADDED)
     shared = documents.sparkSession.sparkContext.broadcast(models)
     at = documents.columns.index("text")
 

@@ -188,6 +188,7 @@ def deduplicate_lines(documents: DataFrame, edits: int = 2, least: int = 40) ->
     See :func:`repeated_lines` for which lines go.  A document that had long lines and keeps none of them holds
     nothing of its own and goes as a whole; one that never had any stays as it is, also if it is empty or null.
     """
+    documents = documents.drop("n_removed")
     found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"), F.col("own").alias("_own"))
     joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row")).where("_own > 0 or size(_removed) = 0")
     names, at = documents.columns, documents.columns.index("text")

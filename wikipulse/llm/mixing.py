@@ -79,6 +79,7 @@ def mix(
     documents of the next until its budget is reached, which the last one may exceed.  Texts without words
     come along free.  Leaves are collected on the driver, documents never are.
     """
+    documents = documents.drop("epoch")
     session, names = documents.sparkSession, list(documents.columns)
     path = F.array(*(F.coalesce(c.cast("string"), F.lit("")) for c in levels.values()))
     size = word_count(F.col("text")) if tokens is None else tokens

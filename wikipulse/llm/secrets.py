@@ -106,6 +106,7 @@ def find_secrets(documents: DataFrame, ratios: list[float], least: float = 12.0)
     20.  ``added`` has runs of 20 characters or more that overlap none of them and are random by ``least`` or
     more; kinds count through PATTERNS, and theirs is the next number.  Null and empty texts have no spans.
     """
+    documents = documents.drop("base", "added", "found")
     text = F.coalesce("text", F.lit(""))
     found = [
         places(text, ASSIGN, 0, lambda v: F.length(v) >= 6, 2),

@@ -105,6 +105,7 @@ def toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     Whole texts are scored; an empty or null one gets the score of the intercept alone.
     """
+    documents = documents.drop("score", "predicted")
     used = np.flatnonzero(weights)
     model = documents.sparkSession.sparkContext.broadcast((used, weights[used]))
     rest = [c for c in documents.columns if c != "text"]
