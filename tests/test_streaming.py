@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, across several micro-batches, restarts and replays."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -229,3 +230,14 @@ def test_ingest_equals_batch_on_odd_log(spark, data_root, scratch):
     ch = changes.changes_from_messages(log)
     for route, fn in changes.ROUTES.items():
         assert bag(read_event_table(spark, store, route).collect()) == bag(fn(ch).collect()), route
+
+
+def test_half_written_snapshots_do_not_hide_rows(spark, scratch):
+    store = TableStore(scratch)
+    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], "k string, n int, _batch bigint")
+    store.write(rows.withColumnRenamed("_batch", live.UPSERT_BATCH), "log", partition_by=[live.UPSERT_BATCH])
+    Path(scratch, "log_snapshots", "upto=1").mkdir(parents=True)
+    for _ in range(2):
+        assert live.read_upserts(spark, store, "log", ["k"], "k string, n int").count() == 2
+        assert live.compact_upserts(spark, store, "log", ["k"], "k string, n int") == 1
+    assert live.latest_snapshot(spark, store, "log") == 1

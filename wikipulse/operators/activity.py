@@ -21,7 +21,7 @@ def user_activity(base: DataFrame) -> DataFrame:
     return human_events(base).groupBy("user").agg(F.count(F.lit(1)).alias("activity_count"))
 
 
-def active_users_approx(base: DataFrame, rsd: float = 0.02) -> DataFrame:
+def active_users_approx(base: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct human users per wiki and overall: ``scope, wiki, approx_users``.
 
     One pass with a rollup: HyperLogLog++ sketches are merged map-side, so the

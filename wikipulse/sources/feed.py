@@ -39,7 +39,7 @@ def read_feed_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFr
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("value").startswith(DATA_PREFIX)).select(
-        "line_id", F.substring(F.col("value"), len(DATA_PREFIX) + 1, 1 << 30).alias("_payload")
+        "line_id", F.substr("value", F.lit(len(DATA_PREFIX) + 1)).alias("_payload")
     )
 
 

@@ -115,7 +115,11 @@ SNAPSHOTS = "_snapshots"
 
 
 def latest_snapshot(spark: SparkSession, store: TableStore, name: str) -> int | None:
-    """The last batch covered by a compacted snapshot of a versioned log, if any (a folder listing)."""
+    """The last batch covered by a complete compacted snapshot of a versioned log, if any.
+
+    Spark marks a folder with ``_SUCCESS`` once all of it is written; one without the mark is still being
+    written, or was given up, and doesn't count.
+    """
     path = store.path(name + SNAPSHOTS)
     if path is None or not path_exists(spark, path):
         return None
@@ -125,7 +129,9 @@ def latest_snapshot(spark: SparkSession, store: TableStore, name: str) -> int |
     covered = [
         int(st.getPath().getName().split("=", 1)[1])
         for st in fs.listStatus(folder)
-        if st.isDirectory() and st.getPath().getName().startswith("upto=")
+        if st.isDirectory()
+        and st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     ]
     return max(covered) if covered else None
 
@@ -147,8 +153,8 @@ def snapshot_versions(spark: SparkSession, store: TableStore, name: str, ddl: st
     """Write ``current(rows)`` of a versioned log as snapshot ``upto=<last version>``; returns that version.
 
     Nothing is removed; the snapshot covers only versions already committed, so
-    it can run beside a live stream.  An existing snapshot version is left as it
-    is (it holds the same rows).  Returns None for an empty or missing log.
+    it can run beside a live stream.  A complete snapshot of that version is left as
+    it is (it holds the same rows), an incomplete one is replaced.  Returns None for an empty or missing log.
     """
     path = store.path(name)
     if path is None or not path_exists(spark, path):
@@ -157,7 +163,9 @@ def snapshot_versions(spark: SparkSession, store: TableStore, name: str, ddl: st
     last = rows.agg(F.max(version)).first()[0]
     if last is None:
         return None
-    current(rows.where(F.col(version) <= last)).write.format(store.fmt).mode("ignore").save(
+    if latest_snapshot(spark, store, name) == last:
+        return int(last)
+    current(rows.where(F.col(version) <= last)).write.format(store.fmt).mode("overwrite").save(
         f"{store.path(name + SNAPSHOTS)}/upto={last}"
     )
     return int(last)
