@@ -81,8 +81,9 @@ def train(samples: DataFrame) -> list[float]:
     pairs = pairs.select("random", "v", F.explode(F.sequence(F.lit(1), F.length("v") - 1)).alias("i"))
     pairs = pairs.select("random", F.expr("substring(v, i, 1)").alias("a"), F.expr("substring(v, i + 1, 1)").alias("b"))
     counts = pairs.groupBy("a", "b").agg(F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o"))
-    letters = samples.sparkSession.range(n).select(F.col("id").alias("at"), F.substring(F.lit(ALPHABET), F.col("id").cast("int") + 1, F.lit(1)).alias("c"))
-    grid = letters.selectExpr("at i", "c a").join(letters.selectExpr("at j", "c b")).join(counts, ["a", "b"], "left").fillna(0)
+    cells = samples.sparkSession.range(n * n).selectExpr(f"id div {n} i", f"id % {n} j")
+    letters = {name: F.substring(F.lit(ALPHABET), F.col(at).cast("int") + 1, F.lit(1)) for name, at in (("a", "i"), ("b", "j"))}
+    grid = cells.withColumns(letters).join(counts, ["a", "b"], "left").fillna(0)
     rows = grid.groupBy("i").agg(F.sum("r").alias("rs"), F.sum("o").alias("os"))
     ratio = F.log((F.col("r") + 1) / (F.col("rs") + n)) - F.log((F.col("o") + 1) / (F.col("os") + n))
     return [x[0] for x in grid.join(rows, "i").orderBy("i", "j").select(ratio).collect()]
