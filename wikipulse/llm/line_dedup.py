@@ -159,7 +159,7 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     signed = saved(rows.mapInArrow(keys, f"row_id long, ids array<long>, sizes array<int>, keys array<long>, doc_id {kind}"), "line-keys")
     place = F.expr(f"cast(at div {len(looked_up)} as int)")
     buckets = signed.select("ids", "sizes", F.posexplode("keys").alias("at", "key"))
-    buckets = buckets.select("key", F.col("ids")[place].alias("id"), F.col("sizes")[place].alias("size"), (F.col("at") % len(looked_up) < stored).alias("stored"))
+    buckets = buckets.select("key", F.col("ids")[place].alias("id"), F.col("sizes")[place].alias("size"), (F.col("at") % len(looked_up) < stored).alias("stored"), F.lit(0).alias("at"))
     groups = similar_groups(buckets, linked, f"t - s <= {edits}")
 
     every = signed.select("row_id", "doc_id", F.posexplode("ids").alias("line", "id"))

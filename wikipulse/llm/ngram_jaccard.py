@@ -21,6 +21,7 @@ from wikipulse.llm.words import grams, mix, words
 
 COMMON_TOKENS = 1 << 19
 COMMON_IN_BATCH = 4
+MARKS = 8
 
 
 def shingle_sets(column, size: int) -> Iterator[np.ndarray]:
@@ -38,6 +39,15 @@ def set_id(found: np.ndarray) -> int:
     return int(mix(folded).view(np.int64)[0])
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """MARKS 64-bit integers: each bit tells whether an odd number of the hashes falls on it.
+
+    Bits that differ between two sets are at most as many as the hashes that only one of them has.
+    """
+    odd = np.bincount((found % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def common_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and document counts of widespread shingles, counted over all documents.
 
@@ -65,35 +75,44 @@ def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``documents`` without its text, plus row_id, n_shingles, set_id, and the rarest-first prefix.
 
     ``set_id`` is equal for equal shingle sets and null for an empty one.  ``stored`` tells how many
-    tokens of ``prefix`` are enough for the smaller document of a pair.
+    tokens of ``prefix`` are enough for the smaller document of a pair.  A task gives the prefix of a set
+    once; it is null in the set's other rows.  ``marks`` are the set's :func:`parities`.
     """
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
 
     def sign(batches):
         tokens, counts = common.value
+        seen: set[int] = set()
         for batch in batches:
-            n, ids, stored, prefixes = [], [], [], []
+            n, ids, stored, prefixes, marks = [], [], [], [], []
             for found in shingle_sets(batch.column(batch.num_columns - 1), size):
                 k = len(found)
                 n.append(k)
+                marks.append(parities(found))
                 ids.append(set_id(found) if k else None)
+                stored.append(k - -(-2 * percent * k // (100 + percent)) + 1 if k else 0)
+                if not k or ids[-1] in seen:
+                    prefixes.append(None)
+                    continue
+                seen.add(ids[-1])
                 rank = np.zeros(k, np.int64)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
                     rank = np.where(tokens[at] == found, counts[at], 0)
                 order = np.argsort(rank, kind="stable")[: k - -(-percent * k // 100) + 1]
-                stored.append(k - -(-2 * percent * k // (100 + percent)) + 1 if k else 0)
                 prefixes.append(found[order].view(np.int64))
-            lengths = np.r_[0, np.cumsum([len(x) for x in prefixes])].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
+            given = [x for x in prefixes if x is not None]
+            ends = np.cumsum([0, *(0 if x is None else len(x) for x in prefixes)]).astype(np.int32)
+            missing = pa.array([x is None for x in prefixes], pa.bool_())
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *given])), mask=missing)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(stored, pa.int32()), lists],
-                [*batch.schema.names[:-1], "n_shingles", "set_id", "stored", "prefix"],
+                [*batch.columns[:-1], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(stored, pa.int32()), lists, pa.array(marks, pa.list_(pa.int64()))],
+                [*batch.schema.names[:-1], "n_shingles", "set_id", "stored", "prefix", "marks"],
             )
 
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text")
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(sign, f"doc_id {kind}, row_id long, n_shingles long, set_id long, stored int, prefix array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, row_id long, n_shingles long, set_id long, stored int, prefix array<long>, marks array<long>")
 
 
 def meet(a: np.ndarray, b: np.ndarray) -> int:
@@ -179,10 +198,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     sets = signed.where("set_id is not null")
     buckets = sets.select(
         F.col("set_id").alias("id"), F.col("n_shingles").alias("size"), "stored", F.posexplode("prefix").alias("at", "key")
-    ).selectExpr("key", "id", "size", "at < stored stored")
+    ).selectExpr("key", "id", "size", "at < stored stored", "at")
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), "text")
 
-    first_rows = sets.groupBy("set_id").agg(F.min("row_id").alias("row_id"))
+    whole_rows = sets.where("prefix is not null")
+    first = F.min_by(F.struct("row_id", "n_shingles", "marks"), "row_id").alias("first")
+    first_rows = saved(whole_rows.groupBy("set_id").agg(first).select("set_id", "first.*"), "sets")
+    apart = " + ".join(f"bit_count(x[{k}] ^ y[{k}])" for k in range(MARKS))
+    alike = f"{100 + percent} * ({apart}) <= {100 - percent} * (s + t)"
 
     def whole(batch):
         return list(shingle_sets(batch.column(1), size))
@@ -194,13 +217,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         return [np.append(n, tokens[i:j]) for n, i, j in zip(sizes, edges[:-1], edges[1:])]
 
     def linked(pairs: DataFrame) -> DataFrame:
-        named = pairs.join(first_rows.selectExpr("set_id a", "row_id r"), "a").join(first_rows.selectExpr("set_id b", "row_id q"), "b")
+        named = pairs.join(first_rows.selectExpr("set_id a", "row_id r", "n_shingles s", "marks x"), "a")
+        named = named.join(first_rows.selectExpr("set_id b", "row_id q", "n_shingles t", "marks y"), "b").where(alike)
         named = saved(named.select("a", "b", "r", "q"), "pairs")
-        prefixes = wanted_rows(sets.select("row_id", "n_shingles", "prefix"), named, prefix)
+        prefixes = wanted_rows(whole_rows.select("row_id", "n_shingles", "prefix"), named, prefix)
         near = saved(compared(named, prefixes, lambda a, b: prefixes_enough(a, b, percent)), "near-pairs")
         return compared(near, wanted_rows(texts, near, whole), lambda a, b: sets_enough(a, b, percent)).select("a", "b")
 
-    groups = similar_groups(buckets, linked, f"100 * s >= {percent} * t")
+    close = f"100 * s >= {percent} * t and {100 + percent} * least(s - i, t - j) >= {percent} * (s + t)"
+    groups = similar_groups(buckets, linked, f"{close} and {alike}", first_rows.selectExpr("set_id id", "marks"))
     placed = sets.select("doc_id", "set_id").join(groups, F.col("set_id") == F.col("id"), "left")
     placed = placed.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
