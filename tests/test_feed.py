@@ -11,6 +11,7 @@ LINES = [
     'data: {"a":1}', "data: 42", 'data: {"a":', "data: ", "data: null", 'data:  {"b":1}  ', 'data: {"n":NaN}',
     'data: {"k":1,"k":2}', 'data: {"t":1} trailing', 'data: {"t":1}}', 'data: {"t":1}]', "data: [1, 2]", "data: 1, 2",
     "data: 'single'", 'data: "text"', "retry: 1000", 'data: {"u":"\\u00e9"}', "data: -Infinity", "data: {}",
+    "data: +INF", 'data: {"n":-INF}', "data: +Infinity", 'data: {"t":"a \\\\" +INF", "n":NaN}', 'data: {"t":"\\"", "n":+INF}', 'data: {"t":"+INF -INF"}',
 ]
 
 

@@ -45,6 +45,18 @@ def test_replayed_payloads_whole_log(spark, data_root):
     assert got
 
 
+def test_equal_payload_ids_of_two_wikis_are_no_repeat(spark):
+    t0 = dt.datetime(2026, 3, 3, 10, 0, 0)
+    # Made-up payloads: two wikis number a change alike; only the second one is sent twice.
+    sent = [("a", "one"), ("b", "one"), ("b", "two")]
+    rows = [
+        (i, 0, t0 + dt.timedelta(seconds=i), 0, "t", None, json.dumps({"id": 7 if uid == "one" else 8, "meta": {"id": f"{wiki}-{uid}"}}).encode())
+        for i, (wiki, uid) in enumerate([*sent, sent[2]])
+    ]
+    out = quality.replayed_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()
+    assert [(r.event_id, r.deliveries, r.delay_seconds) for r in out] == [(8, 2, 1.0)]
+
+
 def test_event_lateness_small(spark):
     t0 = dt.datetime(2026, 3, 3, 10, 0, 0)
     # Made-up payloads: three changes logged 5, 10 and 3600 seconds late, one unreadable time.

@@ -48,11 +48,17 @@ def is_json_object(text) -> Column:
 
 
 def is_json_value(text) -> Column:
-    """True when the whole text is one JSON value of any kind, white space around it allowed."""
+    """True when the whole text is one JSON value of any kind, white space around it allowed.
+
+    Of the literals that aren't numbers, NaN, Infinity and -Infinity pass; Spark's reader also takes ``+INF``,
+    ``-INF`` and ``+Infinity``, so these are looked for outside the text's strings.
+    """
     text = F.col(text) if isinstance(text, str) else text
+    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    odd = (text.contains("+I") | text.contains("-INF")) & (outside.contains("+I") | outside.contains("-INF"))
     as_element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, `{_CORRUPT}` string", _STRICT)
     return F.coalesce(
-        (F.size(as_element) == 1) & as_member.isNotNull() & as_member[_CORRUPT].isNull(),
+        (F.size(as_element) == 1) & as_member.isNotNull() & as_member[_CORRUPT].isNull() & ~odd,
         F.lit(False),
     )

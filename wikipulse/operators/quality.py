@@ -15,14 +15,16 @@ def replayed_payloads(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once under different log positions.
 
     Whole-row copies of one ``(partition, offset)`` are one message; a payload
-    ``id`` seen in two or more distinct messages was re-sent by the producer.
+    whose ``meta.id`` is seen in two or more distinct messages was re-sent by the
+    producer.  The payload's own ``id`` is only unique within a wiki, so equal ones
+    are no repeats by themselves; it is returned as ``event_id``.
     Returns ``event_id, deliveries, first_log_time, last_log_time, delay_seconds``.
     Both steps are aggregates that combine map-side.
     """
-    distinct = read_messages(messages).select(
-        parse_payload(utf8_text("value"))["id"].alias("event_id"), "timestamp"
-    )
-    per_id = distinct.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+    payload = parse_payload(utf8_text("value"))
+    distinct = read_messages(messages).select(payload["id"].alias("event_id"), payload["meta"]["id"].alias("uid"), "timestamp")
+    per_id = distinct.where("event_id is not null and uid is not null").groupBy("uid").agg(
+        F.min("event_id").alias("event_id"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("timestamp").alias("first_log_time"),
         F.max("timestamp").alias("last_log_time"),

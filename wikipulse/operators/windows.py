@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikipulse.functions.text import nfc
+
 
 def _windowed(base: DataFrame, page_key: Sequence[str], width: str):
     return base.groupBy(*page_key, F.window("event_time", width).alias("w"))
@@ -84,25 +86,16 @@ HAVING COUNT(DISTINCT "user") > 3 AND COUNT(*) > 8
 """
 
 
-def _title_forms(base: DataFrame) -> DataFrame:
-    """``title, _nfc``: each distinct non-null title and its NFC form (one UDF call per title)."""
-    from wikipulse.functions.text import nfc
-
-    titles = base.where(F.col("title").isNotNull()).select("title").distinct()
-    return titles.select("title", nfc(F.col("title")).alias("_nfc"))
-
-
 def trending_pages_normalized(base: DataFrame, window: str = "10 minutes", threshold: int = 5) -> DataFrame:
     """Trending pages with titles compared in NFC form: ``title, window_start, edit_count``.
 
     Events are first counted per raw title and window (a map-side combined
-    aggregate), and only those counts meet the title mapping, so a hot title
-    reaches the join as one row per window.  Counts of spellings of one page are
-    then added up before the threshold applies.
+    aggregate), and only the titles of those counts are normalised.  Counts of
+    spellings of one page are then added up before the threshold applies.
     """
     raw = _windowed(base, ("title",), window).agg(F.count(F.lit(1)).alias("n"))
-    mapped = raw.join(_title_forms(base), on="title", how="left")
-    merged = mapped.groupBy(F.col("_nfc").alias("title"), "w").agg(F.sum("n").cast("bigint").alias("edit_count"))
+    mapped = raw.select(nfc(F.col("title")).alias("title"), "w", "n")
+    merged = mapped.groupBy("title", "w").agg(F.sum("n").cast("bigint").alias("edit_count"))
     return merged.where(F.col("edit_count") > threshold).select(
         "title", F.col("w.start").alias("window_start"), "edit_count"
     )
@@ -121,8 +114,8 @@ def edit_wars_normalized(
     per_user = base.groupBy("title", F.window("event_time", window).alias("w"), "user").agg(
         F.count(F.lit(1)).alias("n")
     )
-    mapped = per_user.join(_title_forms(base), on="title", how="left")
-    merged = mapped.groupBy(F.col("_nfc").alias("title"), "w", "user").agg(F.sum("n").alias("n"))
+    mapped = per_user.select(nfc(F.col("title")).alias("title"), "w", "user", "n")
+    merged = mapped.groupBy("title", "w", "user").agg(F.sum("n").alias("n"))
     wars = merged.groupBy("title", "w").agg(
         F.count("user").alias("unique_users"), F.sum("n").cast("bigint").alias("total_edits")
     )
