@@ -127,3 +127,18 @@ def test_utf8_repair_matches_python_on_whole_logs(spark, data_root):
         got = sorted((r.raw_json or "") for r in rows)
         want = sorted((bytes(v.value).decode("utf-8", "replace") if v.value is not None else "") for v in values)
         assert got == want, scale
+
+
+def test_single_quoted_payloads_are_malformed_not_parsed(spark):
+    # Payloads made up for the test.
+    values = [
+        """{'type':'edit'}""", """{"type":'edit'}""", """{"type":"it's"}""", """{"type":"a\\"'b"} that's all""", """{"type":"a"}""",
+    ]
+    log = messages(spark, values)
+    parsed = changes.flatten_changes(changes.parse_changes(changes.decode_messages(log)))
+    kinds = {r["id"]: r["type"] for r in parsed.select("id", "type").collect()}
+    assert [kinds[k] for k in sorted(kinds)] == ([None, None, "it's", "a\"'b", "a"] if len(kinds) > 1 else None)
+    assert {r["raw_json"] for r in changes.malformed_messages(log).collect()} == set(values[:2])
+    # The parse is still pruned to the one field that is read.
+    plan = parsed.select("type")._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(type,StringType,true)" in plan and "log_action" not in plan

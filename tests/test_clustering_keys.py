@@ -202,3 +202,9 @@ def test_two_means_large_magnitudes(spark):
     feats = spark.createDataFrame([(f"u{i}", v) for i, v in enumerate(values)], "user string, avg_diff double")
     centres = clustering.fit_centres(feats, k=2)
     assert [round(c - base, 3) for c in centres] == [2.0, 11.0]
+
+
+def test_unconverged_centres_are_an_error(spark):
+    features = spark.createDataFrame([(str(i), float(i * i)) for i in range(50)], "user string, avg_diff double")
+    with pytest.raises(RuntimeError, match="still move"):
+        clustering.fit_centres(features, k=5, max_rounds=0)

@@ -31,9 +31,9 @@ def test_single_file_becomes_a_streamable_glob(spark, data_root):
     assert path_exists(spark, path) and not path_exists(spark, f"{folder}/missing")
 
 
-def test_under_split_log_is_spread(spark, data_root):
+def test_log_is_dealt_over_partitions_on_request(spark, data_root):
     path = f"{data_root}/sf0.001/messages.parquet"
     plain = read_message_log(spark, path)
-    spread = read_message_log(spark, path, min_partitions=4)
-    assert spread.rdd.getNumPartitions() >= 4
+    spread = read_message_log(spark, path, partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
     assert spread.count() == plain.count()

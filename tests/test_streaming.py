@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch counterparts, across several micro-batches, restarts and replays."""
 
+import json
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -86,7 +88,7 @@ def test_live_suspicious_and_reverts_equal_batch(spark, landed, scratch):
     root, log = landed
     edit_rows = changes.edit_events(changes.changes_from_messages(log))
     flagged = live.live_suspicious_edits(changes.changes_from_messages(stream(spark, root)))
-    live.start_append(flagged, f"{scratch}/sus", f"{scratch}/sus-ckpt", trigger=DRAIN).awaitTermination()
+    live.write_stream(flagged, TableStore(scratch), "sus", f"{scratch}/sus-ckpt", trigger=DRAIN).awaitTermination()
     assert bag(spark.read.parquet(f"{scratch}/sus").collect()) == bag(edits.suspicious_edits(edit_rows).collect())
 
     store = TableStore(f"{scratch}/rev")
@@ -139,19 +141,63 @@ def test_live_reverts_with_out_of_order_batches(spark, data_root, scratch):
     assert bag(read_live_reverts(spark, store).collect()) == want
 
 
-def test_preview_prints_every_batch(spark, landed):
+def test_preview_prints_every_row_of_every_batch(spark, landed, capsys):
     from wikipulse.streaming.preview import start_preview
 
     root, log = landed
-    q = start_preview(stream(spark, root), num_rows=2, trigger=DRAIN)
-    q.awaitTermination()
-    assert sum(p["numInputRows"] for p in q.recentProgress) == log.count()
+    batches = {}
+    start_preview(stream(spark, root), trigger=DRAIN, printed=batches.__setitem__).awaitTermination()
+    assert len(batches) >= 3 and sum(batches.values()) == log.count()
+    lines = [json.loads(x) for x in capsys.readouterr().out.splitlines() if x.startswith("{")]
+    want = changes.changes_from_messages(log).select("id", "raw_json").collect()
+    assert Counter((x["id"], x["raw_json"]) for x in lines) == Counter(map(tuple, want))
+
+
+def test_second_checkpoint_on_one_store(spark, landed, scratch):
+    root, log = landed
+    ddl = "wiki string, event_count bigint"
+    store = TableStore(scratch)
+    # The first run has more batches than the second, whose counts must still win.
+    for name, files, size in (("a", f"{root}/*", 1), ("b", f"{root}/*", 100)):
+        source = read_message_stream(spark, files, max_files_per_trigger=size)
+        counts = live.live_wiki_counts(changes.changes_from_messages(source))
+        if name == "b":
+            counts = counts.withColumn("event_count", F.col("event_count") * 2)
+        live.start_upserts(counts, store, "t", f"{scratch}/{name}", trigger=DRAIN).awaitTermination()
+    want = activity.wiki_counts(changes.base_events(changes.changes_from_messages(log)))
+    want = want.withColumn("event_count", F.col("event_count") * 2)
+    assert bag(live.read_upserts(spark, store, "t", ["wiki"], ddl).collect()) == bag(want.collect())
+
+    for i in range(3):
+        start_live_reverts(stream(spark, f"{root}/p{i}"), store, f"{scratch}/rev{i}", trigger=DRAIN).awaitTermination()
+    edit_rows = changes.edit_events(changes.changes_from_messages(log))
+    assert bag(read_live_reverts(spark, store).collect()) == bag(edits.reverts(edit_rows).collect())
+
+
+class Connector(TableStore):
+    """A stand-in for a database connector: tables found by options, which take nothing but plain appends."""
+
+    def write(self, df, name, mode="append", partition_by=None, options=None):
+        assert mode == "append" and not partition_by and not options
+        df.write.mode("append").parquet(f"{self._opts(name)['place']}/{self._opts(name)['table']}")
+
+    def read(self, spark, name):
+        return spark.read.parquet(f"{self._opts(name)['place']}/{self._opts(name)['table']}")
+
+
+def test_ingest_appends_to_a_connector_store(spark, landed, scratch):
+    root, log = landed
+    store = Connector(None, fmt="database", options={"place": scratch})
+    start_ingest(stream(spark, root), store, f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
+    ch = changes.changes_from_messages(log)
+    for route, fn in changes.ROUTES.items():
+        assert bag(read_event_table(spark, store, route).collect()) == bag(fn(ch).collect()), route
 
 
 def test_watermarked_trending_emits_closed_windows(spark, landed, scratch):
     root, log = landed
     out = live.live_trending_watermarked(changes.changes_from_messages(stream(spark, root)), delay="15 minutes")
-    live.start_append(out, f"{scratch}/tw", f"{scratch}/tw-ckpt", trigger=DRAIN).awaitTermination()
+    live.write_stream(out, TableStore(scratch), "tw", f"{scratch}/tw-ckpt", trigger=DRAIN).awaitTermination()
     got = bag(spark.read.parquet(f"{scratch}/tw").collect())
     # Portions arrive in log-time order, so nothing is late; a window is emitted once
     # the watermark (newest time seen minus the delay) has passed its end.

@@ -26,6 +26,11 @@ def utf8_text(col) -> Column:
     return F.make_valid_utf8(F.col(col).cast("string") if isinstance(col, str) else col.cast("string"))
 
 
+def _outside_strings(text: Column) -> Column:
+    """What is left of a JSON text without its double-quoted strings."""
+    return F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+
+
 def parse_payload(text) -> Column:
     """Parse a change payload against the fixed schema, never failing a row.
 
@@ -33,11 +38,13 @@ def parse_payload(text) -> Column:
     on its own while its siblings survive; a repeated key keeps its last value;
     text after a complete object is ignored.  A broken, empty or non-object text
     gives null in every field (an empty or blank text gives a null struct, whose
-    fields read as null too).  The expression is a bare ``from_json`` so that Catalyst can prune the parse
-    to the fields a query actually reads.
+    fields read as null too), and so does an object with single-quoted strings, which isn't JSON.
+    ``from_json`` has no options, as Catalyst only then prunes the parse to the fields a query
+    reads; so quotes are checked beforehand, thoroughly only where one stands outside a string.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, PAYLOAD_SCHEMA)
+    quoted = text.contains("'") & _outside_strings(text).contains("'")
+    return F.from_json(F.when(~quoted | is_json_object(text), text), PAYLOAD_SCHEMA)
 
 
 def is_json_object(text) -> Column:
@@ -54,7 +61,7 @@ def is_json_value(text) -> Column:
     ``-INF`` and ``+Infinity``, so these are looked for outside the text's strings.
     """
     text = F.col(text) if isinstance(text, str) else text
-    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    outside = _outside_strings(text)
     odd = (text.contains("+I") | text.contains("-INF")) & (outside.contains("+I") | outside.contains("-INF"))
     as_element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, `{_CORRUPT}` string", _STRICT)

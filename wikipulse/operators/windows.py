@@ -9,6 +9,7 @@ Every event type counts, bots and repeated rows included.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +42,16 @@ def edit_wars(
     """Page windows with more than ``user_threshold`` distinct users and ``edit_threshold`` events.
 
     ``unique_users`` counts distinct non-null users exactly; a null user still
-    counts as an event.  With ``approx_rsd`` the distinct count is a
-    HyperLogLog++ estimate, which saves the second shuffle of the exact count.
+    counts as an event.  With ``approx_rsd`` the distinct count is an estimate with at
+    most that relative deviation, from a sketch that lists its users while they are few:
+    it saves the exact count's second shuffle, and small windows stay small and exact.
     """
     if approx_rsd is None:
         users = F.count_distinct("user")
     else:
-        users = F.approx_count_distinct("user", approx_rsd)
+        # The sketch leaves out empty strings, which are names here, so none is.
+        sketch = F.hll_sketch_agg(F.concat(F.lit("u"), "user"), ceil(2 * log2(1.04 / approx_rsd)))
+        users = F.hll_sketch_estimate(sketch)
     agg = _windowed(base, page_key, window).agg(
         users.cast("bigint").alias("unique_users"), F.count(F.lit(1)).alias("total_edits")
     )

@@ -35,9 +35,14 @@ def _edits(spark, folder):
     return table(spark, folder, "events_edit")
 
 
+#: Session setting: how many tasks to deal the message log over before parsing; unset, its own splits are kept.
+LOG_PARTITIONS = "spark.wikipulse.log.partitions"
+
+
 def _messages(spark, folder):
+    partitions = spark.conf.get(LOG_PARTITIONS, None)
     return read_message_log(
-        spark, f"{folder.rstrip('/')}/messages.parquet", min_partitions=spark.sparkContext.defaultParallelism
+        spark, f"{folder.rstrip('/')}/messages.parquet", partitions=int(partitions) if partitions else None
     )
 
 
@@ -205,20 +210,14 @@ def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_edits_into_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert edits routed from the message log into a copy of the stored edit table.
+    """Upsert edits routed from the message log into the stored edit table, as a new version of it.
 
-    The stored table is first copied into the job's own store (the input folder
-    is never written), then the merged table replaces it there.
+    The merged table is written once, into a fresh store; the old table is only read, so it
+    stays whole if the job fails, and a rerun gives the same rows.
     """
     store = TableStore(new_work_dir(spark, "edit-store"))
-    store.write(_edits(spark, folder), "events_edit", mode="overwrite")
     incoming = changes.edit_events(changes.changes_from_messages(_messages(spark, folder)))
-    merged = keys.merge_by_key(store.read(spark, "events_edit"), incoming, EDIT_KEY, "event_time")
-    # Spark cannot overwrite a table it is reading, so the merged result is first
-    # written in full beside the old table, then replaces it; if the replacement
-    # fails, the complete result is still in events_edit_next.
-    store.write(merged, "events_edit_next", mode="overwrite")
-    store.write(store.read(spark, "events_edit_next"), "events_edit", mode="overwrite")
+    store.write(keys.merge_by_key(_edits(spark, folder), incoming, EDIT_KEY, "event_time"), "events_edit", mode="error")
     return store.read(spark, "events_edit")
 
 

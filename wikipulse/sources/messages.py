@@ -22,27 +22,20 @@ def read_message_log(
     path: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
-    min_partitions: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Batch read of every delivered message row, repeats included.
 
     Parsing JSON dominates the cost of reading a log, and it runs one task per
-    input split.  Like the Kafka source's ``minPartitions``, ``min_partitions``
-    spreads the rows round-robin when the source yields fewer splits (a log
-    exported as a few large files); a log already split finer is left as it is.
+    input split.  For a log exported as a few large files, ``partitions`` deals
+    the rows round-robin over that many tasks first, which shuffles every payload;
+    without it the source's splits are kept.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt != "kafka":
         reader = reader.schema(MESSAGE_SCHEMA)
     log = reader.load(path) if path else reader.load()
-    return spread(log, min_partitions)
-
-
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when it has fewer splits; else unchanged."""
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    return log.repartition(partitions) if partitions else log
 
 
 def read_message_stream(

@@ -1,7 +1,7 @@
 """Publishing change events as an unkeyed log of UTF-8 JSON messages.
 
-With ``fmt="kafka"`` rows go to a topic (``value`` binary, ``key`` null, extra
-columns as headers); with a file format they go to a folder with the same
+With ``fmt="kafka"`` rows go to a topic (``value`` binary, ``key`` null; of other
+columns Kafka's writer takes only ``headers`` and ``partition``); with a file format they go to a folder with the same
 ``key``/``value`` columns, which a message-log reader can replay.
 """
 

@@ -2,8 +2,8 @@
 
 Aggregations run in ``update`` mode: after each micro-batch only the keys whose
 value changed are emitted, and a ``foreachBatch`` sink appends them to an
-upsert log partitioned by batch number (a replayed batch overwrites its own
-partition).  The current table is the latest row per key across batches, a
+upsert log partitioned by version, a number made of the run and the batch (a
+replayed batch overwrites its own partition).  The current table is the latest row per key across batches, a
 ``max_by`` aggregate that combines map-side.  No watermark is set, so no late
 row is ever dropped; state grows with the number of keys (wikis, users, page
 windows), not with the number of events.
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wikipulse.operators import activity, changes, edits, windows
 from wikipulse.operators.keys import latest_by_key
 from wikipulse.sources.tables import TableStore, path_exists
+from wikipulse.streaming.ingest import run_id
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 UPSERT_BATCH = "upsert_batch"
@@ -87,6 +88,26 @@ def live_trending_watermarked(
     return windows.trending_pages(base, window=window, threshold=threshold)
 
 
+RUNS = "_runs"
+RUN_VERSIONS = 1 << 40
+
+
+def first_version(spark: SparkSession, store: TableStore, name: str, checkpoint: str) -> int:
+    """The version that a checkpoint's batch 0 has in a versioned log.
+
+    Batch numbers restart with every new checkpoint.  So runs are numbered in the order in which they
+    first start on the log, and kept in a table beside it: a later run's versions are higher than all
+    of an earlier one's, and a resumed run goes on with its own.  Runs on one log must start one after the other.
+    """
+    path, run = store.path(name + RUNS), run_id(checkpoint)
+    ddl = "run string, number bigint"
+    known = {r["run"]: r["number"] for r in spark.read.schema(ddl).parquet(path).collect()} if path_exists(spark, path) else {}
+    if run not in known:
+        known[run] = max(known.values(), default=-1) + 1
+        spark.createDataFrame([(run, known[run])], ddl).coalesce(1).write.mode("append").parquet(path)
+    return known[run] * RUN_VERSIONS
+
+
 def start_upserts(
     aggregate: DataFrame,
     store: TableStore,
@@ -95,10 +116,11 @@ def start_upserts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run an aggregation in update mode, appending each batch's changed rows to an upsert log."""
+    first = first_version(aggregate.sparkSession, store, name, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write(
-            batch.withColumn(UPSERT_BATCH, F.lit(batch_id).cast("bigint")),
+            batch.withColumn(UPSERT_BATCH, F.lit(first + batch_id).cast("bigint")),
             name,
             mode="overwrite",
             partition_by=[UPSERT_BATCH],
@@ -203,18 +225,6 @@ def write_stream(
     return writer.start()
 
 
-def start_append(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, fmt: str = "parquet"
-) -> StreamingQuery:
-    """Append a stream to a file table; the file sink's own log makes it exactly-once."""
-    writer = stream.writeStream.format(fmt).outputMode("append").option("path", path).option(
-        "checkpointLocation", checkpoint
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
 def live_suspicious_edits(changes_stream: DataFrame, threshold: int = 5000) -> DataFrame:
     """Stateless: flag edits changing a page by more than ``threshold`` bytes as they arrive."""
     return edits.suspicious_edits(changes.edit_events(changes_stream), threshold)

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wikipulse.operators.changes import changes_from_messages
 
 
-def start_preview(messages: DataFrame, num_rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
-    """Print the parsed schema once, then each micro-batch's changes with values untruncated.
+def start_preview(
+    messages: DataFrame, trigger: dict | None = None, printed: Callable[[int, int], None] | None = None
+) -> StreamingQuery:
+    """Print the parsed schema once, then every change of each micro-batch as a line of JSON, untruncated.
 
-    Only ``num_rows`` rows per batch reach the driver's console.
+    Rows come to the console one partition at a time.  ``printed`` is called after each
+    batch with its number and how many rows it had.
     """
     parsed = changes_from_messages(messages)
     parsed.printSchema()
-    writer = parsed.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        rows = 0
+        for line in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line[0])
+            rows += 1
+        if printed:
+            printed(batch_id, rows)
+
+    writer = parsed.writeStream.foreachBatch(show)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -36,7 +36,7 @@ from wikipulse.operators.ordering import apply_carry, chunk_keys, chunk_last, fu
 from wikipulse.schemas import EDIT_COLUMNS, TABLE_DDL
 from wikipulse.sources.tables import TableStore, path_exists
 from wikipulse.streaming.ingest import utc_date
-from wikipulse.streaming.live import read_versions, snapshot_versions
+from wikipulse.streaming.live import first_version, read_versions, snapshot_versions
 
 HISTORY = "live_edit_history"
 SUMMARY = "live_chunk_summary"
@@ -173,8 +173,9 @@ def start_live_reverts(
     if 86400 % chunk_seconds:
         raise ValueError("chunk_seconds must divide 86400")
     spark = messages.sparkSession
+    first = first_version(spark, store, HISTORY, checkpoint)
     writer = messages.writeStream.foreachBatch(
-        lambda df, bid: update_reverts(df, bid, spark, store, chunk_seconds, tolerance)
+        lambda df, bid: update_reverts(df, first + bid, spark, store, chunk_seconds, tolerance)
     ).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
