@@ -1,8 +1,8 @@
 """Near-duplicate embeddings found by counting collisions on one-dimensional projections.
 
 Similar vectors lie close together on every line that they are projected on.  A few coarse projections deal vectors
-out to cells.  In a cell, vectors are sorted by a projection, each looks at the window around itself, and pairs that also
-lie in each other's windows on enough other projections are verified by their cosine.
+out to cells.  In a cell, each vector looks at the windows around itself on all projections, and pairs that lie in each
+other's windows on enough of them, whichever these are, are verified by their cosine.
 """
 
 from __future__ import annotations
@@ -61,18 +61,14 @@ def links_in_block(table: pa.Table, cosine: float) -> pa.Table:
     vectors = unit(table["vector"])
     gap = sqrt((2 - 2 * cosine) / vectors.shape[1])
     places = vectors @ directions(vectors.shape[1], LINES, 3)
-    order = np.argsort(places[:, 0], kind="stable")
-    table, vectors, places = table.take(pa.array(order)), vectors[order], places[order]
     window, needed = 2 * gap, least_collisions(LINES, erf(2 / sqrt(2)), RECALL)
     ids, copies, side = (table[c].to_numpy() for c in ("id", "copies", "block"))
     number, home = int(table["number"][0].as_py()), cells(vectors, gap)
     first, second = int(table["i"][0].as_py()), int(table["j"][0].as_py())
-    ends = np.searchsorted(places[:, 0], places[:, 0] + window, "right")
     left, right = [], []
     for start in range(0, len(ids), 256):
         stop = min(start + 256, len(ids))
-        reach = int(ends[stop - 1])
-        q, x = places[start:stop], places[start:reach]
+        q, x = places[start:stop], places[start:]
         hits = np.zeros((len(q), len(x)), np.int8)
         for line in range(LINES):
             hits += np.abs(q[:, line, None] - x[None, :, line]) <= window
