@@ -96,12 +96,12 @@ def within(a: str, b: str, limit: int) -> bool:
 
 
 def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
-    """(row_id, removed, own) of every document: how the lines that repeat earlier ones are to be found again.
+    """(row_id, removed) of every document: how the lines that repeat earlier ones are to be found again.
 
     Lines of ``least`` code points or more take part, shorter ones stay.  Lines within ``edits`` edits of each
     other are linked, and of all lines that links join, only the first stays: that of the smallest doc_id, nulls
-    first, and there the first line.  ``removed`` has the numbers of the others among a text's long lines; ``own``
-    counts the long lines that stay.  Repeated rows (equal doc_id and text) count as one document.
+    first, and there the first line.  ``removed`` has the numbers of the others among a text's long lines.
+    Repeated rows (equal doc_id and text) count as one document.
     """
     looked_up = windows(edits)
     stored = edits + 1
@@ -166,8 +166,8 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     named = saved(every.join(groups, "id", "left").select("row_id", F.coalesce("component", "id").alias("group"), F.struct("doc_id", "row_id", "line").alias("at")), "line-groups")
     ends = named.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last").drop("last")
     removed = named.join(ends, "group").where("at <> first").groupBy("row_id").agg(F.collect_set("at.line").alias("removed"))
-    long = signed.select("row_id", F.size("ids").alias("n")).distinct()
-    return long.join(removed, "row_id", "left").select("row_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), F.expr("n - greatest(size(removed), 0)").alias("own"))
+    long = signed.select("row_id").distinct()
+    return long.join(removed, "row_id", "left").select("row_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
 def without_repeats(text: str | None, removed: list[int], least: int) -> str | None:
@@ -185,19 +185,20 @@ def without_repeats(text: str | None, removed: list[int], least: int) -> str | N
 def deduplicate_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
     """``documents`` without lines that repeat earlier ones, and n_removed, the number of lines taken out of each.
 
-    See :func:`repeated_lines` for which lines go.  A document that had long lines and keeps none of them holds
-    nothing of its own and goes as a whole; one that never had any stays as it is, also if it is empty or null.
+    See :func:`repeated_lines` for which lines go.  A document that loses lines and is left with nothing but white
+    space goes as a whole; one that never held more stays as it is, also if it is empty or null.
     """
     documents = documents.drop("n_removed")
-    found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"), F.col("own").alias("_own"))
-    joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row")).where("_own > 0 or size(_removed) = 0")
+    found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"))
+    joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row"))
     names, at = documents.columns, documents.columns.index("text")
 
     def clean(batches):
         for batch in batches:
             columns, removed = list(batch.columns), batch.column(len(names)).to_pylist()
             columns[at] = pa.array([without_repeats(x, r, least) for x, r in zip(columns[at].to_pylist(), removed)], pa.string())
-            yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(list(map(len, removed)), pa.int32())], [*names, "n_removed"])
+            left = pa.array([not r or bool(x.strip()) for x, r in zip(columns[at].to_pylist(), removed)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(list(map(len, removed)), pa.int32())], [*names, "n_removed"]).filter(left)
 
     schema = StructType([*documents.schema, StructField("n_removed", IntegerType())])
     return joined.select(*(documents[c] for c in names), "_removed").mapInArrow(clean, schema)
