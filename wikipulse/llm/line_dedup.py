@@ -1,8 +1,9 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Each line is cut into one segment more than edits are allowed, so a line within that distance holds at least
-one segment of it unchanged, near its old place.  Segments are looked up by length, number and hash, and lines that
-meet are verified with bit-parallel edit distances inside the band that few edits can reach.
+Short lines repeat an earlier one only if they equal it.  Each longer line is cut into one segment more than edits are
+allowed, so a line within that distance holds at least one segment of it unchanged, near its old place.  Segments are
+looked up by length, number and hash, and lines that meet are verified with bit-parallel edit distances inside the band
+that few edits can reach.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wikipulse.llm.storage import may_hold, row_filter, saved
 from wikipulse.llm.words import MULTIPLIER, blocks, mix, powers, utf8
 
 NEWLINE = np.arange(256) == 10
+BLANKS = " \t\v\f\r"
 
 
 def windows(edits: int) -> list[tuple[int, int, int]]:
@@ -36,8 +38,8 @@ def windows(edits: int) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[0] > 0 or x[2] != 0, x))
 
 
-def lines(column, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, start, end, sums, codes) of the lines of ``least`` code points or more, block by block of whole lines."""
+def lines(column) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, start, end, sums, codes) of the lines that hold more than white space, block by block of whole lines."""
     data, bounds = utf8(column)
     for a, b in blocks(data, int(bounds[0]), int(bounds[-1]), bounds, NEWLINE):
         block = data[a:b]
@@ -55,8 +57,9 @@ def lines(column, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         up, _ = powers(len(codes) + 1)
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * MULTIPLIER * up[:-1], out=sums[1:])
-        long = end - start >= least
-        yield row[long], start[long], end[long], sums, codes
+        filled = np.r_[0, np.cumsum(~np.isin(codes, [10, *map(ord, BLANKS)]))]
+        worded = filled[end] > filled[start]
+        yield row[worded], start[worded], end[worded], sums, codes
 
 
 def span_codes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -96,20 +99,25 @@ def within(a: str, b: str, limit: int) -> bool:
 
 
 def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
-    """(row_id, removed) of every document: how the lines that repeat earlier ones are to be found again.
+    """(row_id, removed, own) of every document: how the lines that repeat earlier ones are to be found again.
 
-    Lines of ``least`` code points or more take part, shorter ones stay.  Lines within ``edits`` edits of each
-    other are linked, and of all lines that links join, only the first stays: that of the smallest doc_id, nulls
-    first, and there the first line.  ``removed`` has the numbers of the others among a text's long lines.
-    Repeated rows (equal doc_id and text) count as one document.
+    A line goes if it equals an earlier one or, from ``least`` code points on, if links within ``edits`` edits join it
+    with an earlier one.  Lines are ordered by doc_id, nulls first, and their place in the text; those of nothing
+    but white space take no part.  ``removed`` has the numbers of the lines that go among a text's other lines; ``own``
+    counts those that stay.  Repeated rows (equal doc_id and text) count as one document.
     """
     looked_up = windows(edits)
     stored = edits + 1
 
     def keys(batches):
         for batch in batches:
+            every, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             rows, ids, sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(looked_up)), np.int64)]
-            for row, start, end, sums, _ in lines(batch.column(1), least):
+            for row, start, end, sums, _ in lines(batch.column(1)):
+                every.append(row)
+                codes.append(span_codes(sums, start, end).view(np.int64))
+                long = end - start >= least
+                row, start, end = row[long], start[long], end[long]
                 size = end - start
                 columns = []
                 for extra, i, shift in looked_up:
@@ -117,20 +125,22 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
                     a, b = start + short * i // stored + shift, start + short * (i + 1) // stored + shift
                     columns.append(mix(span_codes(sums, a, b) ^ mix((short * 64 + i).astype(np.uint64))).view(np.int64))
                 rows.append(row)
-                ids.append(span_codes(sums, start, end).view(np.int64))
+                ids.append(codes[-1][long])
                 sizes.append(size)
                 found.append(np.stack(columns, 1))
-            row, code, size, found = map(np.concatenate, (rows, ids, sizes, found))
-            edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            lists = [pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(v)) for e, v in ((edges, code), (edges, size.astype(np.int32)), (edges * len(looked_up), found.reshape(-1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists, batch.column(2)], ["row_id", "ids", "sizes", "keys", "doc_id"])
+            every, codes, row, code, size, found = map(np.concatenate, (every, codes, rows, ids, sizes, found))
+            borders, edges = (np.searchsorted(x, np.arange(batch.num_rows + 1)) for x in (every, row))
+            lists = [pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(v)) for e, v in ((borders, codes), (edges, code), (edges, size.astype(np.int32)), (edges * len(looked_up), found.reshape(-1)))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists, batch.column(2)], ["row_id", "lines", "ids", "sizes", "keys", "doc_id"])
 
     def texts(bitmap):
         def pick(batches):
             seen: set[int] = set()
             for batch in batches:
                 ids, found = [], []
-                for _, start, end, sums, codes in lines(batch.column(0), least):
+                for _, start, end, sums, codes in lines(batch.column(0)):
+                    long = end - start >= least
+                    start, end = start[long], end[long]
                     own = span_codes(sums, start, end).view(np.int64)
                     for k in np.flatnonzero(may_hold(bitmap.value, own)):
                         if own[k] not in seen:
@@ -156,29 +166,31 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
 
     rows = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), "text", "doc_id")
     kind = dict(rows.dtypes)["doc_id"]
-    signed = saved(rows.mapInArrow(keys, f"row_id long, ids array<long>, sizes array<int>, keys array<long>, doc_id {kind}"), "line-keys")
+    signed = saved(rows.mapInArrow(keys, f"row_id long, lines array<long>, ids array<long>, sizes array<int>, keys array<long>, doc_id {kind}"), "line-keys")
     place = F.expr(f"cast(at div {len(looked_up)} as int)")
     buckets = signed.select("ids", "sizes", F.posexplode("keys").alias("at", "key"))
     buckets = buckets.select("key", F.col("ids")[place].alias("id"), F.col("sizes")[place].alias("size"), (F.col("at") % len(looked_up) < stored).alias("stored"), F.lit(0).alias("at"))
-    groups = similar_groups(buckets, linked, f"t - s <= {edits}")
+    groups = saved(similar_groups(buckets, linked, f"t - s <= {edits}"), "line-groups")
 
-    every = signed.select("row_id", "doc_id", F.posexplode("ids").alias("line", "id"))
-    named = saved(every.join(groups, "id", "left").select("row_id", F.coalesce("component", "id").alias("group"), F.struct("doc_id", "row_id", "line").alias("at")), "line-groups")
-    ends = named.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last").drop("last")
-    removed = named.join(ends, "group").where("at <> first").groupBy("row_id").agg(F.collect_set("at.line").alias("removed"))
-    long = signed.select("row_id").distinct()
-    return long.join(removed, "row_id", "left").select("row_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+    every = signed.select("row_id", "doc_id", F.posexplode("lines").alias("line", "id")).select("id", F.struct("doc_id", "row_id", "line").alias("at"))
+    ends = saved(every.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last")).join(groups, "id", "left").where("first <> last or component is not null"), "line-ends")
+    least_places = ends.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
+    ends = ends.join(least_places, "component", "left").select("id", "first", F.expr("coalesce(first <> least, false)").alias("near"))
+    removed = every.join(ends, "id").where("near or at <> first").groupBy("at.row_id").agg(F.collect_set("at.line").alias("removed"))
+    count = signed.select("row_id", F.size("lines").alias("n")).distinct()
+    return count.join(removed, "row_id", "left").select("row_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), F.expr("n - greatest(size(removed), 0)").alias("own"))
 
 
-def without_repeats(text: str | None, removed: list[int], least: int) -> str | None:
-    """A text without the long lines of the given numbers."""
+def without_repeats(text: str | None, removed: list[int]) -> str | None:
+    """A text without the lines of the given numbers, which count those that hold more than white space."""
     if not removed:
         return text
-    gone, kept, long = set(removed), [], 0
+    gone, kept, number = set(removed), [], 0
     for line in text.split("\n"):
-        if len(line) < least or long not in gone:
+        worded = bool(line.strip(BLANKS))
+        if not worded or number not in gone:
             kept.append(line)
-        long += len(line) >= least
+        number += worded
     return "\n".join(kept)
 
 
@@ -189,16 +201,15 @@ def deduplicate_lines(documents: DataFrame, edits: int = 2, least: int = 40) ->
     space goes as a whole; one that never held more stays as it is, also if it is empty or null.
     """
     documents = documents.drop("n_removed")
-    found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"))
-    joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row"))
+    found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"), F.col("own").alias("_own"))
+    joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row")).where("_own > 0 or size(_removed) = 0")
     names, at = documents.columns, documents.columns.index("text")
 
     def clean(batches):
         for batch in batches:
             columns, removed = list(batch.columns), batch.column(len(names)).to_pylist()
-            columns[at] = pa.array([without_repeats(x, r, least) for x, r in zip(columns[at].to_pylist(), removed)], pa.string())
-            left = pa.array([not r or bool(x.strip()) for x, r in zip(columns[at].to_pylist(), removed)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(list(map(len, removed)), pa.int32())], [*names, "n_removed"]).filter(left)
+            columns[at] = pa.array([without_repeats(x, r) for x, r in zip(columns[at].to_pylist(), removed)], pa.string())
+            yield pa.RecordBatch.from_arrays([*columns[:-1], pa.array(list(map(len, removed)), pa.int32())], [*names, "n_removed"])
 
     schema = StructType([*documents.schema, StructField("n_removed", IntegerType())])
     return joined.select(*(documents[c] for c in names), "_removed").mapInArrow(clean, schema)
