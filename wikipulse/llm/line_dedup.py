@@ -3,16 +3,17 @@
 Short lines repeat an earlier one only if they equal it.  Each longer line is cut into one segment more than edits are
 allowed, so a line within that distance holds at least one segment of it unchanged, near its old place.  Segments are
 looked up by length, number and hash, and lines that meet are verified with bit-parallel edit distances inside the band
-that few edits can reach.
+that few edits can reach.  Linked lines form groups; in each, lines are then compared in their order with those that stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -22,6 +23,8 @@ from wikipulse.llm.words import MULTIPLIER, blocks, mix, powers, utf8
 
 NEWLINE = np.arange(256) == 10
 BLANKS = " \t\v\f\r"
+FIRST_LINES = 1000
+BLOCK_LINES = 4096
 
 
 def windows(edits: int) -> list[tuple[int, int, int]]:
@@ -98,11 +101,61 @@ def within(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
+def close_to_any(line: str, others: list[str], edits: int) -> bool:
+    """Whether a line is within ``edits`` edits of one of the others; such a one holds a segment of it unchanged."""
+    n = edits + 1
+    parts = [line[len(line) * i // n : len(line) * (i + 1) // n] for i in range(n)]
+    return any(abs(len(x) - len(line)) <= edits and any(p in x for p in parts) and within(line, x, edits) for x in others)
+
+
+def near_earlier(members: DataFrame, edits: int) -> DataFrame:
+    """Ids of the lines within ``edits`` edits of an earlier line of their group that stays itself.
+
+    ``members(component, id, at, line)`` are distinct lines with their first places.  In each round the first
+    FIRST_LINES undecided lines of every group are decided in their order; then the group's other lines, in blocks,
+    are compared with those of them that stay.
+    """
+
+    def decide(batches):
+        for batch in batches:
+            rows = []
+            for component, first in zip(*(c.to_pylist() for c in batch.columns)):
+                kept: list[str] = []
+                for x in first:
+                    stays = not close_to_any(x["line"], kept, edits)
+                    if stays:
+                        kept.append(x["line"])
+                    rows.append((component, x["id"], x["line"], stays))
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.bool_()))], ["component", "id", "line", "stays"])
+
+    def compare(left, right):
+        kept = right["line"].to_pylist()
+        return left.select(["id"]).filter(pa.array([close_to_any(x, kept, edits) for x in left["line"].to_pylist()], pa.bool_()))
+
+    gone = []
+    while True:
+        turn = F.row_number().over(Window.partitionBy("component").orderBy("at"))
+        first = members.withColumn("turn", turn).where(F.col("turn") <= FIRST_LINES).groupBy("component")
+        first = first.agg(F.array_sort(F.collect_list(F.struct("turn", "id", "line"))).alias("first"))
+        decided = saved(first.mapInArrow(decide, "component long, id long, line string, stays boolean"), "decided-lines")
+        gone.append(decided.where("not stays").select("id"))
+        rest = saved(members.join(decided.select("id"), "id", "left_anti").select(members.columns), "undecided-lines")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, gone)
+        sizes = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
+        left = rest.join(sizes, "component").select("component", F.pmod("id", "blocks").cast("int").alias("block"), "id", "line")
+        right = decided.where("stays").join(sizes, "component").select("component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "line")
+        keys = ["component", "block"]
+        gone.append(saved(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "id long"), "near-lines"))
+        members = saved(rest.join(gone[-1], "id", "left_anti").select(members.columns), "undecided-lines")
+
+
 def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
     """(row_id, removed, own) of every document: how the lines that repeat earlier ones are to be found again.
 
-    A line goes if it equals an earlier one or, from ``least`` code points on, if links within ``edits`` edits join it
-    with an earlier one.  Lines are ordered by doc_id, nulls first, and their place in the text; those of nothing
+    A line goes if it equals an earlier one or, from ``least`` code points on, if it is within ``edits`` edits of an
+    earlier one that stays.  Lines are ordered by doc_id, nulls first, and their place in the text; those of nothing
     but white space take no part.  ``removed`` has the numbers of the lines that go among a text's other lines; ``own``
     counts those that stay.  Repeated rows (equal doc_id and text) count as one document.
     """
@@ -174,8 +227,10 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
 
     every = signed.select("row_id", "doc_id", F.posexplode("lines").alias("line", "id")).select("id", F.struct("doc_id", "row_id", "line").alias("at"))
     ends = saved(every.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last")).join(groups, "id", "left").where("first <> last or component is not null"), "line-ends")
-    least_places = ends.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
-    ends = ends.join(least_places, "component", "left").select("id", "first", F.expr("coalesce(first <> least, false)").alias("near"))
+    bitmap = documents.sparkSession.sparkContext.broadcast(row_filter(groups.select("id")))
+    members = ends.where("component is not null").join(texts(bitmap).dropDuplicates(["id"]), "id")
+    near = near_earlier(saved(members.select("component", "id", F.col("first").alias("at"), "line"), "group-lines"), edits)
+    ends = ends.join(near.withColumn("near", F.lit(True)), "id", "left").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))
     removed = every.join(ends, "id").where("near or at <> first").groupBy("at.row_id").agg(F.collect_set("at.line").alias("removed"))
     count = signed.select("row_id", F.size("lines").alias("n")).distinct()
     return count.join(removed, "row_id", "left").select("row_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), F.expr("n - greatest(size(removed), 0)").alias("own"))
