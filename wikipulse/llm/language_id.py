@@ -18,9 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 ORDER = 5
 BITS = 12
 SPACE = 32
-TABLE_CELLS = 1 << 25
 FLUSH_GRAMS = 1 << 21
-LEVELS_PER_DOUBLING = 8
 UNKNOWN = "und"
 ADDED = ("lang_pred", "score", "cross_entropy", "accepted")
 
@@ -201,27 +199,15 @@ def kneser_ney(grams: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel
 def train(texts: DataFrame) -> LanguageModels:
     """Models from all rows of ``texts(text, lang)``; rows with a null in either are left out.
 
-    Grams are counted over every text.  The models keep each language's most frequent ones, as many as
-    fit TABLE_CELLS table cells in all, which bounds what reaches the driver and the executors.
+    Grams are counted over every text, and the models keep all of them: those seen once set the discounts and
+    the limits.  The tables have a cell for each distinct gram and language and must fit into memory.
     """
     rows = texts.select("text", F.col("lang").cast("string").alias("lang")).dropna()
     counts = rows.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("level", F.floor(F.log2("n") * LEVELS_PER_DOUBLING).cast("int")).persist()
-    sizes = sorted(counts.groupBy("lang", "level").count().collect(), key=lambda r: -r["level"])
-    allowed = TABLE_CELLS // max(1, len({r["lang"] for r in sizes})) ** 2
-    total: dict[str, int] = {}
-    least: dict[str, int] = {}
-    for r in sizes:
-        total[r["lang"]] = total.get(r["lang"], 0) + r["count"]
-        if total[r["lang"]] <= allowed or r["lang"] not in least:
-            least[r["lang"]] = r["level"]
-    if not least:
-        return kneser_ney({})
-    kept = F.create_map(*(F.lit(x) for item in least.items() for x in item))
-    table = counts.where(F.col("level") >= kept[F.col("lang")]).select("lang", "gram", "n").toArrow()
-    counts.unpersist()
-    langs, grams, n = table["lang"].to_pandas().to_numpy(), table["gram"].to_numpy(), table["n"].to_numpy()
-    return kneser_ney({x: tally([grams[langs == x]], [n[langs == x]]) for x in least})
+    table = counts.toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+    grams, n = table["gram"].to_numpy(), table["n"].to_numpy()
+    languages, starts = np.unique(table["lang"].to_numpy().astype(object), return_index=True)
+    return kneser_ney({x: (grams[a:b], n[a:b]) for x, a, b in zip(languages.tolist(), starts, [*starts[1:], len(n)])})
 
 
 def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
