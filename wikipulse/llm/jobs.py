@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.llm import embedding_dedup, language_id, line_dedup, mixing, ngram_jaccard, packing, quality_rules, secrets, token_counts, toxicity
+from wikipulse.llm import embedding_dedup, exact_dedup, language_id, line_dedup, mixing, ngram_jaccard, packing, quality_rules, secrets, token_counts, toxicity
 
 TOXICITY_TRAIN_ROWS = 40_000
 
@@ -87,3 +87,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of 0.98 or more."""
     return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stands for each text; half of the documents are taken as an earlier delivery, the rest as new."""
+    return exact_dedup.deduplicate(_table(spark, folder, "documents"), F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
