@@ -32,7 +32,7 @@ def vocabulary(occurrences: DataFrame, least_letters: int = 6, least_count: int
     return counts.where(F.col("n") >= least_count)
 
 
-def blocks(vocabulary: DataFrame, size: int = BLOCK_WORDS) -> DataFrame:
+def blocks(vocabulary: DataFrame, size: int) -> DataFrame:
     """Words with the blocks they are compared in: (half, letters, slot, low, high, part, word, n).
 
     ``letters`` is the length of the shorter word of a pair, so each word stands in blocks for its own length and for
@@ -97,7 +97,7 @@ def near_words(words: list[str], letters: int, first_half: bool, part: np.ndarra
     return np.bitwise_count(found).sum(1, dtype=np.int64), np.where(lowest > 0, place, -1)
 
 
-def neighbours(vocabulary: DataFrame) -> DataFrame:
+def neighbours(vocabulary: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(word, n_near, near, near_n) of the words with others one error away; ``near`` is the most frequent of these."""
 
     def compare(key, table):
@@ -108,13 +108,13 @@ def neighbours(vocabulary: DataFrame) -> DataFrame:
         near = table.take(pa.array(best[count > 0]))
         return pa.Table.from_arrays([table["word"].take(found), pa.array(count[count > 0]), near["word"], near["n"]], ["word", "n_near", "near", "near_n"])
 
-    blocked = blocks(vocabulary).groupBy("side", "letters", "slot", "low", "high")
+    blocked = blocks(vocabulary, block_words).groupBy("side", "letters", "slot", "low", "high")
     found = blocked.applyInArrow(compare, "word string, n_near long, near string, near_n long")
     best = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     return best.select("word", "n_near", F.col("best.near").alias("near"), (-F.col("best.rank")).alias("near_n"))
 
 
-def variants(vocabulary: DataFrame, times: int = 5) -> DataFrame:
+def variants(vocabulary: DataFrame, times: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per word of ``vocabulary(word, n)``: word, form, root, n, n_near, form_n.
 
     Words are near if one inserted, deleted or replaced letter turns one into the other.  A word's form is its most
@@ -122,7 +122,7 @@ def variants(vocabulary: DataFrame, times: int = 5) -> DataFrame:
     the last form reached from it, or the word itself.
     """
     vocabulary = saved(vocabulary, "vocabulary")
-    near = vocabulary.join(neighbours(vocabulary), "word", "left")
+    near = vocabulary.join(neighbours(vocabulary, block_words), "word", "left")
     is_form = F.col("near_n") >= times * F.col("n")
     forms = saved(near.select(
         "word", F.when(is_form, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("near_n")).alias("form_n"),
