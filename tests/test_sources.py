@@ -7,10 +7,10 @@ from wikipulse.sources.tables import TableStore, path_exists
 def test_connector_store_passes_table_name():
     store = TableStore(None, fmt="org.apache.spark.sql.cassandra", options={"keyspace": "wiki"})
     assert store.path("events_base") is None
-    assert store._opts("events_base") == {"keyspace": "wiki", "table": "events_base"}
+    assert store.options_for("events_base") == {"keyspace": "wiki", "table": "events_base"}
     files = TableStore("/data/wiki/")
     assert files.path("events_base") == "/data/wiki/events_base"
-    assert files._opts("events_base") == {}
+    assert files.options_for("events_base") == {}
 
 
 def test_kafka_options():

@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.append_only import AppendOnlyStore
 from tests.helpers import bag
 from wikipulse.operators import activity, changes, edits, windows
 from wikipulse.sources.messages import read_message_log, read_message_stream
 from wikipulse.sources.tables import TableStore
 from wikipulse.streaming import live
-from wikipulse.streaming.ingest import read_event_table, start_ingest
+from wikipulse.streaming.ingest import read_appended_table, read_event_table, start_ingest
 from wikipulse.streaming.reverts import read_live_reverts, start_live_reverts
 
 DRAIN = {"availableNow": True}
@@ -174,24 +175,32 @@ def test_second_checkpoint_on_one_store(spark, landed, scratch):
     assert bag(read_live_reverts(spark, store).collect()) == bag(edits.reverts(edit_rows).collect())
 
 
-class Connector(TableStore):
-    """A stand-in for a database connector: tables found by options, which take nothing but plain appends."""
+def distinct(log):
+    return changes.changes_from_messages(log.dropDuplicates(["partition", "offset"]))
 
-    def write(self, df, name, mode="append", partition_by=None, options=None):
-        assert mode == "append" and not partition_by and not options
-        df.write.mode("append").parquet(f"{self._opts(name)['place']}/{self._opts(name)['table']}")
 
-    def read(self, spark, name):
-        return spark.read.parquet(f"{self._opts(name)['place']}/{self._opts(name)['table']}")
-
-
-def test_ingest_appends_to_a_connector_store(spark, landed, scratch):
+def test_a_store_that_only_takes_appends_shows_every_message_once(spark, landed, scratch):
     root, log = landed
-    store = Connector(None, fmt="database", options={"place": scratch})
-    start_ingest(stream(spark, root), store, f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
-    ch = changes.changes_from_messages(log)
+    spark.dataSource.register(AppendOnlyStore)
+    store = TableStore(None, "append_only", {"place": scratch, "user": "made up"})
+    ingested = lambda files, run: start_ingest(stream(spark, files), store, f"{scratch}/{run}", trigger=DRAIN).awaitTermination()
+    ingested(f"{root}/p0", "first")
+    forget_last_commit(f"{scratch}/first")
+    ingested(f"{root}/p0", "first")
+    assert bag(read_event_table(spark, store, "base").collect()) == bag(changes.base_events(distinct(spark.read.parquet(f"{root}/p0"))).collect())
+    ingested(root, "second")
     for route, fn in changes.ROUTES.items():
-        assert bag(read_event_table(spark, store, route).collect()) == bag(fn(ch).collect()), route
+        assert bag(read_event_table(spark, store, route).collect()) == bag(fn(distinct(log)).collect()), route
+    stored = read_appended_table(spark, store, "edit")
+    assert stored.columns[:2] == ["partition", "id"] and stored.count() < store.read(spark, "events_edit").count()
+
+
+def forget_last_commit(checkpoint):
+    """Leave the checkpoint as a crash would that came after a batch was written and before it was committed."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
 
 
 def test_watermarked_trending_emits_closed_windows(spark, landed, scratch):

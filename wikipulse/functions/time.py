@@ -12,3 +12,8 @@ def iso_instant(text) -> Column:
     """Parse an ISO-8601 instant with a zone into a timestamp; null if unreadable."""
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in ISO_INSTANT_PATTERNS])
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

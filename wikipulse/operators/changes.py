@@ -6,6 +6,8 @@ on a batch DataFrame and on a streaming one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,15 @@ def parse_changes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def flatten_changes(parsed: DataFrame) -> DataFrame:
-    """The thirteen change columns every route reads.
+def flatten_changes(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The thirteen change columns every route reads, after the ``keep`` columns of the message, such as its partition.
 
     The payload ``id`` becomes ``event_id`` and the log offset becomes ``id``;
     ``meta`` is dropped; ``length`` and ``revision`` stay nested.
     """
     d = F.col("data")
     return parsed.select(
+        *keep,
         d["id"].alias("event_id"), d["type"].alias("type"), d["title"].alias("title"), d["user"].alias("user"),
         d["wiki"].alias("wiki"), d["bot"].alias("bot"), d["length"].alias("length"),
         d["revision"].alias("revision"), d["log_type"].alias("log_type"), d["log_action"].alias("log_action"),
@@ -54,7 +57,7 @@ def flatten_changes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def changes_from_messages(messages: DataFrame, time_source: str = "log") -> DataFrame:
+def changes_from_messages(messages: DataFrame, time_source: str = "log", keep: Sequence[str] = ()) -> DataFrame:
     """decode -> parse -> flatten in one call.
 
     ``time_source="log"`` (the default) takes the event time from the message
@@ -62,7 +65,7 @@ def changes_from_messages(messages: DataFrame, time_source: str = "log") -> Data
     (null when missing or unreadable), for logs whose append time is not the
     change time.
     """
-    flat = flatten_changes(parse_changes(decode_messages(messages)))
+    flat = flatten_changes(parse_changes(decode_messages(messages)), keep)
     if time_source == "log":
         return flat
     if time_source != "payload":
@@ -89,35 +92,44 @@ def changes_from_payloads(payloads: DataFrame, text_col: str = "raw_json", keep=
     )
 
 
-def base_events(changes: DataFrame) -> DataFrame:
-    """Common columns of every change, whatever its type, broken rows included."""
-    return changes.select(*BASE_COLUMNS)
+def _before(columns: Sequence[str], keep: Sequence[str]) -> list[str]:
+    """The ``keep`` columns that a table doesn't have anyway."""
+    return [c for c in keep if c not in columns]
 
 
-def edit_events(changes: DataFrame) -> DataFrame:
+def base_events(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Common columns of every change, whatever its type, broken rows included.
+
+    Like the other routes, it puts the ``keep`` columns in front.
+    """
+    return changes.select(*_before(BASE_COLUMNS, keep), *BASE_COLUMNS)
+
+
+def edit_events(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Changes of type exactly ``edit``, page sizes and revisions unnested."""
     return changes.where(F.col("type") == "edit").select(
+        *keep,
         "title", "event_time", "user", "wiki",
         F.col("length.old").alias("old_length"), F.col("length.new").alias("new_length"),
         F.col("revision.old").alias("revision_old"), F.col("revision.new").alias("revision_new"),
     )
 
 
-def log_events(changes: DataFrame) -> DataFrame:
+def log_events(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Changes of type exactly ``log`` (blocks, deletions, uploads...)."""
-    return changes.where(F.col("type") == "log").select(*LOG_COLUMNS)
+    return changes.where(F.col("type") == "log").select(*keep, *LOG_COLUMNS)
 
 
-def new_page_events(changes: DataFrame) -> DataFrame:
+def new_page_events(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Page creations (type exactly ``new``) with the new page's size."""
     return changes.where(F.col("type") == "new").select(
-        "title", "event_time", "user", "wiki", F.col("length.new").alias("length")
-    ).select(*NEW_PAGE_COLUMNS)
+        *keep, "title", "event_time", "user", "wiki", F.col("length.new").alias("length")
+    ).select(*keep, *NEW_PAGE_COLUMNS)
 
 
-def raw_events(changes: DataFrame) -> DataFrame:
+def raw_events(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Archive of every message as text with its log time and offset."""
-    return changes.select(*RAW_COLUMNS)
+    return changes.select(*_before(RAW_COLUMNS, keep), *RAW_COLUMNS)
 
 
 ROUTES = {

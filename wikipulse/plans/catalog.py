@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.operators import activity, changes, clustering, edits, keys, quality, reporting, windows
-from wikipulse.plans import backfill, batch, refresh
+from wikipulse.operators import activity, changes, clustering, completeness, editors, edits, keys, pages, quality, reporting, windows
+from wikipulse.plans import backfill, batch, incremental, refresh
 from wikipulse.plans.routing import write_event_tables
 from wikipulse.schemas import EDIT_KEY
 from wikipulse.sources import feed, publish
@@ -387,6 +387,14 @@ def daily_analytics(spark: SparkSession, folder: str, since=None, until=None) ->
     return batch.run_analytics(spark, base, _edits(spark, folder), store, since=since, until=until)
 
 
+def incremental_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Save four analyses of the stored history, then add the message log to them without reading the history again."""
+    store = TableStore(new_work_dir(spark, "incremental"))
+    incremental.update_analytics(spark, _base(spark, folder), store, "history")
+    incremental.update_analytics(spark, base_events(spark, folder), store, "message log")
+    return incremental.read_results(spark, store)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
     """Everything the dashboard shows, saved for it: three KPIs and four bounded panels.
 
@@ -448,3 +456,44 @@ def edit_wars_normalized(spark: SparkSession, folder: str) -> DataFrame:
 def bot_share_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
     """Share of events and bytes changed that come from bots, per wiki and hour, from the log."""
     return quality.bot_share_by_wiki(changes.changes_from_messages(_messages(spark, folder)))
+
+
+# -- completeness, and pages and editors across history and log ----------------------------------
+
+
+def missing_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of offsets that were never delivered, with the log times around them."""
+    return completeness.missing_offsets(_messages(spark, folder))
+
+
+def lost_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits that reached only one of the two stored tables."""
+    return completeness.lost_edits(_base(spark, folder), _edits(spark, folder))
+
+
+def back_and_forth_editors(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who replaced each other's revisions of a page."""
+    return editors.back_and_forth_editors(_edits(spark, folder))
+
+
+def consistent_large_editors(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who keep making large edits, over stored history and message log."""
+    return editors.consistent_large_editors(_edits(spark, folder).unionByName(edit_events(spark, folder)))
+
+
+def editor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users first seen on a day come back, over stored history, message log and captured feed."""
+    captured = changes.base_events(changes.changes_from_payloads(sse_payloads(spark, folder)))
+    return editors.editor_retention(_base(spark, folder).unionByName(base_events(spark, folder)).unionByName(captured))
+
+
+def daily_page_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per page and day, and the change from the day before, over stored history and message log."""
+    return pages.daily_page_trends(_base(spark, folder).unionByName(base_events(spark, folder)))
+
+
+def new_page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the message log into tables once, then find later edits and deletions of its new pages."""
+    store = TableStore(new_work_dir(spark, "new-pages"))
+    write_event_tables(changes.changes_from_messages(_messages(spark, folder)), store, mode="error", routes=("new", "edit", "log"))
+    return pages.new_page_outcomes(*(store.read(spark, name) for name in ("events_new", "events_edit", "events_log")))

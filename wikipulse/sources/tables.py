@@ -2,7 +2,8 @@
 
 ``TableStore("s3://bucket/wiki")`` keeps each table as a Parquet folder under the
 root; ``TableStore(None, fmt="org.apache.spark.sql.cassandra", options={...})``
-addresses tables of a connector by name instead, with ``table`` set per call.
+addresses tables of a connector by name instead.  The name takes the place of ``{table}`` in the options, as in
+``{"dbtable": "wiki.{table}"}``, or else is passed as the option ``table``.
 """
 
 from __future__ import annotations
@@ -26,18 +27,21 @@ class TableStore:
     def path(self, name: str) -> str | None:
         return f"{self.root.rstrip('/')}/{name}" if self.root else None
 
-    def _opts(self, name: str) -> dict:
-        return self.options if self.root else {**self.options, "table": name}
+    def options_for(self, name: str) -> dict:
+        if self.root:
+            return self.options
+        named = {k: v.replace("{table}", name) if isinstance(v, str) else v for k, v in self.options.items()}
+        return named if named != self.options else {**self.options, "table": name}
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.read.format(self.fmt).options(**self._opts(name))
+        reader = spark.read.format(self.fmt).options(**self.options_for(name))
         path = self.path(name)
         return reader.load(path) if path else reader.load()
 
     def write(self, df: DataFrame, name: str, mode: str = "append", partition_by=None, options=None) -> None:
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}")
-        writer = df.write.format(self.fmt).options(**self._opts(name)).options(**(options or {})).mode(mode)
+        writer = df.write.format(self.fmt).options(**self.options_for(name)).options(**(options or {})).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name)

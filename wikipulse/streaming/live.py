@@ -215,11 +215,11 @@ def write_stream(
     """Append a stream to a named table of a store under its own checkpoint.
 
     File stores use Spark's file sink (exactly-once through its own log);
-    connector stores (``root=None``) get the table name as the ``table`` option.
+    connector stores (``root=None``) get the table name in their options.
     """
     writer = stream.writeStream.format(store.fmt).outputMode("append").option("checkpointLocation", checkpoint)
     path = store.path(name)
-    writer = writer.option("path", path) if path else writer.options(**store.options, table=name)
+    writer = writer.option("path", path) if path else writer.options(**store.options_for(name))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wikipulse.functions.time import utc_date
 from wikipulse.operators import changes, edits
 from wikipulse.operators.keys import latest_by_key
 from wikipulse.operators.ordering import apply_carry, chunk_keys, chunk_last, full_order, lag_in_chunks
 from wikipulse.schemas import EDIT_COLUMNS, TABLE_DDL
 from wikipulse.sources.tables import TableStore, path_exists
-from wikipulse.streaming.ingest import utc_date
 from wikipulse.streaming.live import first_version, read_versions, snapshot_versions
 
 HISTORY = "live_edit_history"
