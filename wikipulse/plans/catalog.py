@@ -20,6 +20,7 @@ from wikipulse.session import new_work_dir
 from wikipulse.sources.messages import read_message_log
 from wikipulse.sources.messages import read_messages as _read_messages
 from wikipulse.sources.tables import TableStore
+from wikipulse.sources.versions import merge_into_version, read_version
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -210,15 +211,11 @@ def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_edits_into_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert edits routed from the message log into the stored edit table, as a new version of it.
-
-    The merged table is written once, into a fresh store; the old table is only read, so it
-    stays whole if the job fails, and a rerun gives the same rows.
-    """
-    store = TableStore(new_work_dir(spark, "edit-store"))
+    """Upsert edits routed from the message log into the stored edit table; returns the table that readers now find."""
+    table = f"{new_work_dir(spark, 'edit-store')}/events_edit"
     incoming = changes.edit_events(changes.changes_from_messages(_messages(spark, folder)))
-    store.write(keys.merge_by_key(_edits(spark, folder), incoming, EDIT_KEY, "event_time"), "events_edit", mode="error")
-    return store.read(spark, "events_edit")
+    merge_into_version(_edits(spark, folder), incoming, table, EDIT_KEY)
+    return read_version(spark, table)
 
 
 def save_results_overwrite(spark: SparkSession, folder: str) -> DataFrame:

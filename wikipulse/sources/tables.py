@@ -64,8 +64,13 @@ def write_table(df: DataFrame, store: TableStore, name: str, mode: str = "append
     store.write(df, name, mode=mode)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The cluster's file system for a path, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's file system layer."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path)
