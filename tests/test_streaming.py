@@ -142,16 +142,24 @@ def test_live_reverts_with_out_of_order_batches(spark, data_root, scratch):
     assert bag(read_live_reverts(spark, store).collect()) == want
 
 
-def test_preview_prints_every_row_of_every_batch(spark, landed, capsys):
-    from wikipulse.streaming.preview import start_preview
+def test_preview_holds_every_row_of_every_batch(spark, landed, scratch, capsys):
+    from wikipulse.streaming.preview import read_preview, start_preview
 
     root, log = landed
-    batches = {}
-    start_preview(stream(spark, root), trigger=DRAIN, printed=batches.__setitem__).awaitTermination()
-    assert len(batches) >= 3 and sum(batches.values()) == log.count()
-    lines = [json.loads(x) for x in capsys.readouterr().out.splitlines() if x.startswith("{")]
+    start_preview(stream(spark, root), scratch, trigger=DRAIN).awaitTermination()
+    lines = read_preview(spark, scratch).collect()
+    counts = Counter(r.preview_batch for r in lines)
+    printed = capsys.readouterr().out
+    assert len(counts) >= 3 and all(f"Batch {b}: {n} changes" in printed for b, n in counts.items()) and "|-- log_action" in printed
     want = changes.changes_from_messages(log).select("id", "raw_json").collect()
-    assert Counter((x["id"], x["raw_json"]) for x in lines) == Counter(map(tuple, want))
+    assert Counter((x["id"], x["raw_json"]) for x in (json.loads(r.value) for r in lines)) == Counter(map(tuple, want))
+
+
+def test_resume_on_an_empty_log(spark, data_root, scratch):
+    from wikipulse.streaming.resume import resume_ingest_after_stop
+
+    spark.read.parquet(f"{data_root}/sf0.001/messages.parquet").limit(0).write.parquet(f"{scratch}/messages.parquet")
+    assert resume_ingest_after_stop(spark, scratch).isEmpty()
 
 
 def test_second_checkpoint_on_one_store(spark, landed, scratch):

@@ -24,7 +24,7 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint = f"{work}/checkpoint"
     messages = read_message_log(spark, f"{folder.rstrip('/')}/messages.parquet")
     with_t = messages.withColumn("_t", F.unix_micros("timestamp"))
-    (cut,) = with_t.approxQuantile("_t", [1 / 3], 0.001)
+    cut = next(iter(with_t.approxQuantile("_t", [1 / 3], 0.001)), 0)  # an empty log has no tercile
     early = with_t.where(F.col("_t") < F.lit(int(cut))).drop("_t")
     late = with_t.where(F.col("_t") >= F.lit(int(cut))).drop("_t")
 
