@@ -75,8 +75,6 @@ def test_live_aggregates_equal_batch(spark, landed, scratch):
         "users": (live.live_user_activity, ["user"], "user string, activity_count bigint", activity.user_activity(base)),
         "trending": (live.live_trending_pages, ["title", "window_start"],
                      "title string, window_start timestamp, edit_count bigint", windows.trending_pages(base)),
-        "wars": (live.live_edit_wars, ["title", "window_start"],
-                 "title string, window_start timestamp, unique_users bigint, total_edits bigint", windows.edit_wars(base)),
     }
     for name, (build, keys, ddl, expected) in cases.items():
         store = TableStore(f"{scratch}/{name}")
@@ -85,6 +83,16 @@ def test_live_aggregates_equal_batch(spark, landed, scratch):
         assert bag(live.read_upserts(spark, store, "t", keys, ddl).collect()) == bag(expected.collect()), name
 
 
+def test_live_edit_wars_equal_batch(spark, landed, scratch):
+    root, log = landed
+    wars = windows.edit_wars(changes.base_events(changes.changes_from_messages(log)))
+    # Portions arrive in log-time order, so a two-hour watermark drops nothing.
+    for watermark in (None, "2 hours"):
+        counts = live.live_window_users(changes.changes_from_messages(stream(spark, root)), watermark=watermark)
+        live.start_upserts(counts, TableStore(scratch), f"t{watermark}", f"{scratch}/ckpt {watermark}", trigger=DRAIN).awaitTermination()
+        assert bag(live.read_edit_wars(spark, TableStore(scratch), f"t{watermark}").collect()) == bag(wars.collect())
+
+
 def test_live_suspicious_and_reverts_equal_batch(spark, landed, scratch):
     root, log = landed
     edit_rows = changes.edit_events(changes.changes_from_messages(log))
@@ -270,19 +278,6 @@ def test_live_reverts_compaction(spark, data_root, scratch):
     assert bag(read_live_reverts(spark, store).collect()) == want
 
 
-def test_live_windows_with_watermark_keep_in_order_rows(spark, landed, scratch):
-    root, log = landed
-    base = changes.base_events(changes.changes_from_messages(log))
-    store = TableStore(f"{scratch}/wm")
-    agg = live.live_edit_wars(changes.changes_from_messages(stream(spark, root)), watermark="2 hours")
-    live.start_upserts(agg, store, "t", f"{scratch}/wm-ckpt", trigger=DRAIN).awaitTermination()
-    ddl = "title string, window_start timestamp, unique_users bigint, total_edits bigint"
-    # Portions arrive in log-time order, so a two-hour watermark drops nothing.
-    assert bag(live.read_upserts(spark, store, "t", ["title", "window_start"], ddl).collect()) == bag(
-        windows.edit_wars(base).collect()
-    )
-
-
 def test_ingest_equals_batch_on_odd_log(spark, data_root, scratch):
     log = read_message_log(spark, f"{data_root}/odd/messages.parquet")
     portion = F.pmod(F.xxhash64("partition", "offset"), F.lit(3))

@@ -60,6 +60,12 @@ def edit_wars(
     )
 
 
+def edit_wars_of_users(counts: DataFrame, user_threshold: int = 3, edit_threshold: int = 8) -> DataFrame:
+    """Edit wars from counts per page, window and user, ``title, window_start, user, events``, which can be kept and added up."""
+    per_window = counts.groupBy("title", "window_start").agg(F.count_distinct("user").alias("unique_users"), F.sum("events").alias("total_edits"))
+    return per_window.where((F.col("unique_users") > user_threshold) & (F.col("total_edits") > edit_threshold))
+
+
 # Reference SQL: epoch-aligned buckets computed from microseconds since the epoch.
 TRENDING_PAGES_SQL = """
 SELECT title, to_timestamp((epoch_us(event_time) // 600000000) * 600) AS window_start, COUNT(*) AS edit_count

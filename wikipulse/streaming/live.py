@@ -53,26 +53,20 @@ def live_trending_pages(
     return windows.trending_pages(_base(changes_stream, watermark), window=window, threshold=threshold)
 
 
-def live_edit_wars(
-    changes_stream: DataFrame,
-    window: str = "5 minutes",
-    user_threshold: int = 3,
-    edit_threshold: int = 8,
-    watermark: str | None = None,
-) -> DataFrame:
-    """Running edit-war windows with an exact distinct-user count.
+def live_window_users(changes_stream: DataFrame, window: str = "5 minutes", watermark: str | None = None) -> DataFrame:
+    """Running events per page, window and user: ``title, window_start, user, events``, the state of live edit wars.
 
-    Streaming aggregation rejects exact distinct counts, so the state keeps the
-    set of users seen per page window, bounded by the users active on one page
-    within one window.  ``watermark`` bounds the state as in :func:`live_trending_pages`.
+    A window's users are rows of their own, so no state value grows with them, however many edit a page at once; distinct
+    users are counted on reading, by :func:`read_edit_wars`.  ``watermark`` bounds the state as in :func:`live_trending_pages`.
     """
-    base = _base(changes_stream, watermark)
-    agg = base.groupBy("title", F.window("event_time", window).alias("w")).agg(
-        F.size(F.collect_set("user")).cast("bigint").alias("unique_users"), F.count(F.lit(1)).alias("total_edits")
-    )
-    return agg.where((F.col("unique_users") > user_threshold) & (F.col("total_edits") > edit_threshold)).select(
-        "title", F.col("w.start").alias("window_start"), "unique_users", "total_edits"
-    )
+    counts = _base(changes_stream, watermark).groupBy("title", F.window("event_time", window).alias("w"), "user").agg(F.count("*").alias("events"))
+    return counts.select("title", F.col("w.start").alias("window_start"), "user", "events")
+
+
+def read_edit_wars(spark: SparkSession, store: TableStore, name: str, user_threshold: int = 3, edit_threshold: int = 8) -> DataFrame:
+    """Current edit wars from an upsert log of :func:`live_window_users`."""
+    ddl = "title string, window_start timestamp, user string, events bigint"
+    return windows.edit_wars_of_users(read_upserts(spark, store, name, ["title", "window_start", "user"], ddl), user_threshold, edit_threshold)
 
 
 def live_trending_watermarked(
@@ -171,7 +165,9 @@ def read_versions(spark: SparkSession, store: TableStore, name: str, ddl: str, v
     return log.where(F.col(version) > covered).unionByName(snapshot)
 
 
-def snapshot_versions(spark: SparkSession, store: TableStore, name: str, ddl: str, version: str, current) -> int | None:
+def snapshot_versions(
+    spark: SparkSession, store: TableStore, name: str, ddl: str, version: str, current, partition_by: Sequence[str] = ()
+) -> int | None:
     """Write ``current(rows)`` of a versioned log as snapshot ``upto=<last version>``; returns that version.
 
     Nothing is removed; the snapshot covers only versions already committed, so
@@ -187,7 +183,7 @@ def snapshot_versions(spark: SparkSession, store: TableStore, name: str, ddl: st
         return None
     if latest_snapshot(spark, store, name) == last:
         return int(last)
-    current(rows.where(F.col(version) <= last)).write.format(store.fmt).mode("overwrite").save(
+    current(rows.where(F.col(version) <= last)).write.format(store.fmt).mode("overwrite").partitionBy(*partition_by).save(
         f"{store.path(name + SNAPSHOTS)}/upto={last}"
     )
     return int(last)

@@ -8,7 +8,8 @@ pages cut into time chunks (one hour by default).
 
 * ``live_edit_history``: every routed edit, laid out by ``(event_date, edit_batch)``;
 * ``live_chunk_summary``: per (page, chunk) the size change of its last edit,
-  as an upsert log by ``summary_batch``;
+  as an upsert log by ``summary_batch``, split by a hash of the page so that a
+  batch reads only the parts that hold its pages;
 * ``live_reverts``: the revert rows of each (page, chunk), as versions by
   ``result_batch``, each version with a marker row so that a chunk whose reverts
   all vanished is replaced too.
@@ -47,7 +48,9 @@ _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _KEYS = ["_k0", "_n0", "_chunk"]
 _REVERT_DDL = f"{TABLE_DDL['events_edit']}, size_diff bigint, prev_diff bigint"
 _HISTORY_DDL = f"{TABLE_DDL['events_edit']}, event_date date, edit_batch bigint"
-_SUMMARY_DDL = "_k0 string, _n0 boolean, _chunk bigint, _last struct<size_diff: bigint>"
+_SUMMARY_DDL = "_k0 string, _n0 boolean, _chunk bigint, _last struct<size_diff: bigint>, page_bucket int"
+#: Parts of the summary.  More of them leave less to read for a small batch, and more files.
+PAGE_BUCKETS = 128
 _RESULT_DDL = f"{_REVERT_DDL}, _k0 string, _n0 boolean, _chunk bigint, is_marker boolean"
 
 
@@ -65,6 +68,10 @@ def _on_days(df: DataFrame, days: list) -> DataFrame:
     return df.where(cond)
 
 
+def _page_bucket():
+    return F.pmod(F.xxhash64("_k0"), F.lit(PAGE_BUCKETS)).cast("int")
+
+
 def _chunk_day(chunk_seconds: int):
     day = F.when(F.col("_chunk") >= 0, F.floor(F.col("_chunk") * F.lit(chunk_seconds) / 86400).cast("int"))
     return F.date_from_unix_date(day)
@@ -105,14 +112,16 @@ def update_reverts(
         # 2. Refresh the last-edit summary of every touched chunk.
         touched_keys = touched.select(*_KEYS)
         store.write(
-            chunk_last(chunk_rows(days, touched_keys), key_names, order, ["size_diff"]).withColumn("summary_batch", stamp),
-            SUMMARY, mode="overwrite", partition_by=["summary_batch"], options=_DYNAMIC,
+            chunk_last(chunk_rows(days, touched_keys), key_names, order, ["size_diff"])
+            .withColumns({"page_bucket": _page_bucket(), "summary_batch": stamp}).repartition("page_bucket"),
+            SUMMARY, mode="overwrite", partition_by=["page_bucket", "summary_batch"], options=_DYNAMIC,
         )
 
         # 3. For the touched pages' chunks: the previous chunk's last edit and the next chunk.
         pages = touched.select("_k0", "_n0").distinct()
+        buckets = [r[0] for r in pages.select(_page_bucket()).distinct().collect()]  # PAGE_BUCKETS at most
         summary = latest_by_key(
-            read_versions(spark, store, SUMMARY, _SUMMARY_DDL, "summary_batch").join(
+            read_versions(spark, store, SUMMARY, _SUMMARY_DDL, "summary_batch").where(F.col("page_bucket").isin(buckets)).join(
                 pages, on=["_k0", "_n0"], how="left_semi"
             ),
             _KEYS, "summary_batch",
@@ -202,7 +211,7 @@ def compact_live_reverts(spark: SparkSession, store: TableStore) -> tuple[int |
     Returns the last batch covered in the summary and in the result log.
     """
     summaries = snapshot_versions(
-        spark, store, SUMMARY, _SUMMARY_DDL, "summary_batch", lambda rows: latest_by_key(rows, _KEYS, "summary_batch")
+        spark, store, SUMMARY, _SUMMARY_DDL, "summary_batch", lambda rows: latest_by_key(rows, _KEYS, "summary_batch"), ["page_bucket"]
     )
     results = snapshot_versions(spark, store, RESULTS, _RESULT_DDL, "result_batch", _newest_versions)
     return summaries, results
