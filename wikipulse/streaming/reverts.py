@@ -50,7 +50,7 @@ _REVERT_DDL = f"{TABLE_DDL['events_edit']}, size_diff bigint, prev_diff bigint"
 _HISTORY_DDL = f"{TABLE_DDL['events_edit']}, event_date date, edit_batch bigint"
 _SUMMARY_DDL = "_k0 string, _n0 boolean, _chunk bigint, _last struct<size_diff: bigint>, page_bucket int"
 #: Parts of the summary.  More of them leave less to read for a small batch, and more files.
-PAGE_BUCKETS = 128
+PAGE_BUCKETS = 16
 _RESULT_DDL = f"{_REVERT_DDL}, _k0 string, _n0 boolean, _chunk bigint, is_marker boolean"
 
 
