@@ -62,8 +62,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    parts = packing.pieces(_table(spark, folder, "documents"), ranks)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    parts = packing.pieces(_table(spark, folder, "documents"), vocabulary)
     return packing.pack(parts.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

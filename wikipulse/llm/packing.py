@@ -15,27 +15,42 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wikipulse.llm.storage import saved
 from wikipulse.llm.token_counts import read_ranks
 
 #: How the byte-level vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own marker, which follows its ranks.
+MARKER = "<|endoftext|>"
 END_OF_TEXT = 2
 SALTS = 64
 BATCH_TOKENS = 1 << 21
 
 
-def pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024) -> DataFrame:
+def pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
     """(doc_id, piece, start, length, ids) of every document: ids as little-endian unsigned 32-bit integers.
 
+    ``vocabulary`` is the path of a byte-level vocabulary without its suffix, of which both the ranks (.tiktoken) and the
+    full tokenizer (.json) are needed.  Ids equal the full tokenizer's; the ranks give them several times faster, but
+    not for hundreds of thousands of blanks in a row.  The marker for the end of a text, where a text holds it, is one id.
+
     A text's ids are followed by END_OF_TEXT, so an empty or null text is one piece of length 1.  Only longer
     documents are cut, into pieces of ``capacity``; what doesn't fill one is the first piece.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:
+        shared = documents.sparkSession.sparkContext.broadcast((read_ranks(f"{vocabulary}.tiktoken"), file.read()))
 
     def cut(batches):
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, full = shared.value
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
+
+        def encode(text):
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern gives up on very long runs of blanks
+                return Tokenizer.from_str(full).encode(text, add_special_tokens=False).ids
 
         def table():
             n, starts, lengths = map(np.concatenate, zip(*parts))
@@ -45,7 +60,7 @@ def pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024) -> DataF
         for batch in batches:
             kind, docs, parts, blobs, held = batch.column(0).type, [], [], [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
                 first = len(ids) % capacity
                 starts = np.r_[[0] if first else [], np.arange(first, len(ids), capacity)].astype(np.int64)
                 lengths = np.diff(np.r_[starts, len(ids)])

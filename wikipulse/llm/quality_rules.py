@@ -25,10 +25,10 @@ def repeated_words(codes: np.ndarray) -> int:
     return len(np.unique(np.concatenate([at, at + 1, at + 2])))
 
 
-def line_code(line: str) -> int | None:
-    """Hash of a line without regard to case, spacing and the value of digits; None without a word."""
-    parts = line.lower().translate(_DIGITS).split()
-    return xxhash.xxh64_intdigest(" ".join(parts)) - (1 << 63) if parts else None
+def line_code(line: str) -> tuple[int | None, int]:
+    """Hash of a line without regard to case, spacing and the value of digits (None without a word), and its words."""
+    parts = line.lower().translate(_DIGITS).encode().split()  # bytes split at ASCII white space alone
+    return xxhash.xxh64_intdigest(b" ".join(parts)) - (1 << 63) if parts else None, len(parts)
 
 
 _DIGITS = {ord(c): "0" for c in "123456789"}
@@ -50,8 +50,9 @@ def measure(batches):
             symbols.append(sum(map(text.count, "#*$%&|<>")))
             full = [x for x in lines if x.strip(" \t\n\v\f\r")]
             again.append(len(full) - len(set(full)))
-            codes.append([line_code(x) for x in lines])
-            sizes.append([len(x.split()) for x in lines])
+            found = [line_code(x) for x in lines]
+            codes.append([code for code, _ in found])
+            sizes.append([size for _, size in found])
         columns = [n_words, chars, symbols, again, repeats]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], *(pa.array(x, pa.int64()) for x in columns), pa.array(codes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))],
