@@ -42,7 +42,7 @@ def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token ids with their places in sequences of 1024 tokens."""
-    return packing.pack(packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    return packing.pack(packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")))
 
 
 STAGES = [
