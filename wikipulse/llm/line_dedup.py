@@ -2,8 +2,9 @@
 
 Short lines repeat an earlier one only if they equal it.  Each longer line is cut into one segment more than edits are
 allowed, so a line within that distance holds at least one segment of it unchanged, near its old place.  Segments are
-looked up by length, number and hash, and lines that meet are verified with bit-parallel edit distances inside the band
-that few edits can reach.  Linked lines form groups; in each, lines are then compared in their order with those that stay.
+looked up by length, number and hash.  Lines that meet, and that have about the same pairs of letters an odd number of
+times, are verified with bit-parallel edit distances inside the band that few edits can reach.  Linked lines form groups;
+in each, lines are then compared in their order with those that stay.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from wikipulse.llm.linking import similar_groups
+from wikipulse.llm.linking import shared_keys, similar_groups
 from wikipulse.llm.storage import may_hold, row_filter, saved
 from wikipulse.llm.words import MULTIPLIER, blocks, mix, powers, utf8
 
@@ -25,6 +26,7 @@ NEWLINE = np.arange(256) == 10
 BLANKS = " \t\v\f\r"
 FIRST_LINES = 1000
 BLOCK_LINES = 4096
+MARKS = 16
 
 
 def windows(edits: int) -> list[tuple[int, int, int]]:
@@ -108,6 +110,31 @@ def close_to_any(line: str, others: list[str], edits: int) -> bool:
     return any(abs(len(x) - len(line)) <= edits and any(p in x for p in parts) and within(line, x, edits) for x in others)
 
 
+def odd_pairs(texts: list[str]) -> np.ndarray:
+    """For each line 64 * MARKS bits, each for some pairs of neighbouring letters: set if these occur an odd number of times.
+
+    An edit removes two pairs at most and adds two, so it changes four bits at most.
+    """
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    row = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    pair = (codes[:-1] * np.uint64(0x110000) + codes[1:]) * MULTIPLIER >> np.uint64(32)
+    inside = row[1:] == row[:-1]
+    size = 64 * MARKS
+    at = row[:-1][inside] * size + (pair[inside] % np.uint64(size)).astype(np.int64)
+    odd = np.bincount(at, minlength=len(texts) * size).reshape(-1, size) & 1
+    return np.packbits(odd.astype(bool), axis=1).view(np.int64)
+
+
+def marks(batches):
+    """(id, marks) of lines, for telling most lines that aren't close apart before their texts are compared."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1000):
+            part = batch.slice(i, 1000)
+            bits = odd_pairs(part.column(1).to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * MARKS, pa.int32()), pa.array(bits.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "marks"])
+
+
 def near_earlier(members: DataFrame, edits: int) -> DataFrame:
     """Ids of the lines within ``edits`` edits of an earlier line of their group that stays itself.
 
@@ -165,7 +192,8 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     def keys(batches):
         for batch in batches:
             every, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            rows, ids, sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(looked_up)), np.int64)]
+            rows, ids, sizes = ([np.zeros(0, np.int64)] for _ in range(3))
+            found = [np.zeros((0, len(looked_up)), np.int64)]
             for row, start, end, sums, _ in lines(batch.column(1)):
                 every.append(row)
                 codes.append(span_codes(sums, start, end).view(np.int64))
@@ -186,7 +214,10 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
             lists = [pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(v)) for e, v in ((borders, codes), (edges, code), (edges, size.astype(np.int32)), (edges * len(looked_up), found.reshape(-1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists, batch.column(2)], ["row_id", "lines", "ids", "sizes", "keys", "doc_id"])
 
-    def texts(bitmap):
+    def texts(ids: DataFrame) -> DataFrame:
+        """(id, line) of the lines with these ids, each once a task, and of few others."""
+        bitmap = documents.sparkSession.sparkContext.broadcast(row_filter(ids))
+
         def pick(batches):
             seen: set[int] = set()
             for batch in batches:
@@ -210,10 +241,6 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
             yield batch.select(["a", "b"]).filter(pa.array([within(p, q, edits) for p, q in zip(x, y)], pa.bool_()))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        if pairs.isEmpty():
-            return pairs
-        bitmap = documents.sparkSession.sparkContext.broadcast(row_filter(pairs.select("a").union(pairs.select("b"))))
-        found = saved(texts(bitmap), "lines")
         full = pairs.join(found.selectExpr("id b", "line y"), "b").join(found.selectExpr("id a", "line x"), "a")
         return full.select("a", "b", "x", "y").mapInArrow(close, "a long, b long").distinct()
 
@@ -223,12 +250,15 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     place = F.expr(f"cast(at div {len(looked_up)} as int)")
     buckets = signed.select("ids", "sizes", F.posexplode("keys").alias("at", "key"))
     buckets = buckets.select("key", F.col("ids")[place].alias("id"), F.col("sizes")[place].alias("size"), (F.col("at") % len(looked_up) < stored).alias("stored"), F.lit(0).alias("at"))
-    groups = saved(similar_groups(buckets, linked, f"t - s <= {edits}"), "line-groups")
+    shared = saved(shared_keys(buckets), "shared-keys")
+    found = saved(texts(shared.select("id")).dropDuplicates(["id"]), "lines")
+    changed = " + ".join(f"bit_count(x[{k}] ^ y[{k}])" for k in range(MARKS))
+    marked = found.mapInArrow(marks, "id long, marks array<long>")
+    groups = saved(similar_groups(shared, linked, f"t - s <= {edits} and {changed} <= {4 * edits}", marked), "line-groups")
 
     every = signed.select("row_id", "doc_id", F.posexplode("lines").alias("line", "id")).select("id", F.struct("doc_id", "row_id", "line").alias("at"))
     ends = saved(every.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last")).join(groups, "id", "left").where("first <> last or component is not null"), "line-ends")
-    bitmap = documents.sparkSession.sparkContext.broadcast(row_filter(groups.select("id")))
-    members = ends.where("component is not null").join(texts(bitmap).dropDuplicates(["id"]), "id")
+    members = ends.where("component is not null").join(found, "id")
     near = near_earlier(saved(members.select("component", "id", F.col("first").alias("at"), "line"), "group-lines"), edits)
     ends = ends.join(near.withColumn("near", F.lit(True)), "id", "left").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))
     removed = every.join(ends, "id").where("near or at <> first").groupBy("at.row_id").agg(F.collect_set("at.line").alias("removed"))

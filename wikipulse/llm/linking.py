@@ -24,6 +24,8 @@ ROUNDS = 2
 def shared_keys(buckets: DataFrame) -> DataFrame:
     """Rows of ``buckets(key, id, size, stored, at)`` whose key several items hold, at least one of them stored.
 
+    There is a row for each key of an item, with the key's place ``at`` among them.
+
     Keys are reduced to their two extremes before the join, so a key with a large share of all rows is never
     gathered in one place.  Of keys held by just the same items, as the words of a quoted passage are, only the one
     that comes first in these items is returned, with ``n``, the number of such keys.
@@ -55,16 +57,15 @@ def split_keys(shared: DataFrame, groups: DataFrame | None, turn: int) -> DataFr
     return placed.join(ends.where("c <> d").selectExpr("key", "pivot.id pivot", "pivot.component home"), "key")
 
 
-def similar_groups(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str, marks: DataFrame | None = None) -> DataFrame:
+def similar_groups(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str, marks: DataFrame | None = None) -> DataFrame:
     """(id, component) of every item linked with another one.
 
-    ``buckets(key, id, size, stored, at)`` has a row for each key of an item, ``at`` its place among them; two items are
-    compared if they share a key that is stored for the smaller one.  ``close`` is an SQL condition on the sizes ``s``
-    and ``t`` (s <= t) and the places ``i`` and ``j`` that linked items meet for the first key they share; with
+    ``shared`` is the saved result of :func:`shared_keys`; two items are compared if they share a key that is stored for the
+    smaller one.  ``close`` is an SQL condition on the sizes ``s`` and ``t`` (s <= t) and the places ``i`` and ``j`` (the
+    ``at`` of both) that linked items meet for the first key they share; with
     ``marks(id, marks)`` it may also compare the items' marks ``x`` and ``y``.  ``linked`` takes distinct pairs (a, b) and
     returns those that are similar.
     """
-    shared = saved(shared_keys(buckets), "shared-keys")
     tried, stars, groups = [], [], None
     for turn in range(ROUNDS):
         met = split_keys(shared, groups, turn).where("component <> home").groupBy(F.col("id").alias("b"), F.col("pivot").alias("a")).agg(F.sum("n").alias("n"))
