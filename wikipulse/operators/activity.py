@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,16 +23,22 @@ def user_activity(base: DataFrame) -> DataFrame:
     return human_events(base).groupBy("user").agg(F.count(F.lit(1)).alias("activity_count"))
 
 
+def distinct_users_approx(rsd: float) -> Column:
+    """Estimated distinct non-null users, with at most that relative deviation, from a sketch that lists them while they are few."""
+    # The sketch leaves out empty strings, which are names here, so none is.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user"), ceil(2 * log2(1.04 / rsd))))
+
+
 def active_users_approx(base: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct human users per wiki and overall: ``scope, wiki, approx_users``.
 
-    One pass with a rollup: HyperLogLog++ sketches are merged map-side, so the
-    shuffle carries one small sketch per wiki and task, never the user names.
+    One pass with a rollup: sketches are merged map-side, so the shuffle carries
+    one per wiki and task, never all user names; a wiki with few users has a small one.
     The overall row has scope ``all`` and a null wiki; a null wiki of the data
     stays a ``wiki`` row, told apart by ``grouping``.
     """
     agg = human_events(base).rollup("wiki").agg(
-        F.approx_count_distinct("user", rsd).alias("approx_users"), F.grouping("wiki").alias("_total")
+        distinct_users_approx(rsd).alias("approx_users"), F.grouping("wiki").alias("_total")
     )
     return agg.select(
         F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.lit("wiki")).alias("scope"),

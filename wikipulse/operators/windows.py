@@ -9,12 +9,12 @@ Every event type counts, bots and repeated rows included.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.functions.text import nfc
+from wikipulse.operators.activity import distinct_users_approx
 
 
 def _windowed(base: DataFrame, page_key: Sequence[str], width: str):
@@ -49,9 +49,7 @@ def edit_wars(
     if approx_rsd is None:
         users = F.count_distinct("user")
     else:
-        # The sketch leaves out empty strings, which are names here, so none is.
-        sketch = F.hll_sketch_agg(F.concat(F.lit("u"), "user"), ceil(2 * log2(1.04 / approx_rsd)))
-        users = F.hll_sketch_estimate(sketch)
+        users = distinct_users_approx(approx_rsd)
     agg = _windowed(base, page_key, window).agg(
         users.cast("bigint").alias("unique_users"), F.count(F.lit(1)).alias("total_edits")
     )
