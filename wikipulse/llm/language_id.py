@@ -1,12 +1,13 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Each language has a model of five letters in a row.  A gram is one integer of 12 bits a letter, so its
-context and its shorter ends are shifts and masks.  The tables of all languages are merged: for each
-order one sorted array of grams with a row of log-probabilities, a column for each language.
+Each language has a model of its own, of five letters in a row, fitted on the executors.  A gram is one integer of
+12 bits a letter, so its context and its shorter ends are shifts and masks.  A model is a few sorted arrays of
+grams with their log-probabilities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ ORDER = 5
 BITS = 12
 SPACE = 32
 FLUSH_GRAMS = 1 << 21
+BATCH_GRAMS = 1 << 17
+CHANCE = 2.0
 UNKNOWN = "und"
 ADDED = ("lang_pred", "score", "cross_entropy", "accepted")
 
@@ -101,113 +104,127 @@ def merge(found: dict, lang: str, texts: list[np.ndarray]) -> None:
 
 
 @dataclass
-class LanguageModels:
-    """Merged tables: ``grams[k]``, ``scores[k]`` for runs of k + 1 letters; ``contexts``, ``backoff`` to go shorter."""
+class LanguageModel:
+    """``grams[k]`` and ``scores[k]`` for runs of k + 1 letters; ``contexts[k]`` and ``backoff[k]`` to go shorter."""
 
-    languages: list[str]
     grams: list[np.ndarray]
     scores: list[np.ndarray]
     contexts: list[np.ndarray]
     backoff: list[np.ndarray]
-    limits: np.ndarray
-    spread: np.ndarray
 
     def log_probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural log-probability of each gram's last letter after the others, in every language."""
+        """Natural log-probability of each gram's last letter after the others."""
         if order == 0:
-            return np.full((len(grams), len(self.languages)), -BITS * np.log(2), np.float32)
+            return np.full(len(grams), -BITS * np.log(2), np.float32)
         keys = self.grams[order - 1]
         at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
         out = self.scores[order - 1][at]
         missing = np.flatnonzero(keys[at] != grams)
         if len(missing):
             rest = grams[missing]
-            lower = self.log_probabilities(rest & ((1 << BITS * (order - 1)) - 1), order - 1)
-            out[missing] = lower + self._discount(rest >> BITS, order)
+            contexts = self.contexts[order - 1]
+            at = np.minimum(np.searchsorted(contexts, rest >> BITS), len(contexts) - 1)
+            known = np.where(contexts[at] == rest >> BITS, self.backoff[order - 1][at], np.float32(0))
+            out[missing] = self.log_probabilities(rest & ((1 << BITS * (order - 1)) - 1), order - 1) + known
         return out
 
-    def _discount(self, contexts: np.ndarray, order: int) -> np.ndarray:
-        keys = self.contexts[order - 1]
-        at = np.minimum(np.searchsorted(keys, contexts), len(keys) - 1)
-        return np.where((keys[at] == contexts)[:, None], self.backoff[order - 1][at], np.float32(0))
-
-    def classify(self, text: str | None) -> tuple[str, float, float | None, bool]:
-        """Language, confidence, cross-entropy in bits a letter, and whether the text is accepted."""
-        every = np.sort(text_grams(text or ""))
-        if not len(every) or not self.languages:
-            return UNKNOWN, 0.0, None, False
-        starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
-        times = np.diff(np.r_[starts, len(every)]).astype(np.float32)
-        total = np.zeros(len(self.languages))
-        for i in range(0, len(starts), 1 << 18):
-            some = slice(i, i + (1 << 18))
-            total += times[some] @ self.log_probabilities(every[starts[some]])
-        best = int(np.argmax(total))
-        bits = -total[best] / len(every) / np.log(2)
-        accepted = bits <= self.limits[best] + 4 * self.spread[best] / np.sqrt(len(every))
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(bits), bool(accepted)
-
-
-def kneser_ney(grams: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
-    """Merged models from each language's five-letter grams and their counts.
-
-    Shorter grams count how many different letters they follow.  The limit for accepting a text lies
-    three quarters of the way from the cross-entropy of a language's own letters to that of the nearest
-    other language's letters; with one language it is twice its own.
+
+def kneser_ney(grams: np.ndarray, n: np.ndarray) -> LanguageModel:
+    """A model from a language's sorted five-letter grams and their counts.
+
+    Shorter grams count how many different letters they follow.
     """
-    languages = sorted(grams)
-    if not languages:
-        return LanguageModels([], [], [], [], [], np.zeros(0), np.zeros(0))
-    counts = [grams[x] for x in languages]
-    levels = [counts]
+    levels = [(grams, n)]
     for order in range(ORDER - 1, 0, -1):
-        mask = (1 << BITS * order) - 1
-        levels.insert(0, [tally([g & mask], [np.ones(len(g), np.int64)]) for g, _ in levels[0]])
-    tables = LanguageModels(languages, [], [], [], [], np.zeros(0), np.zeros(0))
-    for order, level in enumerate(levels, 1):
-        keys = np.unique(np.concatenate([g for g, _ in level]))
-        contexts = np.unique(keys >> BITS)
-        backoff = np.zeros((len(contexts), len(languages)))
-        seen = np.zeros((len(keys), len(languages)))
-        for k, (own, n) in enumerate(level):
-            once, twice = np.count_nonzero(n == 1), np.count_nonzero(n == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            place = np.searchsorted(contexts, own >> BITS)
-            total = np.bincount(place, n, len(contexts))
-            kinds = np.bincount(place, minlength=len(contexts))
-            backoff[:, k] = np.log(np.where(total > 0, discount * kinds / np.maximum(total, 1), 1))
-            seen[np.searchsorted(keys, own), k] = (n - discount) / total[place]
-        lower = tables.log_probabilities(keys & ((1 << BITS * (order - 1)) - 1), order - 1)
-        scores = np.log(seen + np.exp(lower + backoff[np.searchsorted(contexts, keys >> BITS)]))
-        tables.grams.append(keys)
-        tables.scores.append(scores.astype(np.float32))
-        tables.contexts.append(contexts)
-        tables.backoff.append(backoff.astype(np.float32))
-    cross = np.zeros((len(languages), len(languages)))
-    spread = np.zeros(len(languages))
-    for k, (own, n) in enumerate(counts):
-        bits = -tables.log_probabilities(own) / np.log(2)
-        cross[k] = (bits * n[:, None]).sum(0) / n.sum()
-        spread[k] = np.sqrt(((bits[:, k] - cross[k, k]) ** 2 * n).sum() / n.sum())
-    self_bits = np.diag(cross)
-    others = np.where(np.eye(len(languages), dtype=bool), np.inf, cross).min(0)
-    tables.limits = np.where(np.isfinite(others), self_bits + 0.75 * (others - self_bits), 2 * self_bits)
-    tables.spread = spread
-    return tables
-
-
-def train(texts: DataFrame) -> LanguageModels:
-    """Models from all rows of ``texts(text, lang)``; rows with a null in either are left out.
-
-    Grams are counted over every text, and the models keep all of them: those seen once set the discounts and
-    the limits.  The tables have a cell for each distinct gram and language and must fit into memory.
+        shorter = levels[0][0] & ((1 << BITS * order) - 1)
+        levels.insert(0, tally([shorter], [np.ones(len(shorter), np.int64)]))
+    model = LanguageModel([], [], [], [])
+    for order, (own, n) in enumerate(levels, 1):
+        once, twice = np.count_nonzero(n == 1), np.count_nonzero(n == 2)
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        contexts, place = np.unique(own >> BITS, return_inverse=True)
+        total = np.bincount(place, n)
+        backoff = np.log(discount * np.bincount(place) / total)
+        lower = model.log_probabilities(own & ((1 << BITS * (order - 1)) - 1), order - 1)
+        model.scores.append(np.log((n - discount) / total[place] + np.exp(lower + backoff[place])).astype(np.float32))
+        model.grams.append(own)
+        model.contexts.append(contexts)
+        model.backoff.append(backoff.astype(np.float32))
+    return model
+
+
+def fit(table: pa.Table) -> pa.Table:
+    """The model of one language's rows (lang, gram, n), a row for each order."""
+    ordered = table.sort_by("gram")
+    model = kneser_ney(ordered["gram"].to_numpy(), ordered["n"].to_numpy())
+    return pa.table({
+        "lang": [table["lang"][0].as_py()] * ORDER, "level": pa.array(range(ORDER), pa.int32()),
+        "grams": pa.array(model.grams, pa.list_(pa.int64())), "scores": pa.array(model.scores, pa.list_(pa.float32())),
+        "contexts": pa.array(model.contexts, pa.list_(pa.int64())), "backoff": pa.array(model.backoff, pa.list_(pa.float32())),
+    })
+
+
+@dataclass
+class LanguageModels:
+    """Every language's model, and the cross-entropy up to which a text counts as written in it."""
+
+    languages: list[str]
+    models: list[LanguageModel]
+    limits: dict[str, float]
+
+    def classify(self, texts: list[str | None]) -> Iterator[tuple[str, float, float | None, bool]]:
+        """Language, confidence, cross-entropy and whether it is within the limit, for each text."""
+        waiting: list = []
+        size = 0
+        for text in texts:
+            every = np.sort(text_grams(text or ""))
+            starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][: len(every)])
+            waiting.append((every[starts], np.diff(np.r_[starts, len(every)]), len(every)))
+            size += len(starts)
+            if size > BATCH_GRAMS:
+                yield from self._best(waiting)
+                waiting, size = [], 0
+        yield from self._best(waiting)
+
+    def _best(self, texts: list[tuple[np.ndarray, np.ndarray, int]]) -> Iterator[tuple[str, float, float | None, bool]]:
+        given = [x for x in texts if x[2]] if self.models else []
+        if given:
+            grams, times = (np.concatenate([x[k] for x in given]) for k in (0, 1))
+            starts = np.cumsum([0, *(len(x[0]) for x in given[:-1])])
+            totals = iter(np.stack([np.add.reduceat(m.log_probabilities(grams) * times, starts) for m in self.models], 1))
+        for _, _, letters in texts:
+            if not letters or not given:
+                yield UNKNOWN, 0.0, None, False
+                continue
+            total = next(totals)
+            best = int(np.argmax(total))
+            bits = -total[best] / letters / np.log(2) - CHANCE / np.sqrt(letters)
+            accepted = bits <= self.limits.get(self.languages[best], np.inf)
+            yield self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(bits), bool(accepted)
+
+
+def train(texts: DataFrame, least_accepted: float = 0.99, allowance: float = 1.1) -> LanguageModels:
+    """Models and limits from all rows of ``texts(text, lang)``; rows with a null in either are left out.
+
+    A tenth of the texts, by a hash of the text, is kept out of the models and sets the limits: ``allowance`` times the
+    cross-entropy that ``least_accepted`` of a language's kept-out texts stay within.  A language without such texts gets
+    the highest limit of the others, and without any the limit is infinite.  Every gram of the other texts is kept.  Models
+    are fitted on executors, a language at a time, and the driver passes on each language's own grams, nothing more.
     """
     rows = texts.select("text", F.col("lang").cast("string").alias("lang")).dropna()
-    counts = rows.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = counts.toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
-    grams, n = table["gram"].to_numpy(), table["n"].to_numpy()
-    languages, starts = np.unique(table["lang"].to_numpy().astype(object), return_index=True)
-    return kneser_ney({x: (grams[a:b], n[a:b]) for x, a, b in zip(languages.tolist(), starts, [*starts[1:], len(n)])})
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    counts = rows.where(~kept_out).mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    kinds = "lang string, level int, grams array<long>, scores array<float>, contexts array<long>, backoff array<float>"
+    table = counts.groupBy("lang").applyInArrow(fit, kinds).toArrow().sort_by([("lang", "ascending"), ("level", "ascending")])
+    arrays = [[x.values.to_numpy() for x in table[name]] for name in ("grams", "scores", "contexts", "backoff")]
+    models = [LanguageModel(*(x[i : i + ORDER] for x in arrays)) for i in range(0, len(table), ORDER)]
+    found = LanguageModels(table["lang"].to_pylist()[::ORDER], models, {})
+    if models:
+        known = identify(rows.where(kept_out), found).where("lang_pred = lang").groupBy("lang")
+        limits = {r[0]: allowance * r[1] for r in known.agg(F.percentile_approx("cross_entropy", least_accepted, 10_000)).collect()}
+        highest = max(limits.values(), default=float("inf"))
+        found.limits = {x: limits.get(x, highest) for x in found.languages}
+    return found
 
 
 def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -215,8 +232,9 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
 
     lang_pred is the language whose model needs the fewest bits a letter.  It is ``und``, with score 0 and
     not accepted, for a null text or one without a letter.  ``accepted`` is false as well where even the best
-    model needs more bits than its calibrated limit.  Other columns, nulls and repeated rows
-    stay as they are; columns that already have one of the new names are replaced.
+    model needs more bits than its calibrated limit; ``cross_entropy`` is in bits a letter, less what chance may add to a
+    short text.  Other columns, nulls and repeated rows stay as they are; columns that already have one of the new names
+    are replaced.
     """
     documents = documents.drop(*ADDED)
     shared = documents.sparkSession.sparkContext.broadcast(models)
@@ -224,15 +242,13 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
 
     def classify(batches):
         for batch in batches:
-            found = [shared.value.classify(x) for x in batch.column(at).to_pylist()]
-            columns = list(zip(*found)) or [[]] * 4
+            columns = list(zip(*shared.value.classify(batch.column(at).to_pylist()))) or [[]] * 4
             kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns, kinds)], [*batch.schema.names, *ADDED])
 
     added = [StructField(name, kind) for name, kind in zip(ADDED, (StringType(), DoubleType(), DoubleType(), BooleanType()))]
     return documents.mapInArrow(classify, StructType([*documents.schema, *added]))
 
-
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the third of all documents that training never reads."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
