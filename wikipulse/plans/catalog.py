@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.operators import activity, changes, clustering, completeness, editors, edits, keys, pages, quality, reporting, windows
+from wikipulse.operators import activity, changes, clustering, completeness, editors, edits, keys, pages, payloads, quality, reporting, windows
 from wikipulse.plans import backfill, batch, incremental, refresh
 from wikipulse.plans.routing import write_event_tables
 from wikipulse.schemas import EDIT_KEY
@@ -463,6 +463,11 @@ def missing_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return completeness.missing_offsets(_messages(spark, folder))
 
 
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the log's payloads with its JSON types, and since when it is sent."""
+    return payloads.payload_fields(_messages(spark, folder))
+
+
 def lost_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Edits that reached only one of the two stored tables."""
     return completeness.lost_edits(_base(spark, folder), _edits(spark, folder))
