@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.llm import language_id, line_dedup, mixing, ngram_jaccard, packing
-from wikipulse.llm.jobs import source_levels
+from wikipulse.llm import language_id, line_dedup, mixing, ngram_jaccard, packing, token_counts
+from wikipulse.llm.jobs import public_vocabulary, source_levels
 from wikipulse.llm.storage import saved
 
 
@@ -36,8 +36,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents chosen, some for a second epoch, so that small sources weigh more than their size."""
-    return mixing.mix(docs, source_levels()).select(docs.columns)
+    """Documents chosen, some for a second epoch, so that small sources weigh more than their share of the tokens."""
+    sized = saved(token_counts.with_token_counts(docs, public_vocabulary(), "_tokens"), "sized-documents")
+    return mixing.mix(sized, source_levels(), tokens=F.col("_tokens")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

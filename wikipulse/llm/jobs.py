@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.llm import embedding_dedup, exact_dedup, language_id, line_dedup, mixing, ngram_jaccard, packing, quality_rules, secrets, token_counts, toxicity
+from wikipulse.llm.storage import saved
 
 TOXICITY_TRAIN_ROWS = 40_000
 
@@ -16,6 +17,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def public_vocabulary() -> dict[bytes, int]:
+    """Pieces and ids of the byte-level vocabulary in TOKENIZER_DIR."""
+    return token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_jaccard.near_duplicates(_table(spark, folder, "documents"))
@@ -32,8 +38,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_count_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document under a public byte-level vocabulary."""
-    vocabulary = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return token_counts.token_counts(_table(spark, folder, "documents"), vocabulary)
+    return token_counts.token_counts(_table(spark, folder, "documents"), public_vocabulary())
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +60,9 @@ def source_levels() -> dict:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents chosen so that sources come close to their target weights, with the epoch of each copy."""
-    chosen = mixing.mix(_table(spark, folder, "documents"), source_levels())
-    return chosen.select("doc_id", "lang", "source", mixing.word_count(F.col("text")).alias("n_words"), "epoch")
+    """Documents chosen so that sources come close to their target weights in tokens, with the epoch of each copy."""
+    sized = token_counts.with_token_counts(_table(spark, folder, "documents").select("doc_id", "lang", "source", "text"), public_vocabulary())
+    return mixing.mix(saved(sized.drop("text"), "sized-documents"), source_levels(), tokens=F.col("n_tokens"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

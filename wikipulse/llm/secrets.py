@@ -130,11 +130,20 @@ def listed(spans: Column) -> Column:
 
 
 def samples(documents: DataFrame, size: int = 5000) -> DataFrame:
-    """Labelled samples (value, random): identifiers are the words of about ``size`` documents, chosen by a hash
-    of their ids; random strings are digests of the ids, in hexadecimal and base 64."""
+    """Labelled samples (value, random) from about ``size`` documents, chosen by a hash of their ids.
+
+    Identifiers are their words, digits and slashes included, and for each document a few of its words joined to a path and
+    to a name, a number, a padded counter and a dated path, so that these are ordinary even where texts hold few.  Random strings are digests of the ids, in
+    hexadecimal and base 64.
+    """
     total = max(1, documents.count())
     chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < size)
     digest = F.sha2(F.concat_ws(":", F.lit("sample"), "doc_id"), 256)
     random = F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("value")
-    words = F.explode(F.split(F.coalesce("text", F.lit("")), r"[^A-Za-z_-]+")).alias("value")
-    return chosen.select(random, F.lit(True).alias("random")).union(chosen.select(words, F.lit(False)))
+    code = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62))
+    day = F.date_format(F.date_from_unix_date((code % 20_000).cast("int")), "/yyyy/MM/dd/")
+    numbers = F.array(code.cast("string"), F.concat(F.lit("_"), F.lpad((code % 100_000).cast("string"), 20, "0")), F.concat(day, code % 100_000))
+    words = F.split(F.coalesce("text", F.lit("")), r"[^A-Za-z0-9+/_-]+")
+    names = F.array(*(F.array_join(F.slice(words, 1, 20), sign) for sign in "/_-"))
+    ordinary = F.explode(F.concat(words, names, numbers)).alias("value")
+    return chosen.select(random, F.lit(True).alias("random")).union(chosen.select(ordinary, F.lit(False)))

@@ -10,8 +10,12 @@ from __future__ import annotations
 import base64
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
+
+from wikipulse.llm.words import words
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CACHED_WORDS = 1 << 18
@@ -101,3 +105,31 @@ def token_counts(documents: DataFrame, vocabulary) -> DataFrame:
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(count, f"doc_id {dict(rows.dtypes)['doc_id']}, n_words long, n_tokens long")
+
+
+def with_token_counts(documents: DataFrame, vocabulary, column: str = "n_tokens") -> DataFrame:
+    """``documents`` with the tokens of each whole text in ``column``, which replaces one of that name.
+
+    Counts are those of :func:`token_counts`; a word is counted once for all its places in a few megabytes of text.
+    """
+    documents = documents.drop(column)
+    automaton = documents.sparkSession.sparkContext.broadcast(LongestMatch(vocabulary))
+    at = documents.columns.index("text")
+
+    def count(batches):
+        known: dict[int, int] = {}
+        for batch in batches:
+            totals = [np.zeros(0)]
+            for part in words(batch.column(at)):
+                codes, first, place = np.unique(part.hash, return_index=True, return_inverse=True)
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                sizes = np.zeros(len(codes))
+                for k, (code, i) in enumerate(zip(codes.tolist(), first)):
+                    if code not in known:
+                        known[code] = automaton.value.count(part.data[part.start[i] : part.end[i]].tobytes())
+                    sizes[k] = known[code]
+                totals.append(np.bincount(part.row, sizes[place], part.rows))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(totals).astype(np.int64))], [*batch.schema.names, column])
+
+    return documents.mapInArrow(count, StructType([*documents.schema, StructField(column, LongType())]))
