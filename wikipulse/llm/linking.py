@@ -19,6 +19,7 @@ from wikipulse.llm.storage import saved
 
 
 ROUNDS = 2
+LATER_TESTS = 6
 
 
 def shared_keys(buckets: DataFrame) -> DataFrame:
@@ -44,32 +45,40 @@ def shared_keys(buckets: DataFrame) -> DataFrame:
     return rows.join(alike.select("key", "n"), "key")
 
 
-def split_keys(shared: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+def split_keys(shared: DataFrame, groups: DataFrame | None, turn: int, pivots: int = 1) -> DataFrame:
     """Rows of keys held in more than one group, with each key's ``pivot``, a stored item, and the pivot's group ``home``.
 
     A seeded hash of the items picks the pivots, so keys with common holders tend to have the same one.
+    With more ``pivots``, each row comes once for each of them.
     """
     placed = shared.withColumn("component", F.col("id"))
     if groups:
         placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    pivot = F.min(F.when(F.col("stored"), F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")))
-    ends = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"), pivot.alias("pivot"))
-    return placed.join(ends.where("c <> d").selectExpr("key", "pivot.id pivot", "pivot.component home"), "key")
+    chosen = [F.min(F.when(F.col("stored"), F.struct(F.xxhash64("id", F.lit(turn + ROUNDS * k)), "id", "component"))) for k in range(pivots)]
+    ends = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"), *(c.alias(f"pivot{k}") for k, c in enumerate(chosen)))
+    split = ends.where("c <> d")
+    if pivots == 1:
+        return placed.join(split.selectExpr("key", "pivot0.id pivot", "pivot0.component home"), "key")
+    several = placed.join(split.select("key", F.array(*(f"pivot{k}" for k in range(pivots))).alias("pivots")), "key")
+    return several.select(*placed.columns, F.explode("pivots").alias("p")).select(*placed.columns, F.col("p.id").alias("pivot"), F.col("p.component").alias("home"))
 
 
-def similar_groups(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str, marks: DataFrame | None = None) -> DataFrame:
+def similar_groups(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str, marks: DataFrame | None = None, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs, later_pivots: int = 1) -> DataFrame:
     """(id, component) of every item linked with another one.
 
     ``shared`` is the saved result of :func:`shared_keys`; two items are compared if they share a key that is stored for the
     smaller one.  ``close`` is an SQL condition on the sizes ``s`` and ``t`` (s <= t) and the places ``i`` and ``j`` (the
     ``at`` of both) that linked items meet for the first key they share; with
     ``marks(id, marks)`` it may also compare the items' marks ``x`` and ``y``.  ``linked`` takes distinct pairs (a, b) and
-    returns those that are similar.
+    returns those that are similar.  ``likely`` may drop pairs (a, b, n) that can't be similar; an item is
+    then first compared with one of those that can.  With more ``later_pivots`` it has as many items to choose from for each key
+    after the first round, and is compared with the LATER_TESTS best, which links members of a loose group that differ from most others.
     """
     tried, stars, groups = [], [], None
     for turn in range(ROUNDS):
-        met = split_keys(shared, groups, turn).where("component <> home").groupBy(F.col("id").alias("b"), F.col("pivot").alias("a")).agg(F.sum("n").alias("n"))
-        tried.append(saved(met.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).selectExpr("best.a a", "b"), "first-pairs"))
+        met = split_keys(shared, groups, turn, later_pivots if turn else 1).where("component <> home").groupBy(F.col("id").alias("b"), F.col("pivot").alias("a")).agg(F.sum("n").alias("n"))
+        best = F.slice(F.sort_array(F.collect_list(F.struct("n", "a")), asc=False), 1, LATER_TESTS) if turn and later_pivots > 1 else F.array(F.max(F.struct("n", "a")))
+        tried.append(saved(likely(met).groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b"), "first-pairs"))
         stars.append(saved(linked(tried[-1]), "first-links"))
         groups = saved(components(reduce(DataFrame.union, stars)), "first-groups")
 

@@ -22,6 +22,7 @@ from wikipulse.llm.words import grams, mix, words
 COMMON_TOKENS = 1 << 19
 COMMON_IN_BATCH = 4
 MARKS = 8
+LATER_PIVOTS = 12
 
 
 def shingle_sets(column, size: int) -> Iterator[np.ndarray]:
@@ -216,16 +217,18 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         tokens = lists.values.to_numpy().view(np.uint64)
         return [np.append(n, tokens[i:j]) for n, i, j in zip(sizes, edges[:-1], edges[1:])]
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame) -> DataFrame:
         named = pairs.join(first_rows.selectExpr("set_id a", "row_id r", "n_shingles s", "marks x"), "a")
-        named = named.join(first_rows.selectExpr("set_id b", "row_id q", "n_shingles t", "marks y"), "b").where(alike)
-        named = saved(named.select("a", "b", "r", "q"), "pairs")
+        return named.join(first_rows.selectExpr("set_id b", "row_id q", "n_shingles t", "marks y"), "b").where(alike).drop("s", "t", "x", "y")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        named = saved(likely(pairs).select("a", "b", "r", "q"), "pairs")
         prefixes = wanted_rows(whole_rows.select("row_id", "n_shingles", "prefix"), named, prefix)
         near = saved(compared(named, prefixes, lambda a, b: prefixes_enough(a, b, percent)), "near-pairs")
         return compared(near, wanted_rows(texts, near, whole), lambda a, b: sets_enough(a, b, percent)).select("a", "b")
 
     close = f"100 * s >= {percent} * t and {100 + percent} * least(s - i, t - j) >= {percent} * (s + t)"
-    groups = similar_groups(saved(shared_keys(buckets), "shared-keys"), linked, f"{close} and {alike}", first_rows.selectExpr("set_id id", "marks"))
+    groups = similar_groups(saved(shared_keys(buckets), "shared-keys"), linked, f"{close} and {alike}", first_rows.selectExpr("set_id id", "marks"), likely, LATER_PIVOTS)
     placed = sets.select("doc_id", "set_id").join(groups, F.col("set_id") == F.col("id"), "left")
     placed = placed.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
