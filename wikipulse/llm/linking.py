@@ -47,17 +47,19 @@ def shared_keys(buckets: DataFrame) -> DataFrame:
 def split_keys(shared: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """Rows of keys held in more than one group, with each key's ``pivot``, a stored item, and the pivot's group ``home``.
 
-    A seeded hash of the items picks the pivots, so keys with common holders tend to have the same one.
+    The pivot of a key is the holder with the least ``at``.  Changed copies have keys of their own, which come before
+    the shared ones if rare keys are first, so this is the text they were made from rather than another changed copy.
+    Of equal ones a seeded hash of the items picks it, so keys with common holders tend to have the same pivot.
     """
     placed = shared.withColumn("component", F.col("id"))
     if groups:
         placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    pivot = F.min(F.when(F.col("stored"), F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")))
+    pivot = F.min(F.when(F.col("stored"), F.struct("at", F.xxhash64("id", F.lit(turn)), "id", "component")))
     ends = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"), pivot.alias("pivot"))
     return placed.join(ends.where("c <> d").selectExpr("key", "pivot.id pivot", "pivot.component home"), "key")
 
 
-def similar_groups(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str, marks: DataFrame | None = None) -> DataFrame:
+def similar_groups(shared: DataFrame, linked: Callable[[DataFrame], DataFrame], close: str, marks: DataFrame | None = None, rounds: int = ROUNDS) -> DataFrame:
     """(id, component) of every item linked with another one.
 
     ``shared`` is the saved result of :func:`shared_keys`; two items are compared if they share a key that is stored for the
@@ -67,13 +69,13 @@ def similar_groups(shared: DataFrame, linked: Callable[[DataFrame], DataFrame],
     returns those that are similar.
     """
     tried, stars, groups = [], [], None
-    for turn in range(ROUNDS):
+    for turn in range(rounds):
         met = split_keys(shared, groups, turn).where("component <> home").groupBy(F.col("id").alias("b"), F.col("pivot").alias("a")).agg(F.sum("n").alias("n"))
         tried.append(saved(met.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).selectExpr("best.a a", "b"), "first-pairs"))
         stars.append(saved(linked(tried[-1]), "first-links"))
         groups = saved(components(reduce(DataFrame.union, stars)), "first-groups")
 
-    split = split_keys(shared, groups, ROUNDS)
+    split = split_keys(shared, groups, rounds)
     placed = saved(split.join(marks, "id") if marks else split.withColumn("marks", F.lit(None)), "split-keys")
     left = placed.where("stored").selectExpr("key", "id a", "size s", "at i", "component c", "marks x")
     right = placed.selectExpr("key", "id b", "size t", "at j", "component d", "marks y")

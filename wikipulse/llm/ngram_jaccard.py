@@ -225,7 +225,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         return compared(near, wanted_rows(texts, near, whole), lambda a, b: sets_enough(a, b, percent)).select("a", "b")
 
     close = f"100 * s >= {percent} * t and {100 + percent} * least(s - i, t - j) >= {percent} * (s + t)"
-    groups = similar_groups(saved(shared_keys(buckets), "shared-keys"), linked, f"{close} and {alike}", first_rows.selectExpr("set_id id", "marks"))
+    groups = similar_groups(saved(shared_keys(buckets), "shared-keys"), linked, f"{close} and {alike}", first_rows.selectExpr("set_id id", "marks"), rounds=1)
     placed = sets.select("doc_id", "set_id").join(groups, F.col("set_id") == F.col("id"), "left")
     placed = placed.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
