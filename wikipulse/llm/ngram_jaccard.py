@@ -1,14 +1,14 @@
-"""Exact near-duplicate groups: Jaccard similarity of word shingles, filtered by several token orders.
+"""Exact near-duplicate groups: Jaccard similarity of word shingles, filtered by prefixes and parities.
 
 If two sets overlap enough, their prefixes share a token under any order of all tokens.  The
-first order is rarest first, so that passages which many documents quote stay out of the
-prefixes; documents whose prefixes share enough tokens are candidates.  A candidate pair must then
-also meet under two orders of the hash values before the whole sets are compared.
+order is rarest first, so that passages which many documents quote stay out of the prefixes;
+documents whose prefixes share a token are candidates.  Parities of the hashes, with more bits for
+larger sets, then bound how much a pair differs, and only what they let pass is compared as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,33 @@ def set_id(found: np.ndarray) -> int:
     return int(mix(folded).view(np.int64)[0])
 
 
-def parities(found: np.ndarray) -> np.ndarray:
-    """MARKS 64-bit integers: each bit tells whether an odd number of the hashes falls on it.
+def parities(found: np.ndarray, bits: int = 64 * MARKS) -> np.ndarray:
+    """``bits`` bits as bytes: each tells whether an odd number of the hashes falls on it.
 
     Bits that differ between two sets are at most as many as the hashes that only one of them has.
     """
-    odd = np.bincount((found % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def long_parities(found: np.ndarray) -> bytes:
+    """Parities with at least two bits a hash; empty for a set so small that its marks have as many."""
+    bits = 64 * MARKS
+    while bits < 2 * len(found):
+        bits *= 2
+    return parities(found, bits).tobytes() if bits > 64 * MARKS else b""
+
+
+def parities_allow(a: bytes, b: bytes, total: int, percent: int) -> bool:
+    """Whether two sets of ``total`` hashes together can be similar, by their :func:`long_parities`.
+
+    The longer parities are folded to the length of the shorter ones.
+    """
+    length = min(len(a), len(b))
+    if not length:
+        return True
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(v, np.uint8).reshape(-1, length)) for v in (a, b))
+    return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * total
 
 
 def common_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,11 +78,12 @@ def common_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.nda
 
     def count(batches):
         for batch in batches:
-            every = np.sort(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)]))
-            starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.zeros(0, np.int64)
-            times = np.diff(np.r_[starts, len(every)])
-            often = times >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(every[starts[often]].view(np.int64)), pa.array(times[often])], ["token", "n"])
+            every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)])
+            every.sort()
+            later = every[COMMON_IN_BATCH - 1 :]
+            often = np.unique(later[later == every[: len(later)]])
+            times = np.searchsorted(every, often, "right") - np.searchsorted(every, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(times)], ["token", "n"])
 
     counts = documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toArrow()
@@ -76,7 +97,8 @@ def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     ``set_id`` is equal for equal shingle sets and null for an empty one.  ``stored`` tells how many
     tokens of ``prefix`` are enough for the smaller document of a pair.  A task gives the prefix of a set
-    once; it is null in the set's other rows.  ``marks`` are the set's :func:`parities`.
+    once; it is null in the set's other rows.  ``marks`` are the set's :func:`parities` as MARKS integers,
+    ``parity`` its :func:`long_parities`.
     """
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
 
@@ -84,15 +106,16 @@ def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
         tokens, counts = common.value
         seen: set[int] = set()
         for batch in batches:
-            n, ids, stored, prefixes, marks = [], [], [], [], []
+            n, ids, stored, prefixes, marks, parity = [], [], [], [], [], []
             for found in shingle_sets(batch.column(batch.num_columns - 1), size):
                 k = len(found)
                 n.append(k)
-                marks.append(parities(found))
+                marks.append(parities(found).view(np.int64))
                 ids.append(set_id(found) if k else None)
                 stored.append(k - -(-2 * percent * k // (100 + percent)) + 1 if k else 0)
                 if not k or ids[-1] in seen:
                     prefixes.append(None)
+                    parity.append(None)
                     continue
                 seen.add(ids[-1])
                 rank = np.zeros(k, np.int64)
@@ -101,18 +124,42 @@ def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     rank = np.where(tokens[at] == found, counts[at], 0)
                 order = np.argsort(rank, kind="stable")[: k - -(-percent * k // 100) + 1]
                 prefixes.append(found[order].view(np.int64))
+                parity.append(long_parities(found))
             given = [x for x in prefixes if x is not None]
             ends = np.cumsum([0, *(0 if x is None else len(x) for x in prefixes)]).astype(np.int32)
             missing = pa.array([x is None for x in prefixes], pa.bool_())
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *given])), mask=missing)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(stored, pa.int32()), lists, pa.array(marks, pa.list_(pa.int64()))],
-                [*batch.schema.names[:-1], "n_shingles", "set_id", "stored", "prefix", "marks"],
+                [*batch.columns[:-1], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(stored, pa.int32()), lists, pa.array(marks, pa.list_(pa.int64())), pa.array(parity, pa.binary())],
+                [*batch.schema.names[:-1], "n_shingles", "set_id", "stored", "prefix", "marks", "parity"],
             )
 
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text")
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(sign, f"doc_id {kind}, row_id long, n_shingles long, set_id long, stored int, prefix array<long>, marks array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, row_id long, n_shingles long, set_id long, stored int, prefix array<long>, marks array<long>, parity binary")
+
+
+def repeated_tokens(sets: DataFrame) -> DataFrame:
+    """(key, id, size, stored, at) of the prefix tokens that come more than once in all of ``sets``, and of few others.
+
+    Most tokens come once.  They are counted by themselves and left out before wider rows are shuffled.
+    """
+    times = sets.select(F.explode("prefix").alias("key")).groupBy("key").count()
+    bitmap = sets.sparkSession.sparkContext.broadcast(row_filter(times.where("count > 1").select("key")))
+
+    def pick(batches):
+        for batch in batches:
+            ids, sizes, stored = (batch.column(k).to_numpy() for k in range(3))
+            keys, lengths = batch.column(3).flatten().to_numpy(), batch.column(3).value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(ids)), lengths)
+            at = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            keep = may_hold(bitmap.value, keys)
+            keys, row, at = keys[keep], row[keep], at[keep]
+            columns = [keys, ids[row], sizes[row], at < stored[row], at.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "id", "size", "stored", "at"])
+
+    rows = sets.where("prefix is not null").select("set_id", "n_shingles", "stored", "prefix")
+    return rows.mapInArrow(pick, "key long, id long, size long, stored boolean, at int")
 
 
 def meet(a: np.ndarray, b: np.ndarray) -> int:
@@ -121,18 +168,6 @@ def meet(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def prefixes_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two rarest-first prefixes share as many tokens as similar sets must share there.
-
-    Each array starts with the size of its set.  All shared tokens up to the end of the prefix that ends
-    first lie in both, and at most the tokens behind that prefix can be shared later.
-    """
-    sizes = int(a[0]), int(b[0])
-    needed = -(-percent * sum(sizes) // (100 + percent))
-    behind = max(sizes[0] - len(a) + 1, sizes[1] - len(b) + 1)
-    return meet(a[1:], b[1:]) >= max(1, needed - behind)
-
-
 def sets_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted shingle sets have at least ``percent`` % of their union in common.
 
@@ -150,25 +185,22 @@ def sets_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def compared(pairs: DataFrame, tokens: DataFrame, enough: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
-    """The pairs (a, b, r, q) whose rows r and q of ``tokens(row_id, tokens)`` pass a test."""
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``pairs(a, b, r, q)`` whose rows r and q of ``sets(row_id, tokens)`` are similar."""
 
     def keep(batches):
         for batch in batches:
-            x, y = ([np.frombuffer(v, np.uint64) for v in batch.column(k).to_pylist()] for k in (4, 5))
-            passed = pa.array([enough(a, b) for a, b in zip(x, y)], pa.bool_())
-            yield batch.select(["a", "b", "r", "q"]).filter(passed)
-
-    full = pairs.join(tokens.selectExpr("row_id q", "tokens y"), "q").join(tokens.selectExpr("row_id r", "tokens x"), "r")
-    return full.select("a", "b", "r", "q", "x", "y").mapInArrow(keep, "a long, b long, r long, q long").distinct()
+            x, y = batch.column(2), batch.column(3)
+            passed = [sets_enough(*(np.frombuffer(v[k].as_buffer(), np.uint64) for v in (x, y)), percent) for k in range(batch.num_rows)]
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
+    full = pairs.join(sets.selectExpr("row_id q", "tokens y"), "q").join(sets.selectExpr("row_id r", "tokens x"), "r")
+    return full.select("a", "b", "x", "y").mapInArrow(keep, "a long, b long").distinct()
 
-def wanted_rows(rows: DataFrame, pairs: DataFrame, tokens: Callable[[pa.RecordBatch], list[np.ndarray]]) -> DataFrame:
-    """(row_id, tokens) of the rows that ``pairs`` name, each once a task, and of few others.
 
-    ``tokens`` gives the arrays for a batch of ``rows``, whose first column is row_id.
-    """
-    bitmap = rows.sparkSession.sparkContext.broadcast(row_filter(pairs.select("r").union(pairs.select("q"))))
+def wanted_sets(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """(row_id, tokens) of the rows of ``texts(row_id, text)`` that ``pairs`` name, each once a task, and of few others."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(row_filter(pairs.select("r").union(pairs.select("q"))))
 
     def pick(batches):
         seen: set[int] = set()
@@ -179,9 +211,10 @@ def wanted_rows(rows: DataFrame, pairs: DataFrame, tokens: Callable[[pa.RecordBa
                 keep[k] = ids[k] not in seen
                 seen.add(ids[k])
             batch = batch.filter(pa.array(keep))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in tokens(batch)], pa.binary())], ["row_id", "tokens"])
+            tokens = pa.array([x.tobytes() for x in shingle_sets(batch.column(1), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["row_id", "tokens"])
 
-    return rows.mapInArrow(pick, "row_id long, tokens binary")
+    return texts.mapInArrow(pick, "row_id long, tokens binary")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -196,36 +229,31 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     """
     signed = saved(signatures(documents, size, percent), "signatures")
     sets = signed.where("set_id is not null")
-    buckets = sets.select(
-        F.col("set_id").alias("id"), F.col("n_shingles").alias("size"), "stored", F.posexplode("prefix").alias("at", "key")
-    ).selectExpr("key", "id", "size", "at < stored stored", "at")
+    buckets = saved(repeated_tokens(sets), "repeated-tokens")
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), "text")
 
     whole_rows = sets.where("prefix is not null")
-    first = F.min_by(F.struct("row_id", "n_shingles", "marks"), "row_id").alias("first")
+    first = F.min_by(F.struct("row_id", "n_shingles", "marks", "parity"), "row_id").alias("first")
     first_rows = saved(whole_rows.groupBy("set_id").agg(first).select("set_id", "first.*"), "sets")
     apart = " + ".join(f"bit_count(x[{k}] ^ y[{k}])" for k in range(MARKS))
     alike = f"{100 + percent} * ({apart}) <= {100 - percent} * (s + t)"
 
-    def whole(batch):
-        return list(shingle_sets(batch.column(1), size))
-
-    def prefix(batch):
-        sizes, lists = batch.column(1).to_numpy().astype(np.uint64), batch.column(2)
-        edges = lists.offsets.to_numpy()
-        tokens = lists.values.to_numpy().view(np.uint64)
-        return [np.append(n, tokens[i:j]) for n, i, j in zip(sizes, edges[:-1], edges[1:])]
+    def allow(batches):
+        for batch in batches:
+            totals, x, y = (batch.column(k).to_pylist() for k in (4, 5, 6))
+            passed = [parities_allow(u, v, total, percent) for total, u, v in zip(totals, x, y)]
+            yield batch.select(["a", "b", "r", "q"]).filter(pa.array(passed, pa.bool_()))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        named = pairs.join(first_rows.selectExpr("set_id a", "row_id r", "n_shingles s", "marks x"), "a")
-        named = named.join(first_rows.selectExpr("set_id b", "row_id q", "n_shingles t", "marks y"), "b").where(alike)
-        named = saved(named.select("a", "b", "r", "q"), "pairs")
-        prefixes = wanted_rows(whole_rows.select("row_id", "n_shingles", "prefix"), named, prefix)
-        near = saved(compared(named, prefixes, lambda a, b: prefixes_enough(a, b, percent)), "near-pairs")
-        return compared(near, wanted_rows(texts, near, whole), lambda a, b: sets_enough(a, b, percent)).select("a", "b")
+        named = pairs.join(first_rows.selectExpr("set_id a", "row_id r", "n_shingles s", "marks x", "parity u"), "a")
+        named = named.join(first_rows.selectExpr("set_id b", "row_id q", "n_shingles t", "marks y", "parity v"), "b").where(alike)
+        near = named.selectExpr("a", "b", "r", "q", "s + t total", "u", "v").mapInArrow(allow, "a long, b long, r long, q long")
+        near = saved(near, "near-pairs")
+        return compared(near, wanted_sets(texts, near, size), percent)
 
     close = f"100 * s >= {percent} * t and {100 + percent} * least(s - i, t - j) >= {percent} * (s + t)"
-    groups = similar_groups(saved(shared_keys(buckets), "shared-keys"), linked, f"{close} and {alike}", first_rows.selectExpr("set_id id", "marks"), rounds=1)
+    marks = first_rows.selectExpr("set_id id", "marks")
+    groups = similar_groups(saved(shared_keys(buckets), "shared-keys"), linked, f"{close} and {alike}", marks, rounds=1)
     placed = sets.select("doc_id", "set_id").join(groups, F.col("set_id") == F.col("id"), "left")
     placed = placed.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
