@@ -171,6 +171,7 @@ class LanguageModels:
     languages: list[str]
     models: list[LanguageModel]
     limits: dict[str, float]
+    chance: float = CHANCE
 
     def classify(self, texts: list[str | None]) -> Iterator[tuple[str, float, float | None, bool]]:
         """Language, confidence, cross-entropy and whether it is within the limit, for each text."""
@@ -198,7 +199,7 @@ class LanguageModels:
                 continue
             total = next(totals)
             best = int(np.argmax(total))
-            bits = -total[best] / letters / np.log(2) - CHANCE / np.sqrt(letters)
+            bits = -total[best] / letters / np.log(2) - self.chance / np.sqrt(letters)
             accepted = bits <= self.limits.get(self.languages[best], np.inf)
             yield self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(bits), bool(accepted)
 
@@ -207,7 +208,8 @@ def train(texts: DataFrame, least_accepted: float = 0.99, allowance: float = 1.1
     """Models and limits from all rows of ``texts(text, lang)``; rows with a null in either are left out.
 
     A tenth of the texts, by a hash of the text, is kept out of the models and sets the limits: ``allowance`` times the
-    cross-entropy that ``least_accepted`` of a language's kept-out texts stay within.  A language without such texts gets
+    cross-entropy that ``least_accepted`` of a language's kept-out texts stay within, with nothing taken off for chance:
+    else short ones would set limits that longer texts don't meet.  A language without such texts gets
     the highest limit of the others, and without any the limit is infinite.  Every gram of the other texts is kept.  Models
     are fitted on executors, a language at a time, and the driver passes on each language's own grams, nothing more.
     """
@@ -218,12 +220,13 @@ def train(texts: DataFrame, least_accepted: float = 0.99, allowance: float = 1.1
     table = counts.groupBy("lang").applyInArrow(fit, kinds).toArrow().sort_by([("lang", "ascending"), ("level", "ascending")])
     arrays = [[x.values.to_numpy() for x in table[name]] for name in ("grams", "scores", "contexts", "backoff")]
     models = [LanguageModel(*(x[i : i + ORDER] for x in arrays)) for i in range(0, len(table), ORDER)]
-    found = LanguageModels(table["lang"].to_pylist()[::ORDER], models, {})
+    found = LanguageModels(table["lang"].to_pylist()[::ORDER], models, {}, chance=0.0)
     if models:
         known = identify(rows.where(kept_out), found).where("lang_pred = lang").groupBy("lang")
         limits = {r[0]: allowance * r[1] for r in known.agg(F.percentile_approx("cross_entropy", least_accepted, 10_000)).collect()}
         highest = max(limits.values(), default=float("inf"))
         found.limits = {x: limits.get(x, highest) for x in found.languages}
+    found.chance = CHANCE
     return found
 
 
