@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wikipulse.llm.linking import shared_keys, similar_groups
-from wikipulse.llm.storage import may_hold, row_filter, saved
+from wikipulse.llm.storage import may_hold, row_filter, saved, saved_alone
 from wikipulse.llm.words import MULTIPLIER, blocks, mix, powers, utf8
 
 NEWLINE = np.arange(256) == 10
 BLANKS = " \t\v\f\r"
 FIRST_LINES = 1000
 BLOCK_LINES = 4096
+BATCH_ROWS = 1000
 MARKS = 16
 
 
@@ -43,6 +44,13 @@ def windows(edits: int) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[0] > 0 or x[2] != 0, x))
 
 
+def portions(batches) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: what is made of a text's lines takes more room than the text."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(i, BATCH_ROWS)
+
+
 def lines(column) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(row, start, end, sums, codes) of the lines that hold more than white space, block by block of whole lines."""
     data, bounds = utf8(column)
@@ -127,12 +135,30 @@ def odd_pairs(texts: list[str]) -> np.ndarray:
 
 def marks(batches):
     """(id, marks) of lines, for telling most lines that aren't close apart before their texts are compared."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, 1000):
-            part = batch.slice(i, 1000)
-            bits = odd_pairs(part.column(1).to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * MARKS, pa.int32()), pa.array(bits.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "marks"])
+    for batch in portions(batches):
+        bits = odd_pairs(batch.column(1).to_pylist())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * MARKS, pa.int32()), pa.array(bits.reshape(-1)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "marks"])
+
+
+def repeated_keys(signed: DataFrame, looked_up: int, stored: int) -> DataFrame:
+    """(key, id, size, stored, at) of the keys that come more than once in all of ``signed(ids, sizes, keys)``, and of few others.
+
+    A line has ``looked_up`` keys, the first ``stored`` of them those of its segments.  Most keys come once.  They are
+    counted by themselves and left out before wider rows are shuffled and sorted.
+    """
+    times = signed.select(F.explode("keys").alias("key")).groupBy("key").count()
+    bitmap = signed.sparkSession.sparkContext.broadcast(row_filter(times.where("count > 1").select("key")))
+
+    def pick(batches):
+        for batch in portions(batches):
+            ids, sizes, keys = (batch.column(k).flatten().to_numpy() for k in range(3))
+            at = np.flatnonzero(may_hold(bitmap.value, keys))
+            line = at // looked_up
+            columns = [keys[at], ids[line], sizes[line], at % looked_up < stored, np.zeros(len(at), np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "id", "size", "stored", "at"])
+
+    return signed.select("ids", "sizes", "keys").mapInArrow(pick, "key long, id long, size int, stored boolean, at int")
 
 
 def near_earlier(members: DataFrame, edits: int) -> DataFrame:
@@ -190,7 +216,7 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     stored = edits + 1
 
     def keys(batches):
-        for batch in batches:
+        for batch in portions(batches):
             every, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             rows, ids, sizes = ([np.zeros(0, np.int64)] for _ in range(3))
             found = [np.zeros((0, len(looked_up)), np.int64)]
@@ -247,9 +273,7 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 40) -> Dat
     rows = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), "text", "doc_id")
     kind = dict(rows.dtypes)["doc_id"]
     signed = saved(rows.mapInArrow(keys, f"row_id long, lines array<long>, ids array<long>, sizes array<int>, keys array<long>, doc_id {kind}"), "line-keys")
-    place = F.expr(f"cast(at div {len(looked_up)} as int)")
-    buckets = signed.select("ids", "sizes", F.posexplode("keys").alias("at", "key"))
-    buckets = buckets.select("key", F.col("ids")[place].alias("id"), F.col("sizes")[place].alias("size"), (F.col("at") % len(looked_up) < stored).alias("stored"), F.lit(0).alias("at"))
+    buckets = saved(repeated_keys(signed, len(looked_up), stored), "repeated-keys")
     shared = saved(shared_keys(buckets), "shared-keys")
     found = saved(texts(shared.select("id")).dropDuplicates(["id"]), "lines")
     changed = " + ".join(f"bit_count(x[{k}] ^ y[{k}])" for k in range(MARKS))
@@ -286,7 +310,8 @@ def deduplicate_lines(documents: DataFrame, edits: int = 2, least: int = 40) ->
     space goes as a whole; one that never held more stays as it is, also if it is empty or null.
     """
     documents = documents.drop("n_removed")
-    found = repeated_lines(documents, edits, least).select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"), F.col("own").alias("_own"))
+    found = saved_alone(lambda: repeated_lines(documents, edits, least), documents.sparkSession, "repeated-lines")
+    found = found.select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"), F.col("own").alias("_own"))
     joined = documents.join(found, F.xxhash64("doc_id", "text") == F.col("_row")).where("_own > 0 or size(_removed) = 0")
     names, at = documents.columns, documents.columns.index("text")
 

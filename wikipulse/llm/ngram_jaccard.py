@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.llm.linking import shared_keys, similar_groups
-from wikipulse.llm.storage import may_hold, row_filter, saved
+from wikipulse.llm.storage import may_hold, row_filter, saved, saved_alone
 from wikipulse.llm.words import grams, mix, words
 
 COMMON_TOKENS = 1 << 19
@@ -227,6 +227,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     with equal doc_id are separate documents, and a null doc_id links like any other but never
     names a group: component_id is null only where no linked document has an id.
     """
+    return saved_alone(lambda: grouped(documents, size, percent), documents.sparkSession, "near-duplicates")
+
+
+def grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicates`, read from tables saved on the way."""
     signed = saved(signatures(documents, size, percent), "signatures")
     sets = signed.where("set_id is not null")
     buckets = saved(repeated_tokens(sets), "repeated-tokens")
