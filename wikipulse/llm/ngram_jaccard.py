@@ -20,7 +20,8 @@ from wikipulse.llm.storage import may_hold, row_filter, saved, saved_alone
 from wikipulse.llm.words import grams, mix, words
 
 COMMON_TOKENS = 1 << 19
-COMMON_IN_BATCH = 4
+COMMON_AMONG = 1 << 21
+COMMON_IN_PORTION = 4
 MARKS = 8
 
 
@@ -71,19 +72,31 @@ def parities_allow(a: bytes, b: bytes, total: int, percent: int) -> bool:
 def common_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and document counts of widespread shingles, counted over all documents.
 
-    Shingles found in fewer than COMMON_IN_BATCH documents of a batch don't count there, and at
-    most COMMON_TOKENS are kept, which bounds the broadcast.  They only order tokens: any order
-    gives the same result, and a better one fewer candidates.
+    Documents are counted in portions of about COMMON_AMONG shingles.  Shingles found in fewer than
+    COMMON_IN_PORTION documents of a portion don't count there, and at most COMMON_TOKENS are kept,
+    which bounds the broadcast.  They only order tokens: any order gives the same result, and a
+    better one fewer candidates.
     """
 
+    def often(sets):
+        every = np.concatenate([np.zeros(0, np.uint64), *sets])
+        sets.clear()
+        every.sort()
+        later = every[COMMON_IN_PORTION - 1 :]
+        tokens = np.unique(later[later == every[: len(later)]])
+        times = np.searchsorted(every, tokens, "right") - np.searchsorted(every, tokens)
+        return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(times)], ["token", "n"])
+
     def count(batches):
+        portion, held = [], 0
         for batch in batches:
-            every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)])
-            every.sort()
-            later = every[COMMON_IN_BATCH - 1 :]
-            often = np.unique(later[later == every[: len(later)]])
-            times = np.searchsorted(every, often, "right") - np.searchsorted(every, often)
-            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(times)], ["token", "n"])
+            for found in shingle_sets(batch.column(0), size):
+                portion.append(found)
+                held += len(found)
+                if held >= COMMON_AMONG:
+                    yield often(portion)
+                    held = 0
+        yield often(portion)
 
     counts = documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toArrow()
