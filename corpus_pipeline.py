@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from wikipulse.llm import language_id, line_dedup, mixing, ngram_jaccard, packing, token_counts
 from wikipulse.llm.jobs import public_vocabulary, source_levels
-from wikipulse.llm.storage import saved
+from wikipulse.llm.storage import saved, small_batches
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text one of the languages' models accepts."""
-    models = language_id.train(docs)
-    return language_id.identify(docs, models).where("accepted").select(docs.columns)
+    with small_batches(spark):
+        models = language_id.train(docs)
+        return saved(language_id.identify(docs, models).where("accepted").select(docs.columns), "known-languages")
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from wikipulse.llm import storage
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +20,18 @@ def test_documents_in_a_known_language_stay(spark, documents):
     assert not stayed & {-1, -2, -3, -4} and len(known & stayed) > 0.95 * len(known)
 
 
+def test_language_models_get_texts_in_small_batches(spark, documents, monkeypatch):
+    limits = []
+
+    def watched(df, label):
+        limits.append(spark.conf.get(storage.BATCH_SETTING))
+        return storage.saved(df, label)
+
+    monkeypatch.setattr(corpus_pipeline, "saved", watched)
+    corpus_pipeline.known_languages(spark, documents, "")
+    assert limits == [str(storage.BATCH_BYTES)] != [spark.conf.get(storage.BATCH_SETTING)]
+
+
 def test_one_document_of_each_group_stays(spark, documents):
     doubled = documents.unionByName(documents.where("doc_id >= 0").withColumn("doc_id", F.col("doc_id") + 1_000_000))
     stayed = corpus_pipeline.one_of_each_group(spark, doubled, "")
