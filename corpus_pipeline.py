@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, documents, folder) and returns a table; ``run`` writes it to the cluster's shared
-folder and hands it to the next stage.  All stages but the last return the columns of ``documents``.
+folder and hands it to the next stage.  All stages but the last return the columns of ``documents``.  Whole texts
+reach Python functions in small batches in every stage, so what a stage needs them for is done before it returns.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from wikipulse.llm import language_id, line_dedup, mixing, ngram_jaccard, packing, token_counts
 from wikipulse.llm.jobs import public_vocabulary, source_levels
-from wikipulse.llm.storage import saved, small_batches
+from wikipulse.llm.storage import dense_files, saved, small_batches
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text one of the languages' models accepts."""
-    with small_batches(spark):
+    with small_batches(spark), dense_files(spark):
         models = language_id.train(docs)
         return saved(language_id.identify(docs, models).where("accepted").select(docs.columns), "known-languages")
 
@@ -26,7 +27,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; n_chars follows the text."""
     cleaned = line_dedup.deduplicate_lines(docs).select(docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+    with small_batches(spark), dense_files(spark):
+        return saved(cleaned.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])), "fresh-lines")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +40,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents chosen, some for a second epoch, so that small sources weigh more than their share of the tokens."""
-    sized = saved(token_counts.with_token_counts(docs, public_vocabulary(), "_tokens"), "sized-documents")
+    with small_batches(spark), dense_files(spark):
+        sized = saved(token_counts.with_token_counts(docs, public_vocabulary(), "_tokens"), "sized-documents")
     return mixing.mix(sized, source_levels(), tokens=F.col("_tokens")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token ids with their places in sequences of 1024 tokens."""
-    return packing.pack(packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")))
+    with small_batches(spark), dense_files(spark):
+        return packing.pack(packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")))
 
 
 STAGES = [

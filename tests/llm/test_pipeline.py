@@ -1,5 +1,8 @@
 """Each stage of the corpus pipeline on small made-up documents with nulls and copies, and what the stages hand on."""
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +35,28 @@ def test_language_models_get_texts_in_small_batches(spark, documents, monkeypatc
     assert limits == [str(storage.BATCH_BYTES)] != [spark.conf.get(storage.BATCH_SETTING)]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.known_languages, corpus_pipeline.fresh_lines, corpus_pipeline.target_mix, corpus_pipeline.packed])
+def test_stages_hand_out_whole_texts_in_small_batches(spark, documents, monkeypatch, stage):
+    limit = 1 << 14
+    monkeypatch.setattr(storage, "BATCH_BYTES", limit)
+    folder, largest = tempfile.mkdtemp(prefix="wikipulse-batches-"), 4 * limit
+    handed_over = type(documents).mapInArrow
+
+    def watched(df, function, *args, **kwargs):
+        def watch(batches):
+            for batch in batches:
+                if batch.nbytes > largest:
+                    tempfile.mkstemp(dir=folder)
+                yield batch
+
+        return handed_over(df, lambda batches: function(watch(batches)), *args, **kwargs)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", watched)
+    one_task = documents.coalesce(1)
+    assert one_task.agg(F.sum(F.length("text"))).first()[0] > 2 * largest
+    assert stage(spark, one_task, "").count() and not os.listdir(folder)
+
+
 def test_one_document_of_each_group_stays(spark, documents):
     doubled = documents.unionByName(documents.where("doc_id >= 0").withColumn("doc_id", F.col("doc_id") + 1_000_000))
     stayed = corpus_pipeline.one_of_each_group(spark, doubled, "")

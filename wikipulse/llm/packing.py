@@ -199,10 +199,9 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> Plan:
 def pack(parts: DataFrame, capacity: int = 1024) -> DataFrame:
     """``parts`` (with doc_id, piece and length) plus sequence_id and offset, gapless from 0 in each sequence.
 
-    All other columns are carried along.  Pieces of a length are numbered in SALTS groups, so a length
+    All other columns are carried along, and stay out of Python.  Pieces of a length are numbered in SALTS groups, so a length
     that a third of all pieces share is spread over many tasks.  Lengths must lie between 1 and ``capacity``.
     """
-    rest = [c for c in parts.columns if c not in ("doc_id", "piece", "length")]
     salted = saved(parts.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")), "pieces")
     sizes = salted.groupBy("length", "salt").count().toArrow()
     groups = np.zeros((capacity + 1, SALTS), np.int64)
@@ -212,15 +211,13 @@ def pack(parts: DataFrame, capacity: int = 1024) -> DataFrame:
     shared = parts.sparkSession.sparkContext.broadcast((before, places, places["length"] << 40 | places["number"]))
     numbered = salted.selectExpr("*", "row_number() over (partition by length, salt order by doc_id, piece) - 1L number")
 
-    def place(batches):
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, salt: pa.Array, number: pa.Array) -> pa.Array:
         before, places, keys = shared.value
-        for batch in batches:
-            length, salt, number = (batch.column(c).to_numpy() for c in ("length", "salt", "number"))
-            number = number + before[length, salt]
-            at = np.searchsorted(keys, length << 40 | number, "right") - 1
-            added = [pa.array(places["sequence"][at] + number - places["number"][at]), pa.array(places["offset"][at])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *added], [*names, "sequence_id", "offset"])
-
-    names = ["doc_id", "piece", "length", *rest]
-    schema = ", ".join(f"`{c}` {kind}" for c, kind in salted.select(names).dtypes)
-    return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long").select(*parts.columns, "sequence_id", "offset")
+        length, salt, number = (x.to_numpy() for x in (length, salt, number))
+        number = number + before[length, salt]
+        at = np.searchsorted(keys, length << 40 | number, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(places["sequence"][at] + number - places["number"][at]), pa.array(places["offset"][at])], ["sequence_id", "offset"])
+
+    placed = numbered.withColumn("_place", place("length", "salt", "number"))
+    return placed.select(*parts.columns, "_place.sequence_id", "_place.offset")
